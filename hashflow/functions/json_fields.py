@@ -30,8 +30,13 @@ NUMBER_TYPES = ("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT")
 
 
 def strip_white(col: Column) -> Column:
-    """Remove leading and trailing white space (Unicode aware)."""
-    return F.regexp_replace(col, rf"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+    """Remove leading and trailing white space (Unicode aware).
+
+    Only the first and last characters are tested on most lines; the
+    replacement runs on padded lines alone.
+    """
+    padded = F.substring(col, 1, 1).rlike(WHITE_SPACE) | F.substring(col, -1, 1).rlike(WHITE_SPACE)
+    return F.when(padded, F.regexp_replace(col, rf"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")).otherwise(col)
 
 
 def is_blank(col: Column) -> Column:

@@ -14,6 +14,8 @@ import ast
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+
+from hashflow.functions.shipping import by_value
 from pyspark.sql import types as T
 
 DECODED = T.StructType(
@@ -66,3 +68,6 @@ def _decode(label: pd.Series, data: pd.Series) -> pd.DataFrame:
 def decode_fields(label: Column, data: Column) -> Column:
     """``struct(status, labels, counts)`` of a post's ``label`` and ``data`` fields."""
     return _decode(label, data)
+
+
+by_value(__name__)

@@ -44,7 +44,11 @@ def lexicon_map(entries: LexiconEntries) -> Column:
 
 
 def sentiment(text: Column, lexicon: Column) -> Column:
-    """``struct(polarity DOUBLE, subjectivity DOUBLE)`` of a text under a lexicon map."""
+    """The integer fold of a text under a lexicon map: sums ``ps``, ``ss`` and term count ``n``.
+
+    Evaluate it once per row (see ``evaluate_once``), then read scores with
+    :func:`sentiment_scores`.
+    """
     words = sentiment_words(text)
     zero = F.struct(
         F.lit(0).cast("bigint").alias("ps"),
@@ -78,11 +82,12 @@ def sentiment(text: Column, lexicon: Column) -> Column:
             acc["k1"].alias("k2"),
         )
 
-    folded = F.aggregate(words, zero, step)
+    return F.when(text.isNotNull(), F.aggregate(words, zero, step))
+
+
+def sentiment_scores(folded: Column) -> tuple[Column, Column]:
+    """``(polarity, subjectivity)`` from an evaluated fold; null when the text was null."""
     n = folded["n"]
     polarity = F.when(n == 0, F.lit(0.0)).otherwise(folded["ps"].cast("double") / (n.cast("double") * 20000.0))
     subjectivity = F.when(n == 0, F.lit(0.0)).otherwise(folded["ss"].cast("double") / (n.cast("double") * 10000.0))
-    return F.when(
-        text.isNotNull(),
-        F.struct(polarity.alias("polarity"), subjectivity.alias("subjectivity")),
-    )
+    return polarity, subjectivity

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hashflow.functions import evaluate_once
 from hashflow.functions import json_fields as J
 
 PARSE_CLASSES = ("blank", "malformed", "no_text", "bad_text", "ok")
@@ -71,19 +72,21 @@ def classify_lines(lines: DataFrame, value: str = "value", extra: tuple[str, ...
     typed fields to read while the line is parsed: ``country``,
     ``screen_name``, ``delete_id`` (a delete notice) and ``limit_track``
     (a rate-limit notice); those are read from any parsed object.
+
+    Each line is parsed once; the class and fields are produced together so
+    that selections on them never parse the line again.
     """
     _allow_duplicate_keys(lines)
-    trimmed = J.strip_white(F.col(value))
-    staged = lines.withColumn("_trimmed", trimmed).withColumn("_doc", F.try_parse_json(F.col("_trimmed")))
+    staged = evaluate_once(lines, _trimmed=J.strip_white(F.col(value)))
+    staged = evaluate_once(staged, _doc=F.try_parse_json(F.col("_trimmed")))
     doc = F.col("_doc")
-    staged = staged.withColumn("parse_status", _parse_status(F.col(value), doc, F.col("_trimmed")))
+    staged = evaluate_once(staged, parse_status=_parse_status(F.col(value), doc, F.col("_trimmed")))
     ok = F.col("parse_status") == "ok"
-    for name, expr in _status_columns(doc).items():
-        staged = staged.withColumn(name, F.when(ok, expr))
-    valid = F.col("parse_status") != "malformed"
+    fields = {name: F.when(ok, expr) for name, expr in _status_columns(doc).items()}
+    valid = doc.isNotNull()
     for name in extra:
-        staged = staged.withColumn(name, F.when(valid & ~J.is_blank(F.col(value)), EXTRA_FIELDS[name](doc)))
-    return staged.drop("_trimmed", "_doc")
+        fields[name] = F.when(valid, EXTRA_FIELDS[name](doc))
+    return evaluate_once(staged, **fields).drop("_trimmed", "_doc")
 
 
 def distinct_lines(df: DataFrame, key: str = "line_id") -> DataFrame:

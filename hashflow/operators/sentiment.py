@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hashflow.functions.sentiment import LexiconEntries, lexicon_map, sentiment
+from hashflow.functions import evaluate_once
+from hashflow.functions.sentiment import LexiconEntries, lexicon_map, sentiment, sentiment_scores
 
 # The lexicon is read into the plan as a map literal; it is a word list, not
 # data that grows with the feed.  This bound keeps the literal small.
@@ -28,16 +29,22 @@ def lexicon_column(lexicon: DataFrame | LexiconEntries) -> Column:
 
 def score_sentiment(statuses: DataFrame, lexicon: DataFrame | LexiconEntries, text: str = "text") -> DataFrame:
     """Add ``polarity`` and ``subjectivity`` columns scored on the whole text."""
-    s = sentiment(F.col(text), lexicon_column(lexicon))
-    return statuses.withColumn("_sentiment", s).select(
-        "*", F.col("_sentiment.polarity").alias("polarity"), F.col("_sentiment.subjectivity").alias("subjectivity")
-    ).drop("_sentiment")
+    folded = evaluate_once(statuses, _fold=sentiment(F.col(text), lexicon_column(lexicon)))
+    polarity, subjectivity = sentiment_scores(F.col("_fold"))
+    return evaluate_once(folded, polarity=polarity, subjectivity=subjectivity).drop("_fold")
 
 
 def negative_condition(lexicon: DataFrame | LexiconEntries, text: str = "text", threshold: float = 0.0) -> Column:
-    """Polarity strictly below ``threshold``; a neutral text (0) is not negative."""
-    s = sentiment(F.col(text), lexicon_column(lexicon))
-    return F.coalesce(s["polarity"] < threshold, F.lit(False))
+    """Polarity strictly below ``threshold``; a neutral text (0) is not negative.
+
+    Only the sign of the integer score sum matters for the default threshold,
+    so the fold is read once.
+    """
+    folded = sentiment(F.col(text), lexicon_column(lexicon))
+    if threshold == 0.0:
+        return F.coalesce((folded["n"] > 0) & (folded["ps"] < 0), F.lit(False))
+    polarity, _ = sentiment_scores(folded)
+    return F.coalesce(polarity < threshold, F.lit(False))
 
 
 def filter_negative(scored: DataFrame, threshold: float = 0.0) -> DataFrame:

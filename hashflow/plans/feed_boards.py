@@ -126,3 +126,70 @@ def forwarded_lines(spark: SparkSession, data_dir: str, preset: str = "north_ame
 
 
 PRESET_NAMES = tuple(PRESETS)
+
+
+REPLAY_EPOCH = "2026-03-01 00:00:00"
+
+
+def replay_batch(ts, epoch: str = REPLAY_EPOCH):
+    """Whole UTC days from the replay epoch to ``ts``: the batch a landed line replays in."""
+    start = F.unix_micros(F.to_timestamp(F.concat(F.lit(epoch), F.lit("+00:00")), "yyyy-MM-dd HH:mm:ssXXX"))
+    return F.floor((F.unix_micros(ts) - start) / (86400 * 1_000_000)).cast("bigint")
+
+
+def board_history(spark: SparkSession, data_dir: str, preset: str = "wide", k: int = 10,
+                  out_dir: str | None = None) -> DataFrame:
+    """Replay the hashtag board one UTC landing day per batch and keep every daily board.
+
+    Each batch's snapshot is written as its own ``batch_id`` partition, and
+    writing a batch again replaces only that partition.
+    """
+    from hashflow.operators.history import board_history as replay
+    from hashflow.plans.common import feed_lines
+    from hashflow.session import fresh_path
+
+    lines = feed_lines(spark, data_dir)
+    last = lines.agg(F.max(replay_batch(F.col("landed_at")))).first()[0]
+    sel = selection_condition(resolve_selection(preset))
+    s = statuses(spark, data_dir, ("line_id", "landed_at", "text"), where=sel)
+    tags = s.select(replay_batch(F.col("landed_at")).alias("batch_id"),
+                    F.explode(X.hashtags_of_text(F.col("text"))).alias("hashtag"))
+    history = replay(tags, "hashtag", "batch_id", last if last is not None else -1, k, "hashtag_count")
+    out = out_dir or fresh_path(spark, "board-history")
+    (history.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(out))
+    written = spark.read.parquet(out)
+    return written.select(F.col("batch_id").cast("bigint").alias("batch_id"), "rank", "hashtag", "hashtag_count")
+
+
+def forward_feed_text(spark: SparkSession, data_dir: str, preset: str = "north_america",
+                      out_dir: str | None = None) -> DataFrame:
+    """Forward the lines of one preset's statuses to a text folder, and count rejected lines.
+
+    Writes ``lines`` (one text line per forwarded line) and ``rejects``
+    (lines per parse class) under ``out_dir``; returns line_id, line_no, line.
+    """
+    from hashflow.operators.parse import count_rejects
+    from hashflow.plans.common import feed_lines
+    from hashflow.session import fresh_path
+
+    out = out_dir or fresh_path(spark, "forward-feed")
+    lines = forwarded_lines(spark, data_dir, preset)
+    lines.select("line").write.mode("overwrite").text(f"{out}/lines")
+    count_rejects(feed_lines(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/rejects")
+    return lines
+
+
+def forward_negative_text(spark: SparkSession, data_dir: str, preset: str = "north_america",
+                          out_dir: str | None = None) -> DataFrame:
+    """Forward negative statuses of a preset with their sentiment; the texts go to a text folder."""
+    from hashflow.operators.sentiment import score_sentiment
+    from hashflow.session import fresh_path
+
+    lex = lexicon_entries(spark, data_dir)
+    sel = selection_condition(resolve_selection(preset)) & negative_condition(lex)
+    s = statuses(spark, data_dir, ("line_id", "status_id", "text"), where=sel)
+    scored = score_sentiment(s, lex).select("line_id", "status_id", "text", "polarity", "subjectivity")
+    out = out_dir or fresh_path(spark, "forward-negative")
+    scored.select("text").write.mode("overwrite").text(f"{out}/lines")
+    return scored

@@ -93,9 +93,28 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry a delivery id that copies share; spreading them by
+# that id lets the later de-duplication reuse the partitioning.
+DELIVERY_KEYS = {"feed_lines": "line_id", "socket_lines": "line_id", "board_posts": "post_id"}
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition a scan by ``key`` when it has fewer splits than the session's parallelism.
+
+    A small table stored as one row group is read by a single task; spreading
+    it lets every core parse.  Large inputs already have many splits and are
+    left alone, so they pay no extra shuffle.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism, key)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one feed table stored as Parquet under ``data_dir`` with its declared schema."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    df = reader.parquet(table_path(data_dir, name))
+    return spread(df, DELIVERY_KEYS[name]) if name in DELIVERY_KEYS else df
