@@ -40,9 +40,11 @@ def stream_table(spark: SparkSession, path: str, schema: T.StructType,
     """A folder of table files read as a stream, oldest file first.
 
     Streaming a folder (not a single file) with a declared schema is what
-    the file source supports; new files are picked up as they land.
+    the file source supports; new files are picked up as they land, also in
+    sub-folders.
     """
-    reader = spark.readStream.schema(schema).format(fmt).option("latestFirst", "false")
+    reader = (spark.readStream.schema(schema).format(fmt).option("latestFirst", "false")
+              .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path)
