@@ -32,15 +32,21 @@ LexiconEntries = list[tuple[str, str, int | None, int | None, int | None]]
 
 
 def lexicon_map(entries: LexiconEntries) -> Column:
-    """A map literal ``word -> struct(kind, polarity, subjectivity, intensity)``."""
-    words = [e[0] for e in entries]
-    values = F.arrays_zip(
-        F.array(*[F.lit(e[1]) for e in entries]).alias("kind"),
-        F.array(*[F.lit(e[2]).cast("int") for e in entries]).alias("polarity"),
-        F.array(*[F.lit(e[3]).cast("int") for e in entries]).alias("subjectivity"),
-        F.array(*[F.lit(e[4]).cast("int") for e in entries]).alias("intensity"),
-    )
-    return F.map_from_arrays(F.array(*[F.lit(w) for w in words]).cast("array<string>"), values)
+    """A map literal ``word -> struct(kind, polarity, subjectivity, intensity)``.
+
+    ``create_map`` over literals is folded into one constant map by the
+    optimizer, so the map is built once per query, not once per lookup.
+    """
+    pairs = []
+    for word, kind, polarity, subjectivity, intensity in entries:
+        pairs.append(F.lit(word))
+        pairs.append(F.struct(
+            F.lit(kind).cast("string").alias("kind"),
+            F.lit(polarity).cast("int").alias("polarity"),
+            F.lit(subjectivity).cast("int").alias("subjectivity"),
+            F.lit(intensity).cast("int").alias("intensity"),
+        ))
+    return F.create_map(*pairs)
 
 
 def sentiment(text: Column, lexicon: Column) -> Column:
@@ -59,8 +65,7 @@ def sentiment(text: Column, lexicon: Column) -> Column:
         F.lit(None).cast("string").alias("k2"),
     )
 
-    def step(acc: Column, word: Column) -> Column:
-        e = F.try_element_at(lexicon, word)
+    def step(acc: Column, e: Column) -> Column:
         kind = e["kind"]
         after_intensifier = F.coalesce(acc["k1"] == "intensifier", F.lit(False))
         m = F.when(after_intensifier, F.coalesce(acc["i1"], F.lit(100))).otherwise(F.lit(100)).cast("bigint")
@@ -82,7 +87,9 @@ def sentiment(text: Column, lexicon: Column) -> Column:
             acc["k1"].alias("k2"),
         )
 
-    return F.when(text.isNotNull(), F.aggregate(words, zero, step))
+    # One lookup per word; words outside the lexicon become null entries.
+    entries = F.transform(words, lambda w: F.try_element_at(lexicon, w))
+    return F.when(text.isNotNull(), F.aggregate(entries, zero, step))
 
 
 def sentiment_scores(folded: Column) -> tuple[Column, Column]:

@@ -16,6 +16,8 @@ as possible.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,15 +103,19 @@ def parse_statuses(lines: DataFrame) -> DataFrame:
 
 
 def ok_statuses(lines: DataFrame, columns: tuple[str, ...] = ("line_id", *STATUS_FIELDS),
-                extra: tuple[str, ...] = (), where: Column | None = None) -> DataFrame:
+                extra: tuple[str, ...] = (), where: Column | None = None,
+                then: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """The ``ok`` lines as statuses, one per distinct line id.
 
-    ``where`` is applied before de-duplication, together with the projection
-    to ``columns``, so only the selected statuses' needed columns are shuffled.
+    ``where`` (and then ``then``, a further narrow step such as a sentiment
+    test) is applied before de-duplication, together with the projection to
+    ``columns``, so only the selected statuses' needed columns are shuffled.
     """
     df = classify_lines(lines, extra=extra).where(F.col("parse_status") == "ok")
     if where is not None:
         df = df.where(where)
+    if then is not None:
+        df = then(df)
     return distinct_lines(df.select(*columns, *[e for e in extra if e not in columns]))
 
 

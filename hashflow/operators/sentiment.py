@@ -10,7 +10,7 @@ from hashflow.functions.sentiment import LexiconEntries, lexicon_map, sentiment,
 
 # The lexicon is read into the plan as a map literal; it is a word list, not
 # data that grows with the feed.  This bound keeps the literal small.
-MAX_LEXICON_WORDS = 50_000
+MAX_LEXICON_WORDS = 20_000
 
 
 def load_lexicon(lexicon: DataFrame) -> LexiconEntries:
@@ -47,6 +47,21 @@ def negative_condition(lexicon: DataFrame | LexiconEntries, text: str = "text",
     return F.coalesce(polarity < threshold, F.lit(False))
 
 
+def keep_negative(lexicon: DataFrame | LexiconEntries, text: str = "text", threshold: float = 0.0):
+    """A narrow step keeping rows whose text is scored below ``threshold``; the fold runs once per row."""
+    lex = lexicon_column(lexicon)
+
+    def step(df: DataFrame) -> DataFrame:
+        folded = evaluate_once(df, _fold=sentiment(F.col(text), lex))
+        if threshold == 0.0:
+            cond = (F.col("_fold.n") > 0) & (F.col("_fold.ps") < 0)
+        else:
+            cond = sentiment_scores(F.col("_fold"))[0] < threshold
+        return folded.where(F.coalesce(cond, F.lit(False))).drop("_fold")
+
+    return step
+
+
 def filter_negative(scored: DataFrame, threshold: float = 0.0) -> DataFrame:
     """Keep scored statuses with polarity strictly below ``threshold``."""
     return scored.where(F.col("polarity") < threshold)

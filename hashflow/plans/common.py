@@ -21,9 +21,9 @@ def lexicon_entries(spark: SparkSession, data_dir: str):
 
 
 def statuses(spark: SparkSession, data_dir: str, columns=("line_id", "text"), where: Column | None = None,
-             extra: tuple[str, ...] = ()) -> DataFrame:
+             extra: tuple[str, ...] = (), then=None) -> DataFrame:
     """Selected ``ok`` statuses of the landed feed, one per line id, with only ``columns``."""
-    return ok_statuses(feed_lines(spark, data_dir), columns=tuple(columns), where=where, extra=extra)
+    return ok_statuses(feed_lines(spark, data_dir), columns=tuple(columns), where=where, extra=extra, then=then)
 
 
 def utc_day(ts: Column) -> Column:

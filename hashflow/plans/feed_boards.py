@@ -22,18 +22,16 @@ from hashflow.operators.counts import (
     top_k_per_group,
 )
 from hashflow.operators.filters import PRESETS, match_track_rules, resolve_selection, selection_condition
-from hashflow.operators.sentiment import negative_condition
+from hashflow.operators.sentiment import keep_negative, negative_condition
 from hashflow.operators.text import split_lines
 from hashflow.plans.common import lexicon_entries, statuses
 from hashflow.sources import read_table
 
 
 def _selected(spark, data_dir, preset=None, languages=None, negative=False, columns=("line_id", "text")):
-    sel = resolve_selection(preset, languages=languages)
-    cond = selection_condition(sel)
-    if negative:
-        cond = cond & negative_condition(lexicon_entries(spark, data_dir))
-    return statuses(spark, data_dir, columns=columns, where=cond)
+    cond = selection_condition(resolve_selection(preset, languages=languages))
+    then = keep_negative(lexicon_entries(spark, data_dir)) if negative else None
+    return statuses(spark, data_dir, columns=columns, where=cond, then=then)
 
 
 def hashtag_board(selected: DataFrame, k: int = 10) -> DataFrame:
@@ -187,9 +185,10 @@ def forward_negative_text(spark: SparkSession, data_dir: str, preset: str = "nor
     from hashflow.session import fresh_path
 
     lex = lexicon_entries(spark, data_dir)
-    sel = selection_condition(resolve_selection(preset)) & negative_condition(lex)
+    sel = selection_condition(resolve_selection(preset))
     s = statuses(spark, data_dir, ("line_id", "status_id", "text"), where=sel)
-    scored = score_sentiment(s, lex).select("line_id", "status_id", "text", "polarity", "subjectivity")
+    scored = score_sentiment(s, lex).where("polarity < 0").select("line_id", "status_id", "text", "polarity",
+                                                                    "subjectivity")
     out = out_dir or fresh_path(spark, "forward-negative")
     scored.select("text").write.mode("overwrite").text(f"{out}/lines")
     return scored
