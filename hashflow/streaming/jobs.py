@@ -222,3 +222,38 @@ def read_upserted(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 by_value(__name__)
+
+
+@dataclass
+class HourlyCounts:
+    """``foreachBatch`` sink writing the hourly windows a batch finalised, as its own batch_id partition."""
+
+    path: str
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        write_partition(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.path, ("batch_id",))
+
+
+def late_row_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, delay: str = "1 hour",
+                           trigger: str = "2 seconds", available_now: bool = False) -> tuple[str, int]:
+    """Hourly status counts by creation time with a watermark of ``delay``.
+
+    A window is written once the watermark passes its end (append mode); a
+    status older than the watermark when it lands is dropped as too late.
+    Copies of a line share its creation time, so they are removed within the
+    same watermark.  Returns the counts table path and the number of rows
+    the stream dropped as too late (from the query's progress reports).
+    """
+    feed = stream_table(spark, source_dir, FEED_LINES_SCHEMA, 1)
+    ok = classify_lines(feed).where((F.col("parse_status") == "ok") & F.col("created_at").isNotNull())
+    timed = ok.select("line_id", "created_at").withWatermark("created_at", delay)
+    once = timed.dropDuplicatesWithinWatermark(["line_id"])
+    counts = once.groupBy(F.window("created_at", "1 hour")).agg(F.count("*").cast("bigint").alias("statuses"))
+    counts = counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                           "statuses")
+    sink = HourlyCounts(f"{out_dir}/hourly")
+    writer = counts.writeStream.outputMode("append").foreachBatch(sink).option(
+        "checkpointLocation", f"{out_dir}/checkpoint")
+    query = _run(writer, available_now, trigger)
+    dropped = sum(op.numRowsDroppedByWatermark for p in query.recentProgress for op in p.stateOperators)
+    return sink.path, dropped
