@@ -9,6 +9,7 @@ from hashflow.operators import boards as B
 from hashflow.plans.common import utc_day
 from hashflow.session import fresh_path
 from hashflow.sources import read_table
+from hashflow.versioned import write_version
 
 DECODED_COLUMNS = ("post_id", "board", "batch_time", "posted_at", "status", "labels", "counts")
 
@@ -21,8 +22,8 @@ def decode_board_posts(spark: SparkSession, data_dir: str, quarantine_dir: str |
     """Decoded posts, one per post id; invalid posts are also written to a quarantine table."""
     decoded = _decoded(spark, data_dir).persist()
     quarantine = quarantine_dir or fresh_path(spark, "board-post-quarantine")
-    decoded.where(F.col("status") != "ok").select("post_id", "board", "batch_time", "posted_at", "status",
-                                                   "label", "data").write.mode("overwrite").parquet(quarantine)
+    write_version(decoded.where(F.col("status") != "ok").select("post_id", "board", "batch_time", "posted_at",
+                                                                "status", "label", "data"), quarantine)
     return decoded.select(*DECODED_COLUMNS)
 
 

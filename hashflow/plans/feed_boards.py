@@ -26,6 +26,7 @@ from hashflow.operators.sentiment import keep_negative, negative_condition
 from hashflow.operators.text import split_lines
 from hashflow.plans.common import lexicon_entries, statuses
 from hashflow.sources import read_table
+from hashflow.versioned import write_version
 
 
 def _selected(spark, data_dir, preset=None, languages=None, negative=False, columns=("line_id", "text")):
@@ -139,8 +140,9 @@ def board_history(spark: SparkSession, data_dir: str, preset: str = "wide", k: i
                   out_dir: str | None = None) -> DataFrame:
     """Replay the hashtag board one UTC landing day per batch and keep every daily board.
 
-    Each batch's snapshot is written as its own ``batch_id`` partition, and
-    writing a batch again replaces only that partition.
+    The snapshots are written as one ``batch_id`` partition per batch, in a
+    new version of the history table; readers see the newest version, so a
+    replay replaces every earlier copy of a batch.
     """
     from hashflow.operators.history import board_history as replay
     from hashflow.plans.common import feed_lines
@@ -154,9 +156,7 @@ def board_history(spark: SparkSession, data_dir: str, preset: str = "wide", k: i
                     F.explode(X.hashtags_of_text(F.col("text"))).alias("hashtag"))
     history = replay(tags, "hashtag", "batch_id", last if last is not None else -1, k, "hashtag_count")
     out = out_dir or fresh_path(spark, "board-history")
-    (history.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(out))
-    written = spark.read.parquet(out)
+    written = spark.read.parquet(write_version(history, out, partition_by=("batch_id",)))
     return written.select(F.col("batch_id").cast("bigint").alias("batch_id"), "rank", "hashtag", "hashtag_count")
 
 
@@ -173,8 +173,8 @@ def forward_feed_text(spark: SparkSession, data_dir: str, preset: str = "north_a
 
     out = out_dir or fresh_path(spark, "forward-feed")
     lines = forwarded_lines(spark, data_dir, preset)
-    lines.select("line").write.mode("overwrite").text(f"{out}/lines")
-    count_rejects(feed_lines(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/rejects")
+    write_version(lines.select("line"), f"{out}/lines", fmt="text")
+    write_version(count_rejects(feed_lines(spark, data_dir)), f"{out}/rejects")
     return lines
 
 
@@ -190,5 +190,5 @@ def forward_negative_text(spark: SparkSession, data_dir: str, preset: str = "nor
     scored = score_sentiment(s, lex).where("polarity < 0").select("line_id", "status_id", "text", "polarity",
                                                                     "subjectivity")
     out = out_dir or fresh_path(spark, "forward-negative")
-    scored.select("text").write.mode("overwrite").text(f"{out}/lines")
+    write_version(scored.select("text"), f"{out}/lines", fmt="text")
     return scored

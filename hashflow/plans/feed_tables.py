@@ -15,6 +15,7 @@ from hashflow.operators.text import tokenize_lines as tokenize_status_lines
 from hashflow.plans.common import feed_lines, lexicon_entries, statuses
 from hashflow.session import fresh_path
 from hashflow.sources import FEED_LINES_SCHEMA
+from hashflow.versioned import new_version, write_version
 
 STATUS_COLUMNS = ("line_id", "status_id", "lang", "lon", "lat", "text")
 
@@ -34,28 +35,21 @@ def count_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.count_rejects(feed_lines(spark, data_dir))
 
 
-def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Overwrite a Parquet table; rerunning a job leaves one copy."""
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-
-
 def ingest_statuses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the typed statuses table, the quarantine of other lines and the class counts.
 
-    Returns the statuses table as written.  Writing again to the same
-    ``out_dir`` replaces the previous copy.
+    Returns the statuses table as written.  Each run adds a new version of
+    the three tables under ``out_dir`` and readers see the newest, so
+    running again leaves one copy in view.
     """
     out = out_dir or fresh_path(spark, "ingest")
     statuses_df, quarantine = P.ingest_statuses(feed_lines(spark, data_dir))
-    write_table(statuses_df, f"{out}/statuses")
-    write_table(quarantine, f"{out}/quarantine")
-    quarantined = spark.read.parquet(f"{out}/quarantine")
-    written = spark.read.parquet(f"{out}/statuses")
+    version = new_version()
+    written = spark.read.parquet(write_version(statuses_df, f"{out}/statuses", version=version))
+    quarantined = spark.read.parquet(write_version(quarantine, f"{out}/quarantine", version=version))
     classes = written.select(F.lit("ok").alias("parse_status")).unionByName(quarantined.select("parse_status"))
-    write_table(classes.groupBy("parse_status").agg(F.count("*").alias("lines")), f"{out}/class_counts")
+    write_version(classes.groupBy("parse_status").agg(F.count("*").alias("lines")), f"{out}/class_counts",
+                  version=version)
     return written
 
 

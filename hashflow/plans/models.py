@@ -11,6 +11,7 @@ from hashflow.operators.learning import negative_probability, status_labels, tra
 from hashflow.plans.common import lexicon_entries, statuses
 from hashflow.session import fresh_path
 from hashflow.sources import read_table
+from hashflow.versioned import new_version
 
 HOLDOUT_MODULUS = 5
 
@@ -29,7 +30,7 @@ def train_negativity_model(spark: SparkSession, data_dir: str, model_dir: str |
     held = F.pmod(F.col("status_id"), F.lit(HOLDOUT_MODULUS)) == 0
     lex = lexicon_entries(spark, data_dir)
     model = train_negativity(labelled.where(~held), lex)
-    model.write().overwrite().save(model_dir or fresh_path(spark, "negativity-model"))
+    model.write().save(f"{model_dir or fresh_path(spark, 'negativity-model')}/{new_version()}")
     scored = negative_probability(model, labelled.where(held), lex)
     return scored.select("status_id", F.col("negative").cast("int"), "probability")
 

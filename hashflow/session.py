@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,11 +15,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Streaming checkpoints, lineage cuts and written tables go under it, so
     they survive the loss of any executor.  The setting is read from the
-    session; it must be set by whoever starts the session.
+    session.  A local-mode session without it (a single machine, as in
+    tests) gets a new temporary folder; on a cluster it must be set.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not root:
-        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="hashflow-")
+        spark.conf.set(CHECKPOINT_CONF, root)
     return root.rstrip("/")
 
 

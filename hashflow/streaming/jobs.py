@@ -23,7 +23,8 @@ from hashflow.operators.parse import classify_lines, STATUS_FIELDS
 from hashflow.operators.upsert import latest_statuses, merge_statuses
 from hashflow.sources import FEED_LINES_SCHEMA, stream_table
 from hashflow.streaming import boards as S
-from hashflow.streaming.sinks import BoardPublisher, write_partition
+from hashflow.streaming.sinks import BoardPublisher
+from hashflow.versioned import read_batches, read_current, write_batch, write_version
 
 
 def _run(writer, available_now: bool, trigger: str):
@@ -84,19 +85,19 @@ def socket_board(spark: SparkSession, source_dir: str, out_dir: str, port: int =
 
 @dataclass
 class TotalsWriter:
-    """``foreachBatch`` sink that replaces a totals table with each batch's complete totals."""
+    """``foreachBatch`` sink that writes each batch's complete totals as a new version of a totals table."""
 
     path: str
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(self.path)
+        write_version(batch, self.path)
 
 
 def socket_hashtag_totals(spark: SparkSession, source_dir: str, out_dir: str, port: int = 9009,
                           trigger: str = "2 seconds", available_now: bool = False) -> str:
     """Running totals of every hashtag on a socket port, kept in the checkpointed state.
 
-    Returns the path of the totals table, rewritten after every batch.
+    Returns the folder of the totals table; read it with :func:`read_totals`.
     """
     lines = S.socket_stream(spark, source_dir).where(F.col("port") == port)
     sink = TotalsWriter(f"{out_dir}/totals")
@@ -107,6 +108,10 @@ def socket_hashtag_totals(spark: SparkSession, source_dir: str, out_dir: str, po
     return sink.path
 
 
+def read_totals(spark: SparkSession, path: str) -> DataFrame:
+    return read_current(spark, path, "hashtag STRING, hashtag_count BIGINT")
+
+
 def add_new_values(new_values: list[int], old: int | None) -> int:
     """The running-count fold: new occurrences added to the old total (absent for a new key)."""
     return sum(new_values) + (old or 0)
@@ -125,12 +130,12 @@ def _folder(fold: Callable[[list[int], int | None], int], key: str, out: str):
 
 @dataclass
 class AppendByBatch:
-    """``foreachBatch`` sink that writes each batch's rows as its own batch_id partition (replay-safe)."""
+    """``foreachBatch`` sink that writes each batch's rows as an attempt of that batch (replay-safe)."""
 
     path: str
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        write_partition(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.path, ("batch_id",))
+        write_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.path, batch_id)
 
 
 def fold_hashtag_state(spark: SparkSession, source_dir: str, out_dir: str, port: int = 9009,
@@ -158,7 +163,7 @@ def fold_hashtag_state(spark: SparkSession, source_dir: str, out_dir: str, port:
 
 def last_emitted(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:
     """The last emitted state per key of an emitted-states table."""
-    emitted = spark.read.parquet(path)
+    emitted = read_batches(spark, path, f"{key} STRING, {value} BIGINT, batch_id BIGINT")
     return emitted.groupBy(key).agg(F.max_by(value, "batch_id").alias(value))
 
 
@@ -174,8 +179,7 @@ class IngestBatch:
         rejects = classified.where(F.col("parse_status") != "ok").select(
             "line_id", "parse_status", "landed_at", "landed_file", "value")
         for df, name in ((ok, "statuses"), (rejects, "quarantine")):
-            write_partition(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{self.out_dir}/{name}",
-                            ("batch_id",))
+            write_batch(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{self.out_dir}/{name}", batch_id)
         classified.unpersist()
 
 
@@ -183,9 +187,10 @@ def ingest_statuses_stream(spark: SparkSession, source_dir: str, out_dir: str, t
                            available_now: bool = False) -> str:
     """Parse landed files into the statuses table and the quarantine, continuously.
 
-    Copies are removed before the sink, and each batch is written as its own
-    partition, so a batch replayed after a restart replaces its earlier
-    output instead of adding rows.  Returns the statuses table path.
+    Copies are removed before the sink, and each batch is written as an
+    attempt of that batch, so a batch replayed after a restart supersedes
+    its earlier output instead of adding rows.  Returns the statuses table
+    folder; read it with :func:`read_ingested`.
     """
     feed = S.feed_stream(spark, source_dir)
     S.prepare_session(spark)
@@ -195,6 +200,14 @@ def ingest_statuses_stream(spark: SparkSession, source_dir: str, out_dir: str, t
     return f"{out_dir}/statuses"
 
 
+INGESTED_SCHEMA = ("line_id BIGINT, status_id BIGINT, created_at TIMESTAMP, lang STRING, lon DOUBLE, lat DOUBLE, "
+                   "author_id BIGINT, text STRING, landed_at TIMESTAMP, batch_id BIGINT")
+
+
+def read_ingested(spark: SparkSession, path: str) -> DataFrame:
+    return read_batches(spark, path, INGESTED_SCHEMA).drop("batch_id")
+
+
 @dataclass
 class MergeBatch:
     table_dir: str
@@ -226,12 +239,16 @@ by_value(__name__)
 
 @dataclass
 class HourlyCounts:
-    """``foreachBatch`` sink writing the hourly windows a batch finalised, as its own batch_id partition."""
+    """``foreachBatch`` sink writing the hourly windows a batch finalised, as an attempt of that batch."""
 
     path: str
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        write_partition(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.path, ("batch_id",))
+        write_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.path, batch_id)
+
+
+def read_hourly(spark: SparkSession, path: str) -> DataFrame:
+    return read_batches(spark, path, "window_start TIMESTAMP, window_end TIMESTAMP, statuses BIGINT, batch_id BIGINT")
 
 
 def late_row_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, delay: str = "1 hour",

@@ -4,9 +4,9 @@ A :class:`BoardPublisher` is a ``foreachBatch`` callback.  For each batch of
 running totals it evaluates the board once (the whole batch is read, which
 the state store requires before a commit), then from those same ``k`` rows:
 
-* writes the snapshot rows and the chart series row, each as its own
-  ``(board, batch_id)`` partition, so writing a replayed batch again replaces
-  it instead of adding a copy;
+* writes the snapshot rows and the chart series row as a new attempt of
+  that batch, so a batch replayed after a restart supersedes its earlier
+  attempt and readers see one copy per batch;
 * optionally prints the batch time and the board;
 * hands the series row to an optional ``publish`` callback.  With
   ``on_error='skip'`` a failing publish is recorded with its batch id and the
@@ -23,16 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashflow.operators.counts import filter_repeated, top_k
+from hashflow.versioned import read_batches, write_batch
 
 SNAPSHOT_SCHEMA = "board STRING, batch_id BIGINT, rank BIGINT, label STRING, count BIGINT"
 SERIES_SCHEMA = "board STRING, batch_id BIGINT, sLabel ARRAY<STRING>, sData ARRAY<BIGINT>"
 SKIP_SCHEMA = "board STRING, batch_id BIGINT, error STRING"
 
 
-def write_partition(df: DataFrame, path: str, partition_by=("board", "batch_id")) -> None:
-    """Replace only the partitions present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
 
 
 @dataclass
@@ -76,9 +73,8 @@ class BoardPublisher:
         snap = [(self.board, batch_id, r["rank"], r[self.key], r[self.count]) for r in rows]
         series = {"board": self.board, "batch_id": batch_id,
                   "sLabel": [r[self.key] for r in rows], "sData": [r[self.count] for r in rows]}
-        if snap:
-            write_partition(spark.createDataFrame(snap, SNAPSHOT_SCHEMA), self.snapshots_path)
-        write_partition(spark.createDataFrame([tuple(series.values())], SERIES_SCHEMA), self.series_path)
+        write_batch(spark.createDataFrame(snap, SNAPSHOT_SCHEMA), self.snapshots_path, batch_id)
+        write_batch(spark.createDataFrame([tuple(series.values())], SERIES_SCHEMA), self.series_path, batch_id)
         if self.console:
             print(f"-------------------------------------------\nTime: {batch_time:%Y-%m-%d %H:%M:%S}\n"
                   f"-------------------------------------------", flush=True)
@@ -90,25 +86,17 @@ class BoardPublisher:
                 if self.on_error == "fail":
                     raise
                 self.skipped.append((batch_id, repr(err)))
-                write_partition(spark.createDataFrame([(self.board, batch_id, repr(err))], SKIP_SCHEMA),
-                                self.skipped_path)
+                write_batch(spark.createDataFrame([(self.board, batch_id, repr(err))], SKIP_SCHEMA),
+                            self.skipped_path, batch_id)
 
     def last_board(self, spark: SparkSession) -> DataFrame:
         """The board of the last published batch: rank, label, count (empty if it had no rows)."""
-        series = spark.read.schema(SERIES_SCHEMA).parquet(self.series_path).where(F.col("board") == self.board)
+        series = read_batches(spark, self.series_path, SERIES_SCHEMA)
         last = series.agg(F.max("batch_id").alias("b"))
-        snaps = spark.read.schema(SNAPSHOT_SCHEMA).parquet(self.snapshots_path) if _exists(spark, self.snapshots_path) \
-            else spark.createDataFrame([], SNAPSHOT_SCHEMA)
-        return snaps.where(F.col("board") == self.board).join(last, F.col("batch_id") == F.col("b")).select(
-            "rank", "label", "count")
+        snaps = read_batches(spark, self.snapshots_path, SNAPSHOT_SCHEMA)
+        return snaps.join(last, F.col("batch_id") == F.col("b")).select("rank", "label", "count")
 
     def last_series(self, spark: SparkSession) -> DataFrame:
-        series = spark.read.schema(SERIES_SCHEMA).parquet(self.series_path).where(F.col("board") == self.board)
+        series = read_batches(spark, self.series_path, SERIES_SCHEMA)
         return series.groupBy("board").agg(F.max_by(F.struct("sLabel", "sData"), "batch_id").alias("s")).select(
             "board", "s.sLabel", "s.sData")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 import brute_force as bf
 from hashflow.operators.parse import classify_lines, count_rejects, parse_statuses
 from hashflow.plans import feed_tables
+from hashflow.versioned import read_current
 
 # Made-up landed lines, one per parse rule, with the class each must get.
 LINES = [
@@ -80,5 +81,6 @@ def test_ingest_rerun_leaves_one_copy(spark, sf01, tmp_path):
     first = feed_tables.ingest_statuses(spark, sf01, out).count()
     second = feed_tables.ingest_statuses(spark, sf01, out).count()
     assert first == second == len(bf.statuses(sf01))
-    quarantine = spark.read.parquet(f"{out}/quarantine")
+    quarantine = read_current(spark, f"{out}/quarantine")
     assert quarantine.where(F.col("parse_status") == "ok").count() == 0
+    assert read_current(spark, f"{out}/statuses").count() == first
