@@ -8,6 +8,22 @@ from pyspark.sql import functions as F
 from hashflow.sources import read_table
 
 
+# The agreement summary as DuckDB SQL over a view ``message_labels``, for tests.
+LABEL_AGREEMENT_SQL = """
+WITH l AS (SELECT DISTINCT status_id, annotator, negative, labeled_at FROM message_labels),
+marked AS (
+  SELECT annotator, negative,
+    count(*) OVER (PARTITION BY status_id) - count(*) OVER (PARTITION BY status_id, annotator) AS others,
+    sum(negative) OVER (PARTITION BY status_id) - sum(negative) OVER (PARTITION BY status_id, annotator) AS others_neg
+  FROM l)
+SELECT annotator, CAST(count(*) AS BIGINT) AS labels, avg(negative) AS negative_share,
+  CAST(sum(CASE WHEN others > 0 THEN 1 ELSE 0 END) AS BIGINT) AS shared,
+  CAST(sum(CASE WHEN others > 0 AND ((negative = 1 AND others_neg = others) OR (negative <> 1 AND others_neg = 0))
+           THEN 1 ELSE 0 END) AS BIGINT) AS agreed
+FROM marked GROUP BY annotator
+"""
+
+
 def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per annotator: labels, share negative, labels shared with another annotator, and agreed ones.
 

@@ -17,6 +17,24 @@ from hashflow.sources import read_table
 HASHTAG_PORT = 9009
 MESSAGE_PORT = 9008
 
+# The two socket boards as DuckDB SQL over a view ``socket_lines``, for tests.
+SOCKET_TRENDING_HASHTAGS_SQL = """
+WITH lines AS (SELECT DISTINCT ON (line_id) line_id, line FROM socket_lines WHERE port = 9009 AND line IS NOT NULL),
+tokens AS (SELECT unnest(string_split(line, ' ')) AS tok FROM lines),
+totals AS (SELECT tok AS hashtag, count(*) AS hashtag_count FROM tokens WHERE contains(tok, '#') GROUP BY tok)
+SELECT CAST(row_number() OVER (ORDER BY hashtag_count DESC, hashtag) AS BIGINT) AS rank, hashtag,
+       CAST(hashtag_count AS BIGINT) AS hashtag_count
+FROM totals ORDER BY hashtag_count DESC, hashtag LIMIT 10
+"""
+
+SOCKET_REPEATED_MESSAGES_SQL = """
+WITH lines AS (SELECT DISTINCT ON (line_id) line_id, line FROM socket_lines WHERE port = 9008 AND line IS NOT NULL),
+totals AS (SELECT line AS tweet, count(*) AS tweet_count FROM lines GROUP BY line)
+SELECT CAST(row_number() OVER (ORDER BY tweet_count DESC, tweet) AS BIGINT) AS rank, tweet,
+       CAST(tweet_count AS BIGINT) AS tweet_count
+FROM totals WHERE tweet_count >= 3 AND tweet <> '' ORDER BY tweet_count DESC, tweet LIMIT 10
+"""
+
 DEFAULT_TOTALS_SQL = "select hashtag, hashtag_count from hashtags order by hashtag_count desc, hashtag limit 10"
 
 
