@@ -55,23 +55,33 @@ def selected_texts(feed: DataFrame, preset: str | None = "wide", languages=None,
     return classified.where(cond).select("text")
 
 
+def running_totals(stream: DataFrame, key: str, weight: str | None = None, name: str = "total") -> DataFrame:
+    """All-time total per key of a stream: a count, or the sum of ``weight``; kept in the state store.
+
+    Run it in ``complete`` output mode to see every key after each batch, or
+    ``update`` mode to see only the keys a batch changed.
+    """
+    agg = F.count(F.lit(1)) if weight is None else F.sum(F.col(weight))
+    return stream.groupBy(key).agg(agg.cast("bigint").alias(name))
+
+
 def hashtag_totals(texts: DataFrame, text: str = "text") -> DataFrame:
     tags = texts.select(F.explode(X.hashtags_of_text(F.col(text))).alias("hashtag"))
-    return tags.groupBy("hashtag").agg(F.count(F.lit(1)).alias("hashtag_count"))
+    return running_totals(tags, "hashtag", name="hashtag_count")
 
 
 def line_hashtag_totals(lines: DataFrame) -> DataFrame:
     tags = lines.select(F.explode(X.hashtags_of_line(F.col("line"))).alias("hashtag"))
-    return tags.groupBy("hashtag").agg(F.count(F.lit(1)).alias("hashtag_count"))
+    return running_totals(tags, "hashtag", name="hashtag_count")
 
 
 def message_totals(texts: DataFrame, text: str = "text") -> DataFrame:
     lines = texts.select(F.explode(X.text_lines(F.col(text))).alias("tweet"))
-    return lines.groupBy("tweet").agg(F.count(F.lit(1)).alias("tweet_count"))
+    return running_totals(lines, "tweet", name="tweet_count")
 
 
 def line_totals(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(F.col("line").alias("tweet")).agg(F.count(F.lit(1)).alias("tweet_count"))
+    return running_totals(lines.select(F.col("line").alias("tweet")), "tweet", name="tweet_count")
 
 
 def start_board(totals: DataFrame, publisher: BoardPublisher, checkpoint: str, trigger: str | None = "2 seconds",

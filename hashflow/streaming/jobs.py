@@ -128,6 +128,24 @@ def _folder(fold: Callable[[list[int], int | None], int], key: str, out: str):
     return step
 
 
+def fold_by_key(stream: DataFrame, key: str, value: str, fold: Callable[[list[int], int | None], int],
+                out: str = "state") -> DataFrame:
+    """Keep one integer state per key with a user fold ``fold(new_values, old_state) -> new_state``.
+
+    ``old_state`` is None for a key seen for the first time.  Each batch
+    emits ``key, out`` only for the keys with new input (``update`` mode);
+    the state lives in the checkpointed state store.
+    """
+    keyed = stream.select(F.col(key).cast("string").alias(key), F.col(value).cast("bigint").alias("value"))
+    return keyed.groupBy(key).applyInPandasWithState(
+        _folder(fold, key, out),
+        outputStructType=f"{key} STRING, {out} BIGINT",
+        stateStructType="total BIGINT",
+        outputMode="update",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+
+
 @dataclass
 class AppendByBatch:
     """``foreachBatch`` sink that writes each batch's rows as an attempt of that batch (replay-safe)."""
@@ -147,13 +165,7 @@ def fold_hashtag_state(spark: SparkSession, source_dir: str, out_dir: str, port:
     """
     lines = S.socket_stream(spark, source_dir).where(F.col("port") == port)
     tags = lines.select(F.explode(X.hashtags_of_line(F.col("line"))).alias("hashtag"), F.lit(1).alias("value"))
-    folded = tags.groupBy("hashtag").applyInPandasWithState(
-        _folder(fold, "hashtag", "hashtag_count"),
-        outputStructType="hashtag STRING, hashtag_count BIGINT",
-        stateStructType="total BIGINT",
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    folded = fold_by_key(tags, "hashtag", "value", fold, "hashtag_count")
     sink = AppendByBatch(f"{out_dir}/emitted")
     S.prepare_session(spark)
     writer = folded.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", f"{out_dir}/checkpoint")
