@@ -35,6 +35,37 @@ def pair_counts(holders: DataFrame, tags: str = "tags") -> DataFrame:
     return pairs.groupBy("tag_a", "tag_b").agg(F.count("*").cast("bigint").alias("statuses"))
 
 
+# Largest tag set tested in the plan (as a hash-set membership) when pruning pairs.
+MAX_PRUNE_TAGS = 20_000
+
+
+def _restricted(holders: DataFrame, tags: str, keep: list[str]) -> DataFrame:
+    return holders.select(F.filter(F.col(tags), lambda x: x.isin(*keep)).alias(tags)).where(F.size(tags) > 1)
+
+
+def top_pairs(holders: DataFrame, k: int = 20, tags: str = "tags", probe_tags: int = 500) -> DataFrame:
+    """``tag_a, tag_b, statuses`` of the ``k`` pairs held by the most rows, exactly, without forming every pair.
+
+    A pair is held by at most as many rows as its rarer tag.  Pairs among the
+    ``probe_tags`` most common tags give a lower bound ``L`` on the k-th best
+    pair count; every pair of the true top ``k`` then has both tags in at
+    least ``L`` rows, so pairs are formed only among those tags.  When that
+    set is too large to test in the plan, all pairs are counted.
+    """
+    distinct = holders.select(F.array_distinct(F.col(tags)).alias(tags)).where(F.size(tags) > 1)
+    per_tag = distinct.select(F.explode(tags).alias("tag")).groupBy("tag").agg(F.count("*").alias("n"))
+    probe = [r.tag for r in per_tag.orderBy(F.col("n").desc(), F.col("tag")).limit(probe_tags).collect()]
+    order = [F.col("statuses").desc(), F.col("tag_a").asc(), F.col("tag_b").asc()]
+    bound_rows = pair_counts(_restricted(distinct, tags, probe)).orderBy(*order).limit(k).collect() if probe else []
+    if len(bound_rows) == k:
+        bound = bound_rows[-1]["statuses"]
+        frequent = per_tag.where(F.col("n") >= bound)
+        if frequent.count() <= MAX_PRUNE_TAGS:
+            keep = [r.tag for r in frequent.select("tag").collect()]
+            return pair_counts(_restricted(distinct, tags, keep)).orderBy(*order).limit(k)
+    return pair_counts(distinct).orderBy(*order).limit(k)
+
+
 def connected_components(edges: DataFrame, src: str = "tag_a", dst: str = "tag_b", max_rounds: int = 100,
                          checkpoint_every: int = 4) -> DataFrame:
     """``node, component``: each node labelled with the smallest node of its connected component.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hashflow.functions import text as X
-from hashflow.operators.cooccurrence import connected_components, pagerank, pair_counts
+from hashflow.operators.cooccurrence import connected_components, pagerank, pair_counts, top_pairs
 from hashflow.operators.similar import near_duplicates
 from hashflow.plans.accounts import reshares
 from hashflow.plans.common import statuses
@@ -15,9 +15,8 @@ from hashflow.plans.common import statuses
 def hashtag_pairs(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """rank, tag_a, tag_b, statuses: the tag pairs held by the most statuses."""
     s = statuses(spark, data_dir).select(X.hashtags_of_text(F.col("text")).alias("tags"))
-    counts = pair_counts(s.where(F.size("tags") > 1))
     order = [F.col("statuses").desc(), F.col("tag_a").asc(), F.col("tag_b").asc()]
-    best = counts.orderBy(*order).limit(k)
+    best = top_pairs(s, k)
     return best.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("rank"),
                        "tag_a", "tag_b", "statuses")
 

@@ -105,8 +105,13 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     it lets every core parse.  Large inputs already have many splits and are
     left alone, so they pay no extra shuffle.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the context (Spark Connect) keep the scan as it is.
+        return df
+    if splits < parallelism:
         return df.repartition(parallelism, key)
     return df
 

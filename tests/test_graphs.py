@@ -111,3 +111,20 @@ def test_near_duplicates_exact_and_recall(spark):
     pairs = {(r.text_a, r.text_b) for r in got}
     assert pairs <= expect and len(pairs) >= 0.9 * len(expect)
     assert all(r.similarity >= 0.8 for r in got)
+
+
+def test_top_pairs_pruning_is_exact(spark):
+    from hashflow.operators.cooccurrence import top_pairs
+
+    # Made-up tag sets: a few common tags, many rare ones, and one row with many tags.
+    rows = [(["a", "b", "c"],), (["a", "b"],), (["b", "c"],), (["a", "c", "d"],), (["d", "e"],), (["a", "b", "e"],)]
+    rows += [([f"r{i}", f"r{i + 1}", "a"],) for i in range(30)]
+    rows += [([f"w{i}" for i in range(40)] + ["a", "b"],)]
+    df = spark.createDataFrame(rows, "tags array<string>")
+    c = collections.Counter()
+    for (tags,) in rows:
+        c.update(itertools.combinations(sorted(set(tags)), 2))
+    for k, probe in [(3, 2), (5, 3), (20, 500)]:
+        expect = sorted(c.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
+        got = [((r.tag_a, r.tag_b), r.statuses) for r in top_pairs(df, k, probe_tags=probe).collect()]
+        assert got == expect
