@@ -39,7 +39,7 @@ def pair_counts(holders: DataFrame, tags: str = "tags") -> DataFrame:
 MAX_PRUNE_TAGS = 20_000
 
 
-def _restricted(holders: DataFrame, tags: str, keep: list[str]) -> DataFrame:
+def restrict_tags(holders: DataFrame, tags: str, keep: list[str]) -> DataFrame:
     return holders.select(F.filter(F.col(tags), lambda x: x.isin(*keep)).alias(tags)).where(F.size(tags) > 1)
 
 
@@ -56,13 +56,13 @@ def top_pairs(holders: DataFrame, k: int = 20, tags: str = "tags", probe_tags: i
     per_tag = distinct.select(F.explode(tags).alias("tag")).groupBy("tag").agg(F.count("*").alias("n"))
     probe = [r.tag for r in per_tag.orderBy(F.col("n").desc(), F.col("tag")).limit(probe_tags).collect()]
     order = [F.col("statuses").desc(), F.col("tag_a").asc(), F.col("tag_b").asc()]
-    bound_rows = pair_counts(_restricted(distinct, tags, probe)).orderBy(*order).limit(k).collect() if probe else []
+    bound_rows = pair_counts(restrict_tags(distinct, tags, probe)).orderBy(*order).limit(k).collect() if probe else []
     if len(bound_rows) == k:
         bound = bound_rows[-1]["statuses"]
         frequent = per_tag.where(F.col("n") >= bound)
         if frequent.count() <= MAX_PRUNE_TAGS:
             keep = [r.tag for r in frequent.select("tag").collect()]
-            return pair_counts(_restricted(distinct, tags, keep)).orderBy(*order).limit(k)
+            return pair_counts(restrict_tags(distinct, tags, keep)).orderBy(*order).limit(k)
     return pair_counts(distinct).orderBy(*order).limit(k)
 
 
