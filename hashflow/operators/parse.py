@@ -92,8 +92,13 @@ def classify_lines(lines: DataFrame, value: str = "value", extra: tuple[str, ...
 
 
 def distinct_lines(df: DataFrame, key: str = "line_id") -> DataFrame:
-    """One row per line id.  Rows sharing a line id are copies, so any one may stay."""
-    return df.dropDuplicates([key])
+    """One row per line id.
+
+    Rows sharing a line id are exact copies, so a whole-row ``distinct`` keeps
+    one per id; it runs as a hash aggregate on the row (no sort), and a scan
+    already partitioned by ``key`` needs no further shuffle.
+    """
+    return df.distinct()
 
 
 def parse_statuses(lines: DataFrame) -> DataFrame:
