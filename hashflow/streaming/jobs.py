@@ -286,3 +286,49 @@ def late_row_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, d
     query = _run(writer, available_now, trigger)
     dropped = sum(op.numRowsDroppedByWatermark for p in query.recentProgress for op in p.stateOperators)
     return sink.path, dropped
+
+
+HOURLY_BOARD_SCHEMA = "window_start TIMESTAMP, rank BIGINT, hashtag STRING, hashtag_count BIGINT, batch_id BIGINT"
+
+
+@dataclass
+class HourlyBoards:
+    """``foreachBatch`` sink: the top ``k`` hashtags of every hour from the batch's complete hourly totals."""
+
+    path: str
+    k: int = 10
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        from hashflow.operators.counts import top_k_per_group
+
+        boards = top_k_per_group(batch, ["window_start"], "hashtag", "hashtag_count", self.k)
+        write_batch(boards.select("window_start", "rank", "hashtag", "hashtag_count",
+                                  F.lit(batch_id).cast("bigint").alias("batch_id")), self.path, batch_id)
+
+
+def hourly_hashtag_boards_stream(spark: SparkSession, source_dir: str, out_dir: str, k: int = 10,
+                                 trigger: str = "2 seconds", available_now: bool = False) -> str:
+    """Top hashtags per UTC hour of creation, as a stream that keeps every hour's state until the input ends.
+
+    No watermark is set, so a status landing late still counts in its own
+    hour.  Returns the boards table folder; read the last boards with
+    :func:`read_hourly_boards`.
+    """
+    texts = S.feed_stream(spark, source_dir)
+    ok = classify_lines(texts).where((F.col("parse_status") == "ok") & F.col("created_at").isNotNull())
+    tags = ok.select(F.window("created_at", "1 hour").start.alias("window_start"),
+                     F.explode(X.hashtags_of_text(F.col("text"))).alias("hashtag"))
+    totals = tags.groupBy("window_start", "hashtag").agg(F.count(F.lit(1)).cast("bigint").alias("hashtag_count"))
+    sink = HourlyBoards(f"{out_dir}/boards", k)
+    S.prepare_session(spark)
+    writer = totals.writeStream.outputMode("complete").foreachBatch(sink).option(
+        "checkpointLocation", f"{out_dir}/checkpoint")
+    _run(writer, available_now, trigger)
+    return sink.path
+
+
+def read_hourly_boards(spark: SparkSession, path: str) -> DataFrame:
+    """The boards of the last batch written."""
+    boards = read_batches(spark, path, HOURLY_BOARD_SCHEMA)
+    last = boards.agg(F.max("batch_id").alias("_b"))
+    return boards.join(last, F.col("batch_id") == F.col("_b")).select("window_start", "rank", "hashtag", "hashtag_count")
