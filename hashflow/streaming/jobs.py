@@ -54,9 +54,12 @@ def feed_hashtag_board(spark: SparkSession, source_dir: str, out_dir: str, prese
 def feed_repeated_board(spark: SparkSession, source_dir: str, out_dir: str, preset: str | None = "north_america",
                         min_count: int = 3, board: str = "repeats", k: int = 10, trigger: str = "2 seconds",
                         available_now: bool = False, publish: Callable | None = None, on_error: str = "fail",
-                        console: bool = False) -> BoardPublisher:
-    """All-time repeated-line board of a feed selection; empty boards are published too."""
-    texts = S.selected_texts(S.feed_stream(spark, source_dir), preset)
+                        console: bool = False, lexicon=None) -> BoardPublisher:
+    """All-time repeated-line board of a feed selection (negative statuses only, given a lexicon).
+
+    Empty boards are published too.
+    """
+    texts = S.selected_texts(S.feed_stream(spark, source_dir), preset, lexicon=lexicon)
     pub = BoardPublisher(board, "tweet", "tweet_count", f"{out_dir}/{board}", k, min_count, publish, on_error, console)
     S.prepare_session(spark)
     writer = S.message_totals(texts).writeStream.outputMode("complete").foreachBatch(pub).option(
