@@ -42,3 +42,48 @@ SELECT CAST(row_number() OVER (ORDER BY hashtag_count DESC, hashtag) AS BIGINT)
        CAST(hashtag_count AS BIGINT) AS hashtag_count
 FROM totals ORDER BY hashtag_count DESC, hashtag LIMIT 10
 """
+
+_TOKENS = r"""
+pieces AS (SELECT unnest(regexp_split_to_array(text, '\r\n|\r|\n')) AS line FROM sel),
+tokens AS (SELECT unnest(string_split(line, ' ')) AS tok FROM pieces)
+"""
+
+COUNT_HASHTAGS_SQL = f"""
+WITH s AS ({STATUS_LINES_SQL}),
+sel AS (SELECT text FROM s WHERE parse_status = 'ok'),
+{_TOKENS}
+SELECT tok AS hashtag, CAST(count(*) AS BIGINT) AS hashtag_count FROM tokens WHERE contains(tok, '#') GROUP BY tok
+"""
+
+COUNT_MESSAGES_SQL = f"""
+WITH s AS ({STATUS_LINES_SQL}),
+sel AS (SELECT text FROM s WHERE parse_status = 'ok'),
+pieces AS (SELECT unnest(regexp_split_to_array(text, '\\r\\n|\\r|\\n')) AS line FROM sel)
+SELECT line AS tweet, CAST(count(*) AS BIGINT) AS tweet_count FROM pieces GROUP BY line
+"""
+
+FILTER_REPEATED_SQL = f"""
+WITH totals AS ({COUNT_MESSAGES_SQL})
+SELECT tweet, tweet_count FROM totals WHERE tweet_count >= 3 AND tweet <> ''
+"""
+
+LANGUAGE_HASHTAGS_SQL = f"""
+WITH s AS ({STATUS_LINES_SQL}),
+sel AS (SELECT text FROM s WHERE parse_status = 'ok' AND lang = 'en'),
+{_TOKENS},
+totals AS (SELECT tok AS hashtag, count(*) AS hashtag_count FROM tokens WHERE contains(tok, '#') GROUP BY tok)
+SELECT CAST(row_number() OVER (ORDER BY hashtag_count DESC, hashtag) AS BIGINT) AS rank, hashtag,
+       CAST(hashtag_count AS BIGINT) AS hashtag_count
+FROM totals ORDER BY hashtag_count DESC, hashtag LIMIT 10
+"""
+
+REPEATED_MESSAGES_SQL = f"""
+WITH s AS ({STATUS_LINES_SQL}),
+sel AS (SELECT text FROM s WHERE parse_status = 'ok' AND lang = 'en'
+        AND lon BETWEEN -166.7 AND -49.2 AND lat BETWEEN 9.1 AND 72.2),
+pieces AS (SELECT unnest(regexp_split_to_array(text, '\\r\\n|\\r|\\n')) AS line FROM sel),
+totals AS (SELECT line AS tweet, count(*) AS tweet_count FROM pieces GROUP BY line)
+SELECT CAST(row_number() OVER (ORDER BY tweet_count DESC, tweet) AS BIGINT) AS rank, tweet,
+       CAST(tweet_count AS BIGINT) AS tweet_count
+FROM totals WHERE tweet_count >= 3 AND tweet <> '' ORDER BY tweet_count DESC, tweet LIMIT 10
+"""

@@ -20,6 +20,11 @@ def spark_rows(df):
 @pytest.mark.parametrize("job, sql", [
     (feed_tables.count_rejects, feed_sql.COUNT_REJECTS_SQL),
     (feed_boards.trending_hashtags, feed_sql.TRENDING_HASHTAGS_SQL),
+    (feed_boards.language_hashtags, feed_sql.LANGUAGE_HASHTAGS_SQL),
+    (feed_boards.repeated_messages, feed_sql.REPEATED_MESSAGES_SQL),
+    (feed_tables.hashtag_totals, feed_sql.COUNT_HASHTAGS_SQL),
+    (feed_tables.message_totals, feed_sql.COUNT_MESSAGES_SQL),
+    (feed_tables.repeated_lines, feed_sql.FILTER_REPEATED_SQL),
     (socket_boards.socket_trending_hashtags, socket_boards.SOCKET_TRENDING_HASHTAGS_SQL),
     (socket_boards.socket_repeated_messages, socket_boards.SOCKET_REPEATED_MESSAGES_SQL),
 ])
