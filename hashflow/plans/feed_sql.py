@@ -17,6 +17,8 @@ classed AS (
          ELSE 'ok' END AS parse_status
   FROM trimmed)
 SELECT line_id, parse_status,
+  CASE WHEN parse_status = 'ok' AND json_type(v, '$.id') IN ('BIGINT', 'UBIGINT')
+       THEN TRY_CAST(json_extract(v, '$.id') AS BIGINT) END AS status_id,
   CASE WHEN parse_status = 'ok' THEN json_extract_string(v, '$.text') END AS text,
   CASE WHEN parse_status = 'ok' AND json_type(v, '$.lang') = 'VARCHAR' THEN json_extract_string(v, '$.lang') END AS lang,
   CASE WHEN parse_status = 'ok' AND json_type(v, '$.coordinates.coordinates[0]') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
@@ -87,3 +89,25 @@ SELECT CAST(row_number() OVER (ORDER BY tweet_count DESC, tweet) AS BIGINT) AS r
        CAST(tweet_count AS BIGINT) AS tweet_count
 FROM totals WHERE tweet_count >= 3 AND tweet <> '' ORDER BY tweet_count DESC, tweet LIMIT 10
 """
+
+HASHTAGS_BY_LANGUAGE_SQL = f"""
+WITH s AS ({STATUS_LINES_SQL}),
+sel AS (SELECT lang, text FROM s WHERE parse_status = 'ok'),
+pieces AS (SELECT lang, unnest(regexp_split_to_array(text, '\\r\\n|\\r|\\n')) AS line FROM sel),
+tokens AS (SELECT lang, unnest(string_split(line, ' ')) AS tok FROM pieces),
+totals AS (SELECT lang, tok AS hashtag, count(*) AS hashtag_count FROM tokens WHERE contains(tok, '#') GROUP BY lang, tok),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY lang ORDER BY hashtag_count DESC, hashtag) AS rank FROM totals)
+SELECT lang, CAST(rank AS BIGINT) AS rank, hashtag, CAST(hashtag_count AS BIGINT) AS hashtag_count
+FROM ranked WHERE rank <= 10
+"""
+
+FILTER_LANGUAGE_SQL = f"""
+WITH s AS ({STATUS_LINES_SQL})
+SELECT line_id, status_id, lang, lon, lat, text FROM s WHERE parse_status = 'ok' AND lang IN ('en')
+"""
+
+FILTER_BBOX_SQL = f"""
+WITH s AS ({STATUS_LINES_SQL})
+SELECT line_id, status_id, lang, lon, lat, text FROM s
+WHERE parse_status = 'ok' AND lon BETWEEN -130 AND 100 AND lat BETWEEN -20 AND 50
+"""

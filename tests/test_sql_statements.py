@@ -10,11 +10,11 @@ def run_sql(data_dir, sql):
     con = duckdb.connect()
     for t in ("feed_lines", "socket_lines", "message_labels"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
-    return sorted(con.execute(sql).fetchall())
+    return sorted(con.execute(sql).fetchall(), key=repr)
 
 
 def spark_rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 @pytest.mark.parametrize("job, sql", [
@@ -25,6 +25,9 @@ def spark_rows(df):
     (feed_tables.hashtag_totals, feed_sql.COUNT_HASHTAGS_SQL),
     (feed_tables.message_totals, feed_sql.COUNT_MESSAGES_SQL),
     (feed_tables.repeated_lines, feed_sql.FILTER_REPEATED_SQL),
+    (feed_boards.hashtags_by_language, feed_sql.HASHTAGS_BY_LANGUAGE_SQL),
+    (feed_tables.select_language, feed_sql.FILTER_LANGUAGE_SQL),
+    (feed_tables.select_bbox, feed_sql.FILTER_BBOX_SQL),
     (socket_boards.socket_trending_hashtags, socket_boards.SOCKET_TRENDING_HASHTAGS_SQL),
     (socket_boards.socket_repeated_messages, socket_boards.SOCKET_REPEATED_MESSAGES_SQL),
 ])
