@@ -1,4 +1,5 @@
-"""Clean a corpus: drop toxic documents, then boilerplate lines."""
+"""Clean a corpus: drop toxic documents, then boilerplate lines, and keep one document of each group
+of near-duplicates."""
 
 from __future__ import annotations
 
@@ -6,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hashflow.llm.labelled import labelled_sample
 from hashflow.llm.line_dedup import drop_boilerplate
+from hashflow.llm.near_duplicates import drop_near_duplicates
 from hashflow.llm.queries import TRAINING_ROWS, read
 from hashflow.llm.toxicity import drop_toxic, train_severity
 from hashflow.session import fresh_path
@@ -22,7 +24,12 @@ def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return drop_boilerplate(docs)
 
 
-STAGES = [("toxicity", toxicity), ("line dedup", line_dedup)]
+def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The document with the least id of each group whose texts share 80 % of their five-word shingles."""
+    return drop_near_duplicates(docs)
+
+
+STAGES = [("toxicity", toxicity), ("line dedup", line_dedup), ("near dedup", near_dedup)]
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:

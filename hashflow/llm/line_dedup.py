@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hashflow.session import fresh_path
+from hashflow.llm.storage import written
 
 
 def _line_key(line: Column) -> Column:
@@ -44,11 +44,8 @@ def drop_boilerplate(docs: DataFrame, host: str = "source", text: str = "text",
     Other lines keep their order and blanks. A text of boilerplate only becomes empty, a null text stays null. With
     `count_as`, a column of that name tells how many lines went.
     """
-    spark = docs.sparkSession
-    path = fresh_path(spark, "boilerplate-lines")
     # Written first, so that Spark knows its size and broadcasts it only if it is small.
-    boilerplate_lines(docs, host, text, max_ratio, min_pages).write.parquet(path)
-    often = spark.read.parquet(path)
+    often = written(boilerplate_lines(docs, host, text, max_ratio, min_pages), "boilerplate-lines")
     joined = docs.join(often, docs[host].eqNullSafe(often["host"]), "left")
     lines = F.split(docs[text], "\n")
     kept = F.filter(lines, lambda line: ~F.array_contains(often["lines"], _line_key(line)))

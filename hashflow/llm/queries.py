@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hashflow.llm.labelled import labelled_sample
 from hashflow.llm.line_dedup import drop_boilerplate
+from hashflow.llm.near_duplicates import near_duplicates
 from hashflow.llm.quality import score_quality, train_quality
 from hashflow.llm.toxicity import score_severity, train_severity
 
@@ -43,3 +44,9 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the boilerplate lines of its source, and how many lines went."""
     docs = read(spark, data_dir, "documents").select("doc_id", "source", "text")
     return drop_boilerplate(docs, count_as="dropped_lines").select("doc_id", "dropped_lines", "text")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of near-duplicates of every document: texts linked by 85 % of their five-word shingles, and their links."""
+    found = near_duplicates(read(spark, data_dir, "documents"), percent=85)
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
