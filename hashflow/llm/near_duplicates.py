@@ -1,9 +1,10 @@
 """Near-duplicate texts by SuperMinHash bands, confirmed on full shingle sets, and their connected groups.
 
 Texts with equal shingle sets form a class and only the class's least id goes on. Classes that share a band of their
-signature are candidates. A band's members are not paired with each other but with the least id among them, so a band
-with many members gives one pair each. Distances to that pivot then rule out most other pairs of the band (Jaccard
-distance obeys the triangle inequality); what remains is compared too, so no link between groups is lost.
+signature are candidates. A band's members are not paired with each other but with one of them, its pivot, so a band
+with many members gives one pair each. New pivots then take the members that are not yet in the pivot's group. The few
+groups that still meet in a band are compared member by member, but for pairs that their distances to the first pivot
+rule out (Jaccard distance obeys the triangle inequality), so no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from hashflow.llm.superminhash import signatures
 from hashflow.llm.text_arrays import find_words, mix, shingles, text_bytes, text_slices
 
 BANDS, ROWS = 42, 6  # a pair of similarity 0.8 shares no band once in 300,000 times
+PIVOTS = 4  # pivots of a band before its groups are compared member by member; the result doesn't depend on it
 
 
 def _shingle_sets(column: pa.Array, size: int) -> Iterator[list[np.ndarray]]:
@@ -78,6 +80,13 @@ def _compare(pairs: DataFrame, docs: DataFrame, text: str, key: str, size: int)
     return rows.select("a", "b", "text_a", "text_b").mapInArrow(measure, "a bigint, b bigint, shared bigint, total bigint")
 
 
+def _meeting(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of bands in which several groups meet, with the component of each."""
+    grouped = members.join(groups, "id", "left").withColumn("component", F.coalesce("root", "id")).drop("root")
+    several = grouped.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("band")
+    return written(grouped.join(several, "band"), "meeting-groups")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, text: str = "text", key: str = "doc_id", size: int = 5) -> DataFrame:
     """(id, n_shingles, component_id) of every text.
 
@@ -97,28 +106,35 @@ def near_duplicates(docs: DataFrame, percent: int = 80, text: str = "text", key:
     members = written(
         members.join(pivots, "band").selectExpr("band", "id", "n", "pivot.id as pivot", "pivot.n as m"), "band-members"
     )
-    first = members.where("id != pivot").where(fits).select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
-    found = written(_compare(first, docs, text, key, size), "first-pairs")
     linked = f"shared * 100 >= {percent} * total"
+    first = members.where("id != pivot").where(fits).select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
+    found = compared = written(_compare(first, docs, text, key, size), "first-pairs")
+    for k in range(1, PIVOTS):
+        grouped = _meeting(members, connected(compared.where(linked)))
+        chosen = grouped.groupBy("band").agg(F.min_by(F.struct("id", "n", "component"), F.xxhash64(F.lit(k), "id")).alias("next"))
+        pairs = grouped.join(chosen, "band").where("component != next.component").where(
+            f"least(n, next.n) * 100 >= {percent} * greatest(n, next.n)")
+        pairs = pairs.select(F.least("id", "next.id").alias("a"), F.greatest("id", "next.id").alias("b")).distinct()
+        pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        compared = compared.union(written(_compare(pairs, docs, text, key, size), "more-pairs"))
 
     # Bounds of each member's distance to its pivot: exact if compared, else from the sizes of the two sets.
     distance = F.when(F.col("id") == F.col("pivot"), 0.0).otherwise(1 - F.col("shared") / F.col("total"))
-    placed = members.join(found, (F.col("pivot") == F.col("a")) & (F.col("id") == F.col("b")), "left").select(
-        "band", "id", "n", F.coalesce(distance, 1 - F.least("n", "m") / F.greatest("n", "m")).alias("low"),
+    open_members = _meeting(members, connected(compared.where(linked)))
+    placed = open_members.join(found, (F.col("pivot") == F.col("a")) & (F.col("id") == F.col("b")), "left").select(
+        "band", "id", "n", "component", F.coalesce(distance, 1 - F.least("n", "m") / F.greatest("n", "m")).alias("low"),
         F.coalesce(distance, F.lit(1.0)).alias("high"),
     )
-    apart = placed.where(F.col("high") > far + 1e-9)
-    x, y = apart.alias("x"), placed.alias("y")
+    x, y, reach = placed.alias("x"), placed.alias("y"), far + 1e-9
     rest = (
-        x.join(y, "band")
-        .where("x.id != y.id and y.low > 0 and (y.high <= {0} or x.id < y.id)".format(far + 1e-9))
-        .where(f"x.low <= y.high + {far + 1e-9} and y.low <= x.high + {far + 1e-9}")
+        x.join(y, "band").where("x.id < y.id and x.component != y.component")
+        .where(f"x.low <= y.high + {reach} and y.low <= x.high + {reach}")
         .where(f"least(x.n, y.n) * 100 >= {percent} * greatest(x.n, y.n)")
-        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-        .join(found, ["a", "b"], "left_anti")
+        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+        .join(compared, ["a", "b"], "left_anti")
     )
-    more = written(_compare(rest, docs, text, key, size), "other-pairs")
-    groups = connected(found.where(linked).union(more.where(linked)))
+    compared = compared.union(written(_compare(rest, docs, text, key, size), "other-pairs"))
+    groups = connected(compared.where(linked))
 
     roots = classes.select("id", "low", "high").join(groups, "id", "left").select(
         "low", "high", F.coalesce("root", "id").alias("component"))

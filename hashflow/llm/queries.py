@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hashflow.llm.decontamination import find_leaks
 from hashflow.llm.labelled import labelled_sample
 from hashflow.llm.line_dedup import drop_boilerplate
 from hashflow.llm.near_duplicates import near_duplicates
+from hashflow.llm.packing import pack, token_pieces
 from hashflow.llm.quality import score_quality, train_quality
+from hashflow.llm.storage import written
+from hashflow.llm.token_ids import tokenizer_file
 from hashflow.llm.toxicity import score_severity, train_severity
 
 #: Most labelled documents that a classifier is fitted on.
@@ -50,3 +54,17 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near-duplicates of every document: texts linked by 85 % of their five-word shingles, and their links."""
     found = near_duplicates(read(spark, data_dir, "documents"), percent=85)
     return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark question, also with other numbers, names and units in it, and which."""
+    docs, benchmark = read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")
+    leaks = find_leaks(docs, benchmark)
+    return docs.select("doc_id").join(leaks, F.col("doc_id") == F.col("id"), "left").select(
+        "doc_id", F.col("runs").isNotNull().alias("contaminated"), F.coalesce("runs", F.lit(0)).alias("runs"), "item_id")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Place of every document's tokens in sequences of 2048."""
+    pieces = token_pieces(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizers))
+    return pack(written(pieces, "token-pieces")).withColumnRenamed("id", "doc_id")

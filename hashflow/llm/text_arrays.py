@@ -13,7 +13,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-BLOCK = 1 << 20  # bytes whose powers and running sums are held at once
+BLOCK = 1 << 16  # bytes hashed at once; their powers are sent along with every task
+SLICE = 1 << 20  # bytes of whole texts worked on at once
 _BASE, _INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
 
 
@@ -97,7 +98,7 @@ def _hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return mix(out)
 
 
-def text_slices(offsets: np.ndarray, size: int = BLOCK) -> Iterator[tuple[int, int]]:
+def text_slices(offsets: np.ndarray, size: int = SLICE) -> Iterator[tuple[int, int]]:
     """Ranges of whole texts of about `size` bytes each; a longer text is a range of its own."""
     i, n = 0, len(offsets) - 1
     while i < n:
