@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashflow.llm.decontamination import find_leaks
+from hashflow.llm.fingerprints import count_differences, digests, fingerprint, likeness, with_next_text
+from hashflow.llm.html_text import extract_text
+from hashflow.llm.id_files import decode_documents, encode_documents
 from hashflow.llm.labelled import labelled_sample
 from hashflow.llm.line_dedup import drop_boilerplate
 from hashflow.llm.near_duplicates import near_duplicates
@@ -14,6 +17,7 @@ from hashflow.llm.quality import score_quality, train_quality
 from hashflow.llm.storage import written
 from hashflow.llm.token_ids import tokenizer_file
 from hashflow.llm.toxicity import score_severity, train_severity
+from hashflow.llm.unigram_counts import read_vocabulary, token_counts
 
 #: Most labelled documents that a classifier is fitted on.
 TRAINING_ROWS = 8000
@@ -68,3 +72,40 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizers: str | None
     """Place of every document's tokens in sequences of 2048."""
     pieces = token_pieces(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizers))
     return pack(written(pieces, "token-pieces")).withColumnRenamed("id", "doc_id")
+
+
+def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How like each document's fingerprint is to that of an edited version and to the next document's.
+
+    The edited version has the second half replaced by as many characters of the next document.
+    """
+    edited = F.concat(F.expr("substring(text, 1, length(text) - int(length(text) div 2))"),
+                      F.expr("substring(next_text, 1, int(length(text) div 2))"))
+    rows = with_next_text(read(spark, data_dir, "documents")).withColumn("edited", edited)
+    rows = written(
+        rows.select("id", F.length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "found",
+                    digests(F.col("edited")).alias("edited_found"), "next_found"), "document-digests")
+    pairs = rows.select("id", F.col("found").alias("x"), F.explode(F.map_from_arrays(
+        F.array(F.lit("edited"), F.lit("next")), F.array("edited_found", "next_found"))).alias("kind", "y"))
+    found = count_differences(pairs).groupBy("id").agg(*(F.max(F.when(F.col("kind") == k, F.col("differing"))).alias(k) for k in ("edited", "next")))
+    return rows.join(found, "id").select(
+        F.col("id").alias("doc_id"), "n_chars", "edited_sha256", fingerprint("found").alias("fingerprint"),
+        fingerprint("edited_found").alias("edited_fingerprint"), likeness("edited", "found", "edited_found").alias("near_edited"),
+        likeness("next", "found", "next_found").alias("near_next"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, and its length."""
+    return extract_text(read(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def unigram_token_counts(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Tokens of every document under the unigram reading of a public vocabulary."""
+    return token_counts(read(spark, data_dir, "documents"), read_vocabulary("piece_bpe_32k.model", tokenizers))
+
+
+def coded_documents(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Write all documents' token ids as coded segments in id order, and describe every document from what is read back."""
+    coded = encode_documents(read(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json", tokenizers), end=1)
+    return decode_documents(written(coded, "coded-ids")).withColumnRenamed("id", "doc_id")

@@ -1,13 +1,14 @@
 """Token ids of many texts with the `tokenizers` library, encoding each distinct word of a batch once.
 
 The split patterns of the public byte-level and word-level BPE tokenizers never join a word with the blank after it, so
-a text may be cut before every space that follows a non-blank character without changing its ids. Texts in which a
-blank stands before a space are encoded whole.
+a text may be cut before every space that follows a non-blank character without changing its ids, and likewise before a
+full stop or comma that follows a letter or digit. Texts in which a blank stands before a space are encoded whole.
 """
 
 from __future__ import annotations
 
 import os
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -38,14 +39,15 @@ class TextEncoder:
         for i in range(0, len(texts), 4096):
             found = [x.ids for x in self.tokenizer.encode_batch_fast(texts[i : i + 4096].to_pylist(), add_special_tokens=False)]
             counts += map(len, found)
-            parts.append(np.fromiter((k for ids in found for k in ids), np.uint32))
+            parts.append(np.fromiter(chain.from_iterable(found), np.uint32))
         return np.concatenate(parts), np.cumsum(counts)
 
     def __call__(self, column: pa.Array) -> list[np.ndarray]:
         """The ids of each text as unsigned 32-bit numbers; none for empty and null texts."""
         texts = column.cast(pa.large_string()).fill_null("")
         whole = pc.match_substring_regex(texts, _WHOLE)
-        words = pc.split_pattern(pc.replace_substring(pc.if_else(whole, "", texts), " ", f"{_CUT} "), _CUT)
+        marked = pc.replace_substring(pc.if_else(whole, "", texts), " ", f"{_CUT} ")
+        words = pc.split_pattern(pc.replace_substring_regex(marked, r"([\p{L}\p{N}])([.,])", f"\\1{_CUT}\\2"), _CUT)
         lengths = words.value_lengths().to_numpy(zero_copy_only=False)
         table = pc.list_flatten(words).dictionary_encode()
         ids, first = self._encode(table.dictionary)
