@@ -1,11 +1,11 @@
 """Document fingerprints that tell how much two versions differ: invertible Bloom lookup sketches of paragraphs.
 
 A text is a set of paragraph digests; a long paragraph has several, one for each run of words from its start. A digest is
-added (by exclusive or) to three cells of a small table, and a check value of it likewise. Subtracting the tables of two
-texts leaves only the digests in which they differ. A cell with a single digest gives it away; taking that digest out of
-its other cells frees more cells, until all differing digests are recovered. If that gets stuck, the pair is tried again
-with twice as many tables. Long texts have more tables, and a digest's leading bits choose among them. All of this is
-done by SQL expressions inside one row; no text is grouped or sent to Python.
+added (by exclusive or) to three cells of a small table. Adding the tables of two texts takes away what they share and
+leaves the digests in which they differ. A cell with a single digest gives it away, for a digest holds a check of itself;
+taking it out of its other cells frees more cells, until all differing digests are recovered. If that gets stuck, the pair
+is tried again with twice as many tables. Long texts have more tables, and some bits of a digest choose among them. All
+of this is done by SQL expressions inside one row; no text is grouped or sent to Python.
 """
 
 from __future__ import annotations
@@ -17,23 +17,31 @@ from pyspark.sql import functions as F
 
 from hashflow.llm.storage import written
 
-RUN = 16  # words in a digest at most
+RUN = 32  # words in a digest at most
 DIGESTS_PER_TABLE = 8  # at the first try, if two texts have nothing in common
+_ROUNDS = 8
 
-_CELLS = "sequence(0, 23)"  # a table: three rows of eight cells
-_IN_CELL = "(shiftrightunsigned(d, 6 * int(i div 8)) & 7) = i % 8"
-_CHECK = "xxhash64(d, 1)"
+#: A digest is 40 bits of a hash and 24 bits that check them.
+_IS_DIGEST = "xxhash64(shiftrightunsigned(c, 24)) & 16777215L = c & 16777215L"
+#: The cells of a table, three rows of eight, each as the condition that a digest d belongs to it.
+_CELLS = [f"shiftrightunsigned(d, {24 + 6 * row}) & 7L = {cell}L" for row in range(3) for cell in range(8)]
 
 
 def digests(text: Column) -> Column:
     """The distinct 64-bit digests of a text's paragraphs, cut into runs of words; none for a blank text."""
     runs = F.regexp_extract_all(text, F.lit(r"(?:\S++[^\S\n]*+){1,%d}+" % RUN), F.lit(0))
-    return F.array_distinct(F.transform(runs, lambda run: F.xxhash64(F.rtrim(run))))
+    hashes = F.transform(runs, lambda run: F.xxhash64(F.rtrim(run)))
+    return F.array_distinct(F.transform(hashes, _as_digest))
 
 
-def _table(name: str, value: str = "d") -> str:
-    """SQL: the cells of a table with the digests of array `name`."""
-    return f"transform({_CELLS}, i -> aggregate(filter({name}, d -> {_IN_CELL}), 0L, (s, d) -> s ^ {value}))"
+def _as_digest(h: Column) -> Column:
+    check = F.xxhash64(F.shiftrightunsigned(h, 24)).bitwiseAND(F.lit((1 << 24) - 1))
+    return h.bitwiseAND(F.lit(-(1 << 24))).bitwiseOR(check)
+
+
+def _table(found: str) -> str:
+    """SQL: the cells of the table that holds the digests of an array."""
+    return "array({})".format(", ".join(f"aggregate(filter({found}, d -> {cell}), 0L, (a, d) -> a ^ d)" for cell in _CELLS))
 
 
 def fingerprint(found: str) -> Column:
@@ -41,25 +49,19 @@ def fingerprint(found: str) -> Column:
     return F.expr(f"array_join(transform({_table(found)}, c -> lpad(hex(c), 16, '0')), '')")
 
 
-def differing(x: str, y: str, tables: str) -> Column:
-    """How many digests two columns of digests differ in, from sketches of `tables` tables; null if peeling gets stuck."""
+def differing(both: str, tables: str) -> Column:
+    """How many digests two texts differ in, for the digests of `both` in one array; null if peeling gets stuck.
+
+    What the texts share is in the array twice and cancels out in the tables.
+    """
     # One round: the digests that stand alone in a cell are taken out of all their cells.
-    alone = ("array_distinct(filter(transform(s.ids, (d, i) -> if(d != 0 and " + _CHECK + " = s.checks[i], d, 0L)), d -> d != 0))")
-    taken = "transform(s.{0}, (c, i) -> aggregate(filter(p, d -> {1}), c, (a, d) -> a ^ {2}))"
-    peeled = (
-        f"transform(array({alone}), p -> if(size(p) = 0, s, named_struct('ids', {taken.format('ids', _IN_CELL, 'd')}, "
-        f"'checks', {taken.format('checks', _IN_CELL, _CHECK)}, 'found', s.found + size(p))))[0]"
-    )
-    minus = "zip_with({0}, {1}, (a, b) -> a ^ b)"
-    start = (
-        f"named_struct('ids', {minus.format(_table('own.x'), _table('own.y'))}, "
-        f"'checks', {minus.format(_table('own.x', _CHECK), _table('own.y', _CHECK))}, 'found', 0)"
-    )
-    chosen = f"filter({{0}}, d -> shiftrightunsigned(d, 20) % ({tables}) = t)"
+    alone = f"array_distinct(filter(s.cells, c -> c != 0 and {_IS_DIGEST}))"
+    taken = "array({})".format(", ".join(f"aggregate(filter(p, d -> {cell}), s.cells[{i}], (a, d) -> a ^ d)" for i, cell in enumerate(_CELLS)))
+    step = f"transform(array({alone}), p -> if(size(p) = 0, s, named_struct('cells', {taken}, 'found', s.found + size(p))))[0]"
+    own = f"transform(sequence(0, ({tables}) - 1), t -> filter({both}, d -> shiftrightunsigned(d, 44) % ({tables}) = t))"
     each = (
-        f"transform(transform(sequence(0, ({tables}) - 1), t -> named_struct('x', {chosen.format(x)}, 'y', {chosen.format(y)})), "
-        f"own -> aggregate(sequence(1, 10), {start}, (s, r) -> {peeled}, "
-        "s -> if(exists(s.ids, c -> c != 0) or exists(s.checks, c -> c != 0), null, s.found)))"
+        f"transform({own}, own -> aggregate(sequence(1, {_ROUNDS}), named_struct('cells', {_table('own')}, 'found', 0), "
+        f"(s, r) -> {step}, s -> if(exists(s.cells, c -> c != 0), null, s.found)))"
     )
     return F.expr(f"aggregate({each}, 0, (s, n) -> s + n)")
 
@@ -98,8 +100,10 @@ def count_differences(pairs: DataFrame) -> DataFrame:
     """(id, kind, differing) of rows (id, kind, x, y) with two arrays of digests; tries again until all are decoded."""
     done, tries = [], 1
     while True:
-        tables = f"{tries} * (1 + int((size(x) + size(y)) / {DIGESTS_PER_TABLE}))"
-        tried = written(pairs.withColumn("differing", differing("x", "y", tables)), "compared-fingerprints")
+        # Digests are hashed anew for each try, so that those that shared all their cells part.
+        both = F.transform(F.concat("x", "y"), lambda d: _as_digest(F.xxhash64(d, F.lit(tries))))
+        tried = pairs.select("id", "kind", "x", "y", both.alias("both"), (tries * (1 + F.size(both) / DIGESTS_PER_TABLE).cast("int")).alias("tables"))
+        tried = written(tried.select("id", "kind", "x", "y", differing("both", "tables").alias("differing")), "compared-fingerprints")
         done.append(tried.where("differing is not null").select("id", "kind", "differing"))
         pairs = tried.where("differing is null").drop("differing")
         if pairs.isEmpty():
