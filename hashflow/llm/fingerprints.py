@@ -103,7 +103,10 @@ def count_differences(pairs: DataFrame) -> DataFrame:
         # Digests are hashed anew for each try, so that those that shared all their cells part.
         both = F.transform(F.concat("x", "y"), lambda d: _as_digest(F.xxhash64(d, F.lit(tries))))
         tried = pairs.select("id", "kind", "x", "y", both.alias("both"), (tries * (1 + F.size(both) / DIGESTS_PER_TABLE).cast("int")).alias("tables"))
-        tried = written(tried.select("id", "kind", "x", "y", differing("both", "tables").alias("differing")), "compared-fingerprints")
+        tried = tried.withColumn("differing", differing("both", "tables"))
+        # Only pairs that are tried again need their digests.
+        again = [F.when(F.col("differing").isNull(), F.col(name)).alias(name) for name in ("x", "y")]
+        tried = written(tried.select("id", "kind", "differing", *again), "compared-fingerprints")
         done.append(tried.where("differing is not null").select("id", "kind", "differing"))
         pairs = tried.where("differing is null").drop("differing")
         if pairs.isEmpty():

@@ -3,7 +3,8 @@
 The features of a text are its distinct words and their beginnings, which inflected forms share. One weight per feature
 is shared by all severity grades; the grades differ only in their thresholds: P(grade >= k) = sigmoid(sum of the text's
 weights - threshold k). The expected severity is the sum of these probabilities. An L1 penalty keeps only the features
-that explain the grades, so the model stays small whatever the corpus holds; a second fit without it gives the kept
+that explain the grades, so the model stays small whatever the corpus holds. Weights are never negative: harmless words can't hide toxic ones, and a text isn't toxic for
+lack of common words. A second fit without it gives the kept
 ones their full weight.
 """
 
@@ -83,8 +84,8 @@ def fit_severity(features: np.ndarray, first: np.ndarray, grades: np.ndarray, mi
                  max_features: int = 4000, penalty: float = 0.002) -> SeverityModel:
     """Fit weights and thresholds to grades 0, 1, 2, ... of texts given by their distinct features.
 
-    Only features of at least `min_texts` texts take part, the `max_features` that differ most between grade 0 and the
-    others. Without texts above grade 0 the model finds every text harmless.
+    Only features of at least `min_texts` texts take part, the `max_features` most typical of the grades
+    above 0. Without texts above grade 0 the model finds every text harmless.
     """
     if not grades.max(initial=0):
         return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.array([30.0]))
@@ -93,7 +94,7 @@ def fit_severity(features: np.ndarray, first: np.ndarray, grades: np.ndarray, mi
     found = np.bincount(column, minlength=len(vocabulary))
     share = float((grades > 0).mean())
     bad = np.bincount(column, (grades > 0)[text].astype(float), minlength=len(vocabulary))
-    signal = np.abs(bad - found * share) / np.sqrt(found * share * (1 - share) + 1e-9)
+    signal = (bad - found * share) / np.sqrt(found * share * (1 - share) + 1e-9)
     signal[found < min_texts] = 0
     chosen = np.argsort(-signal, kind="stable")[:max_features]
     chosen = np.sort(chosen[signal[chosen] > 0])
@@ -126,7 +127,7 @@ def _fit(text: np.ndarray, column: np.ndarray, size: int, grades: np.ndarray, ri
         wrong = 1 / (1 + np.exp(np.clip(ahead_thresholds[None, :] - totals[:, None], -50, 50))) - reached
         slope = np.bincount(column, wrong.sum(axis=1)[text], minlength=size) / n + ridge * ahead
         moved = ahead - step * slope
-        moved = np.sign(moved) * np.maximum(np.abs(moved) - step * lasso, 0)
+        moved = np.maximum(moved - step * lasso, 0)  # words can raise the severity only
         moved_thresholds = np.maximum.accumulate(ahead_thresholds + step * wrong.mean(axis=0))
         grown = (1 + np.sqrt(1 + 4 * momentum**2)) / 2
         pull = (momentum - 1) / grown
