@@ -3,9 +3,9 @@
 The features of a text are its distinct words and their beginnings, which inflected forms share. One weight per feature
 is shared by all severity grades; the grades differ only in their thresholds: P(grade >= k) = sigmoid(sum of the text's
 weights - threshold k). The expected severity is the sum of these probabilities. An L1 penalty keeps only the features
-that explain the grades, so the model stays small whatever the corpus holds. Weights are never negative: harmless words can't hide toxic ones, and a text isn't toxic for
-lack of common words. A second fit without it gives the kept
-ones their full weight.
+that explain the grades, so the model stays small whatever the corpus holds. Weights are never negative: harmless words
+can't hide toxic ones, and a text isn't toxic for lack of common words. A second fit without the penalty gives the kept
+features their full weight.
 """
 
 from __future__ import annotations
@@ -97,7 +97,7 @@ def fit_severity(features: np.ndarray, first: np.ndarray, grades: np.ndarray, mi
     signal = (bad - found * share) / np.sqrt(found * share * (1 - share) + 1e-9)
     signal[found < min_texts] = 0
     chosen = np.argsort(-signal, kind="stable")[:max_features]
-    chosen = np.sort(chosen[signal[chosen] > 0])
+    chosen = np.sort(chosen[signal[chosen] > 3])  # standard deviations above chance
     thresholds = None
     for ridge, lasso, steps in ((0.0, penalty, 300), (1e-5, 0.0, 900)):
         place = np.full(len(vocabulary), -1)
