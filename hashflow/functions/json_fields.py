@@ -6,9 +6,9 @@ reads as null, so ``"text": 42`` is never turned into the string ``"42"``.
 
 Spark's JSON-to-variant parser stops after the first complete value, so a
 line such as ``{"text":"a"}}`` would parse.  :func:`is_single_document`
-rejects such lines by checking the bracket structure of the line with its
-string literals removed: the depth must return to zero exactly once, at the
-last character.
+rejects such lines by checking the bracket structure of the line with a
+placeholder for each string literal: the depth must return to zero exactly
+once, at the last character.
 """
 
 from __future__ import annotations
@@ -24,7 +24,11 @@ WHITE_SPACE = r"[\t\n\x0B\f\r\x1C-\x1F\x85\p{Z}]"
 # strings do not recurse in the regex engine.
 JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
-JSON_SCALAR = r"^(?:-?[0-9][0-9.eE+\-]*|true|false|null)?$"
+# One scalar and nothing else; ``s`` is the placeholder of a string literal.
+JSON_SCALAR = r"^(?:s|-?[0-9][0-9.eE+\-]*|true|false|null)$"
+
+# Epoch milliseconds of the years 1 to 9999; other values are no timestamp.
+MIN_MILLIS, MAX_MILLIS = -62_135_596_800_000, 253_402_300_799_999
 
 NUMBER_TYPES = ("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT")
 
@@ -48,7 +52,7 @@ def is_single_document(trimmed: Column) -> Column:
 
     Only meaningful for lines that ``try_parse_json`` accepted.
     """
-    skeleton = F.regexp_replace(trimmed, JSON_STRING, "")
+    skeleton = F.regexp_replace(trimmed, JSON_STRING, "s")
     skeleton = F.regexp_replace(skeleton, rf"{WHITE_SPACE}+$", "")
     brackets = F.regexp_replace(skeleton, r"[^\[\]{}]", "")
     depth = F.aggregate(
@@ -90,7 +94,7 @@ def number_field(v: Column, path: str) -> Column:
 
 
 def epoch_millis_string(v: Column, path: str) -> Column:
-    """A string field holding epoch milliseconds, as a TIMESTAMP."""
-    ms = F.expr("try_cast(null as bigint)")
+    """A string field holding epoch milliseconds, as a TIMESTAMP; null outside the years 1 to 9999."""
     s = string_field(v, path)
-    return F.timestamp_millis(F.when(s.rlike(r"^-?[0-9]{1,18}$"), s.cast("bigint")).otherwise(ms))
+    ms = F.when(s.rlike(r"^-?[0-9]{1,18}$"), s.cast("bigint"))
+    return F.timestamp_millis(F.when(ms.between(MIN_MILLIS, MAX_MILLIS), ms))

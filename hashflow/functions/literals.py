@@ -27,6 +27,11 @@ DECODED = T.StructType(
 )
 
 
+def _joined_surrogates(text: str) -> str:
+    """Python 2 literals write a character beyond U+FFFF as two escapes; make it one character."""
+    return text.encode("utf-16-le", "surrogatepass").decode("utf-16-le")
+
+
 def _literal_list(text: str, item_type: type):
     try:
         value = ast.literal_eval(text)
@@ -34,6 +39,10 @@ def _literal_list(text: str, item_type: type):
         return None
     if not isinstance(value, list):
         return None
+    try:
+        value = [_joined_surrogates(x) if isinstance(x, str) else x for x in value]
+    except UnicodeDecodeError:  # half of a surrogate pair is no character
+        return None
     for x in value:
         if item_type is int:
             if not isinstance(x, int) or isinstance(x, bool) or not (-(2**63) <= x < 2**63):

@@ -9,6 +9,8 @@ recomputes at most one block of iterations.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,38 +37,31 @@ def pair_counts(holders: DataFrame, tags: str = "tags") -> DataFrame:
     return pairs.groupBy("tag_a", "tag_b").agg(F.count("*").cast("bigint").alias("statuses"))
 
 
-# Largest tag set tested in the plan (as a hash-set membership) when pruning pairs.
-MAX_PRUNE_TAGS = 20_000
-
-
-def restrict_tags(holders: DataFrame, tags: str, keep: list[str]) -> DataFrame:
-    return holders.select(F.filter(F.col(tags), lambda x: x.isin(*keep)).alias(tags)).where(F.size(tags) > 1)
+def restrict_tags(holders: DataFrame, keep: DataFrame, tags: str = "tags", key: str = "line_id") -> DataFrame:
+    """``holders`` (``key``, ``tags``) with only the tags of ``keep`` (``tag``), where at least two are left."""
+    each = holders.select(key, F.explode(tags).alias("tag")).join(keep.select("tag"), "tag", "left_semi")
+    return each.groupBy(key).agg(F.collect_set("tag").alias(tags)).where(F.size(tags) > 1)
 
 
-def top_pairs(holders: DataFrame, k: int = 20, tags: str = "tags", probe_tags: int = 500) -> DataFrame:
+def top_pairs(holders: DataFrame, k: int = 20, tags: str = "tags", key: str = "line_id", probe_tags: int = 500) -> DataFrame:
     """``tag_a, tag_b, statuses`` of the ``k`` pairs held by the most rows, exactly, without forming every pair.
 
     A pair is held by at most as many rows as its rarer tag.  Pairs among the
     ``probe_tags`` most common tags give a lower bound ``L`` on the k-th best
     pair count; every pair of the true top ``k`` then has both tags in at
-    least ``L`` rows, so pairs are formed only among those tags.  When that
-    set is too large to test in the plan, all pairs are counted.
+    least ``L`` rows, so pairs are formed only among those tags.
     """
-    distinct = holders.select(F.array_distinct(F.col(tags)).alias(tags)).where(F.size(tags) > 1)
+    distinct = holders.select(key, F.array_distinct(F.col(tags)).alias(tags)).where(F.size(tags) > 1)
     per_tag = distinct.select(F.explode(tags).alias("tag")).groupBy("tag").agg(F.count("*").alias("n"))
-    probe = [r.tag for r in per_tag.orderBy(F.col("n").desc(), F.col("tag")).limit(probe_tags).collect()]
+    probe = per_tag.orderBy(F.col("n").desc(), F.col("tag")).limit(probe_tags)
     order = [F.col("statuses").desc(), F.col("tag_a").asc(), F.col("tag_b").asc()]
-    bound_rows = pair_counts(restrict_tags(distinct, tags, probe)).orderBy(*order).limit(k).collect() if probe else []
-    if len(bound_rows) == k:
-        bound = bound_rows[-1]["statuses"]
-        frequent = per_tag.where(F.col("n") >= bound)
-        if frequent.count() <= MAX_PRUNE_TAGS:
-            keep = [r.tag for r in frequent.select("tag").collect()]
-            return pair_counts(restrict_tags(distinct, tags, keep)).orderBy(*order).limit(k)
-    return pair_counts(distinct).orderBy(*order).limit(k)
+    best = pair_counts(restrict_tags(distinct, probe, tags, key)).orderBy(*order).limit(k).collect()
+    bound = best[-1]["statuses"] if len(best) == k else 1
+    frequent = per_tag.where(F.col("n") >= bound)
+    return pair_counts(restrict_tags(distinct, frequent, tags, key)).orderBy(*order).limit(k)
 
 
-def connected_components(edges: DataFrame, src: str = "tag_a", dst: str = "tag_b", max_rounds: int = 100,
+def connected_components(edges: DataFrame, src: str = "tag_a", dst: str = "tag_b",
                          checkpoint_every: int = 4) -> DataFrame:
     """``node, component``: each node labelled with the smallest node of its connected component.
 
@@ -79,7 +74,7 @@ def connected_components(edges: DataFrame, src: str = "tag_a", dst: str = "tag_b
         edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))
     ).distinct().checkpoint()
     labels = both.select(F.col("a").alias("node")).distinct().withColumn("component", F.col("node")).checkpoint()
-    for round_no in range(max_rounds):
+    for round_no in count():
         offered = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(
             F.min("component").alias("offer"))
         updated = labels.join(offered.withColumnRenamed("a", "node"), "node", "left").select(
@@ -94,14 +89,15 @@ def connected_components(edges: DataFrame, src: str = "tag_a", dst: str = "tag_b
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight", damping: float = 0.85,
-             tolerance: float = 1e-10, max_iterations: int = 500, checkpoint_every: int = 10) -> DataFrame:
+             tolerance: float = 1e-10, checkpoint_every: int = 10) -> DataFrame:
     """``name, score``: weighted PageRank with uniform teleport; dangling mass is spread uniformly.
 
     Each step reads the previous scores once (the dangling mass comes along
     as a number computed by the previous step's action), so the plan grows
     by one join and one aggregate per step; it is cut with a reliable
     checkpoint every ``checkpoint_every`` steps.  Iteration stops when the L1
-    change of a step falls below ``tolerance``.  Scores sum to 1.
+    change of a step falls below ``tolerance``, which it does for any damping
+    below 1, as each step shrinks it by that factor.  Scores sum to 1.
     """
     spark = edges.sparkSession
     enable_reliable_checkpoints(spark)
@@ -118,7 +114,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     ranks = flagged.withColumn("score", F.lit(1.0 / n)).checkpoint()
     dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
     teleport = (1.0 - damping) / n
-    for step in range(1, max_iterations + 1):
+    for step in count(1):
         contrib = norm.join(ranks.select(F.col("name").alias("s"), "score"), "s").groupBy("d").agg(
             F.sum(F.col("p") * F.col("score")).alias("c"))
         base = teleport + damping * dangling / n

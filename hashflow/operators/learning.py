@@ -77,7 +77,8 @@ def word_weights(labelled: DataFrame, min_statuses: int = 3, reg: float = 0.05)
     tok = RegexTokenizer(inputCol="text", outputCol="_words", pattern=r"\p{L}+", gaps=False, toLowercase=True)
     words = tok.transform(labelled.where(F.col("text").isNotNull()))
     distinct = words.withColumn("_words", F.array_distinct("_words"))
-    cv = CountVectorizer(inputCol="_words", outputCol="_features", minDF=float(min_statuses), binary=True).fit(distinct)
+    size = distinct.select(F.explode("_words")).distinct().count()
+    cv = CountVectorizer(inputCol="_words", outputCol="_features", vocabSize=max(1, size), minDF=float(min_statuses), binary=True).fit(distinct)
     lr = LogisticRegression(featuresCol="_features", labelCol="negative", regParam=reg, maxIter=100).fit(
         cv.transform(distinct))
     spark = labelled.sparkSession

@@ -85,7 +85,7 @@ def classify_lines(lines: DataFrame, value: str = "value", extra: tuple[str, ...
     staged = evaluate_once(staged, parse_status=_parse_status(F.col(value), doc, F.col("_trimmed")))
     ok = F.col("parse_status") == "ok"
     fields = {name: F.when(ok, expr) for name, expr in _status_columns(doc).items()}
-    valid = doc.isNotNull()
+    valid = F.col("parse_status").isin("no_text", "bad_text", "ok")
     for name in extra:
         fields[name] = F.when(valid, EXTRA_FIELDS[name](doc))
     return evaluate_once(staged, **fields).drop("_trimmed", "_doc")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hashflow.functions import text as X
-from hashflow.operators.cooccurrence import MAX_PRUNE_TAGS, restrict_tags, connected_components, pagerank, pair_counts, top_pairs
+from hashflow.operators.cooccurrence import connected_components, pagerank, pair_counts, restrict_tags, top_pairs
 from hashflow.operators.similar import near_duplicates
 from hashflow.plans.accounts import reshares
 from hashflow.plans.common import statuses
@@ -14,7 +14,7 @@ from hashflow.plans.common import statuses
 
 def hashtag_pairs(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """rank, tag_a, tag_b, statuses: the tag pairs held by the most statuses."""
-    s = statuses(spark, data_dir).select(X.hashtags_of_text(F.col("text")).alias("tags"))
+    s = statuses(spark, data_dir, ("line_id", "text")).select("line_id", X.hashtags_of_text(F.col("text")).alias("tags"))
     order = [F.col("statuses").desc(), F.col("tag_a").asc(), F.col("tag_b").asc()]
     best = top_pairs(s, k)
     return best.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("rank"),
@@ -23,14 +23,13 @@ def hashtag_pairs(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
 
 def _folded_links(spark: SparkSession, data_dir: str, min_statuses: int) -> DataFrame:
     s = statuses(spark, data_dir, ("line_id", "status_id", "text"), where=F.col("status_id").isNotNull())
-    per_status = s.dropDuplicates(["status_id"]).select(F.array_distinct(X.folded_tags(F.col("text"))).alias("tags"))
+    per_status = s.dropDuplicates(["status_id"]).select(
+        "status_id", F.array_distinct(X.folded_tags(F.col("text"))).alias("tags"))
     per_status = per_status.where(F.size("tags") > 1)
     # A link needs both tags in at least min_statuses statuses, so rarer tags never pair.
     per_tag = per_status.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count("*").alias("n"))
     frequent = per_tag.where(F.col("n") >= min_statuses)
-    if frequent.count() <= MAX_PRUNE_TAGS:
-        per_status = restrict_tags(per_status, "tags", [r.tag for r in frequent.select("tag").collect()])
-    counts = pair_counts(per_status)
+    counts = pair_counts(restrict_tags(per_status, frequent, key="status_id"))
     return counts.where(F.col("statuses") >= min_statuses)
 
 

@@ -1,16 +1,14 @@
 """Running boards on streams of landed feed files and of socket lines.
 
-Copies of a delivery share its id and its arrival time, so they are removed
-with ``dropDuplicatesWithinWatermark`` on the arrival time: the state holds
-ids only for the watermark delay, not forever.  Totals are kept in the state
-store (RocksDB) and survive restarts through the checkpoint; each batch's
-board is published by a :class:`BoardPublisher`.
+Copies of a delivery share its id.  Every id seen is kept in the state, with
+no watermark: a watermark would also drop lines that land late, and totals
+must count those.  Ids and totals live in the state store (RocksDB, on disk)
+and survive restarts through the checkpoint; each batch's board is published
+by a :class:`~hashflow.streaming.sinks.BoardPublisher`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +17,7 @@ from hashflow.operators.filters import resolve_selection, selection_condition
 from hashflow.operators.parse import classify_lines
 from hashflow.operators.sentiment import negative_condition
 from hashflow.sources import FEED_LINES_SCHEMA, SOCKET_LINES_SCHEMA, stream_table
-from hashflow.streaming.sinks import BoardPublisher
 
-COPY_DELAY = "2 days"
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -31,19 +27,17 @@ def prepare_session(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
 
 
-def feed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = 1,
-                copy_delay: str = COPY_DELAY) -> DataFrame:
+def feed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Landed feed files as a stream, copies of a line removed."""
     lines = stream_table(spark, source_dir, FEED_LINES_SCHEMA, max_files_per_trigger)
-    return lines.withWatermark("landed_at", copy_delay).dropDuplicatesWithinWatermark(["line_id"])
+    return lines.dropDuplicates(["line_id"])
 
 
-def socket_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = 1,
-                  copy_delay: str = COPY_DELAY) -> DataFrame:
+def socket_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Delivered socket lines as a stream, copies removed, null lines dropped."""
     lines = stream_table(spark, source_dir, SOCKET_LINES_SCHEMA, max_files_per_trigger)
     lines = lines.where(F.col("line").isNotNull())
-    return lines.withWatermark("received_at", copy_delay).dropDuplicatesWithinWatermark(["line_id"])
+    return lines.dropDuplicates(["line_id"])
 
 
 def selected_texts(feed: DataFrame, preset: str | None = "wide", languages=None, lexicon=None) -> DataFrame:
@@ -82,32 +76,3 @@ def message_totals(texts: DataFrame, text: str = "text") -> DataFrame:
 
 def line_totals(lines: DataFrame) -> DataFrame:
     return running_totals(lines.select(F.col("line").alias("tweet")), "tweet", name="tweet_count")
-
-
-def start_board(totals: DataFrame, publisher: BoardPublisher, checkpoint: str, trigger: str | None = "2 seconds",
-                available_now: bool = False, name: str | None = None):
-    """Start a complete-mode stream of ``totals`` that publishes a board after every batch.
-
-    ``trigger`` is the micro-batch interval; ``available_now`` processes what
-    has landed and stops, for backfills and tests.
-    """
-    prepare_session(totals.sparkSession)
-    writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publisher)
-    if name:
-        writer = writer.queryName(name)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
-    return writer.start()
-
-
-def run_board(totals: DataFrame, publisher: BoardPublisher, checkpoint: str, **kwargs) -> DataFrame:
-    """Run a board stream over everything landed so far and return the last published board."""
-    query = start_board(totals, publisher, checkpoint, available_now=True, **kwargs)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return publisher.last_board(totals.sparkSession)
-
-
-def board_publisher(board: str, key: str, count: str, out_dir: str, k: int = 10, min_count: int | None = None,
-                    publish: Callable | None = None, on_error: str = "fail", console: bool = False) -> BoardPublisher:
-    return BoardPublisher(board, key, count, out_dir, k, min_count, publish, on_error, console)

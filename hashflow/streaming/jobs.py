@@ -276,6 +276,8 @@ def late_row_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, d
     same watermark.  Returns the counts table path and the number of rows
     the stream dropped as too late (from the query's progress reports).
     """
+    # Batches without input let the last windows close, whatever streams ran in the session before.
+    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "true")
     feed = stream_table(spark, source_dir, FEED_LINES_SCHEMA, 1)
     ok = classify_lines(feed).where((F.col("parse_status") == "ok") & F.col("created_at").isNotNull())
     timed = ok.select("line_id", "created_at").withWatermark("created_at", delay)
