@@ -120,7 +120,7 @@ def test_top_pairs_pruning_is_exact(spark):
     rows = [(["a", "b", "c"],), (["a", "b"],), (["b", "c"],), (["a", "c", "d"],), (["d", "e"],), (["a", "b", "e"],)]
     rows += [([f"r{i}", f"r{i + 1}", "a"],) for i in range(30)]
     rows += [([f"w{i}" for i in range(40)] + ["a", "b"],)]
-    df = spark.createDataFrame(rows, "tags array<string>")
+    df = spark.createDataFrame([(i, tags) for i, (tags,) in enumerate(rows)], "line_id int, tags array<string>")
     c = collections.Counter()
     for (tags,) in rows:
         c.update(itertools.combinations(sorted(set(tags)), 2))
