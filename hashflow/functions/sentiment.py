@@ -3,8 +3,9 @@
 Method after Taboada et al., "Lexicon-Based Methods for Sentiment Analysis"
 (Computational Linguistics, 2011), with integer lexicon values in hundredths:
 
-1. Words are the runs of Unicode letters in the lower-cased text; only words
-   of kind ``term`` are scored.
+1. Words are the runs of Unicode letters in the lower-cased text, with
+   apostrophes between two letters (``don't`` is one word); only words of
+   kind ``term`` are scored.
 2. ``m`` is the previous word's intensity if that word is an ``intensifier``,
    else 100.
 3. A term is negated if a ``negator`` is the word just before it, or just
@@ -23,6 +24,9 @@ on streams.
 
 from __future__ import annotations
 
+import json
+import zlib
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,26 +35,32 @@ from hashflow.functions.text import sentiment_words
 LexiconEntries = list[tuple[str, str, int | None, int | None, int | None]]
 
 
-def lexicon_map(entries: LexiconEntries) -> Column:
-    """A map literal ``word -> struct(kind, polarity, subjectivity, intensity)``.
+ENTRY_TYPE = "struct<kind string, polarity int, subjectivity int, intensity int>"
+
+
+def lexicon_table(entries: LexiconEntries) -> Column:
+    """The lexicon as one constant hash table: an array of small ``word -> entry`` maps.
 
-    ``create_map`` over literals is folded into one constant map by the
-    optimizer, so the map is built once per query, not once per lookup.
+    Spark searches a map from its start, so one map would cost each word of a
+    text the whole lexicon.  Here a word's CRC-32 names its bucket, which holds
+    about one entry however many words there are.  The table is one JSON
+    literal that the optimizer parses once per query.
     """
-    pairs = []
+    buckets: list[dict] = [{} for _ in range(max(1, len(entries)))]
     for word, kind, polarity, subjectivity, intensity in entries:
-        pairs.append(F.lit(word))
-        pairs.append(F.struct(
-            F.lit(kind).cast("string").alias("kind"),
-            F.lit(polarity).cast("int").alias("polarity"),
-            F.lit(subjectivity).cast("int").alias("subjectivity"),
-            F.lit(intensity).cast("int").alias("intensity"),
-        ))
-    return F.create_map(*pairs)
+        buckets[zlib.crc32(word.encode()) % len(buckets)][word] = {
+            "kind": kind, "polarity": polarity, "subjectivity": subjectivity, "intensity": intensity}
+    return F.from_json(F.lit(json.dumps(buckets)), f"array<map<string, {ENTRY_TYPE}>>")
+
+
+def lexicon_entry(lexicon: Column, word: Column) -> Column:
+    """The entry of a word in a :func:`lexicon_table`; null for a word outside the lexicon."""
+    bucket = F.get(lexicon, F.pmod(F.crc32(word.cast("binary")), F.size(lexicon)).cast("int"))
+    return F.try_element_at(bucket, word)
 
 
 def sentiment(text: Column, lexicon: Column) -> Column:
-    """The integer fold of a text under a lexicon map: sums ``ps``, ``ss`` and term count ``n``.
+    """The integer fold of a text under a lexicon table: sums ``ps``, ``ss`` and term count ``n``.
 
     Evaluate it once per row (see ``evaluate_once``), then read scores with
     :func:`sentiment_scores`.
@@ -88,7 +98,7 @@ def sentiment(text: Column, lexicon: Column) -> Column:
         )
 
     # One lookup per word; words outside the lexicon become null entries.
-    entries = F.transform(words, lambda w: F.try_element_at(lexicon, w))
+    entries = F.transform(words, lambda w: lexicon_entry(lexicon, w))
     return F.when(text.isNotNull(), F.aggregate(entries, zero, step))
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 LINE_BREAK = r"\r\n|\r|\n"
 TOKEN_BREAK = r"[ \r\n]"
-SENTIMENT_WORD = r"\p{L}+"
+# Possessive, so that the match needs no stack however long a word is.
+SENTIMENT_WORD = r"\p{L}++(?:'\p{L}++)*+"
 TRACK_WORD = r"[\p{L}\p{N}_-]+"
 SHINGLE_WORD = r"[\p{L}\p{N}]+"
 FOLDED_TAG = r"#([\p{L}\p{N}_]+)"

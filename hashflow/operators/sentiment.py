@@ -6,25 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashflow.functions import evaluate_once
-from hashflow.functions.sentiment import LexiconEntries, lexicon_map, sentiment, sentiment_scores
-
-# The lexicon is read into the plan as a map literal; it is a word list, not
-# data that grows with the feed.  This bound keeps the literal small.
-MAX_LEXICON_WORDS = 20_000
+from hashflow.functions.sentiment import LexiconEntries, lexicon_table, sentiment, sentiment_scores
 
 
 def load_lexicon(lexicon: DataFrame) -> LexiconEntries:
-    """The lexicon rows as tuples, after checking that the word list is small."""
-    n = lexicon.count()
-    if n > MAX_LEXICON_WORDS:
-        raise ValueError(f"lexicon has {n} words; at most {MAX_LEXICON_WORDS} are read into a plan")
+    """The lexicon rows as tuples, to be read into the plan.
+
+    A lexicon is a word list of a language and does not grow with the feed.
+    """
     rows = lexicon.select("word", "kind", "polarity", "subjectivity", "intensity").collect()
     return [(r[0], r[1], r[2], r[3], r[4]) for r in rows if r[0] is not None]
 
 
 def lexicon_column(lexicon: DataFrame | LexiconEntries) -> Column:
     entries = lexicon if isinstance(lexicon, list) else load_lexicon(lexicon)
-    return lexicon_map(entries)
+    return lexicon_table(entries)
 
 
 def score_sentiment(statuses: DataFrame, lexicon: DataFrame | LexiconEntries, text: str = "text") -> DataFrame:

@@ -128,7 +128,7 @@ def lexicon(data_dir: str) -> dict:
 def sentiment(text, lex) -> tuple:
     if text is None:
         return None, None
-    words = regex.findall(r"\p{L}+", text.lower())
+    words = regex.findall(r"\p{L}+(?:'\p{L}+)*", text.lower())
     ps = ss = n = 0
     for i, w in enumerate(words):
         e = lex.get(w)
