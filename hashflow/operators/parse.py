@@ -62,6 +62,7 @@ def _status_columns(doc: Column) -> dict[str, Column]:
 EXTRA_FIELDS = {
     "country": lambda d: J.string_field(d, "$.place.country_code"),
     "screen_name": lambda d: J.string_field(d, "$.user.screen_name"),
+    "reply_to": lambda d: J.integer_field(d, "$.in_reply_to_status_id"),
     "delete_id": lambda d: J.integer_field(d, "$.delete.status.id"),
     "limit_track": lambda d: J.integer_field(d, "$.limit.track"),
 }
@@ -72,7 +73,7 @@ def classify_lines(lines: DataFrame, value: str = "value", extra: tuple[str, ...
 
     Status fields are null unless the line is ``ok``.  ``extra`` names further
     typed fields to read while the line is parsed: ``country``,
-    ``screen_name``, ``delete_id`` (a delete notice) and ``limit_track``
+    ``screen_name``, ``reply_to``, ``delete_id`` (a delete notice) and ``limit_track``
     (a rate-limit notice); those are read from any parsed object.
 
     Each line is parsed once; the class and fields are produced together so

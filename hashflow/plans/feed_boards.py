@@ -21,8 +21,8 @@ from hashflow.operators.counts import (
     top_k,
     top_k_per_group,
 )
-from hashflow.operators.filters import PRESETS, match_track_rules, resolve_selection, selection_condition
-from hashflow.operators.sentiment import keep_negative, negative_condition
+from hashflow.operators.filters import match_track_rules, resolve_selection, selection_condition, term_yield
+from hashflow.operators.sentiment import keep_negative, score_sentiment
 from hashflow.operators.text import split_lines
 from hashflow.plans.common import lexicon_entries, statuses
 from hashflow.sources import read_table
@@ -119,14 +119,27 @@ def match_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_track_rules(s, read_table(spark, data_dir, "track_rules"))
 
 
+def track_term_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each track term of the active rules brings in, so that idle terms can be retired."""
+    s = statuses(spark, data_dir, ("line_id", "lang", "lon", "lat", "text"))
+    return term_yield(s, read_table(spark, data_dir, "track_rules"))
+
+
+def negative_share_by_hashtag(spark: SparkSession, data_dir: str, languages=("en",), min_statuses: int = 20) -> DataFrame:
+    """hashtag, statuses, negative, share: how often the statuses with a common hashtag are negative."""
+    s = statuses(spark, data_dir, where=selection_condition(resolve_selection(languages=languages)))
+    scored = score_sentiment(s, lexicon_entries(spark, data_dir))
+    tags = scored.select((F.col("polarity") < 0).alias("is_negative"),
+                         F.explode(F.array_distinct(X.hashtags_of_text(F.col("text")))).alias("hashtag"))
+    totals = tags.groupBy("hashtag").agg(F.count("*").alias("statuses"), F.count_if("is_negative").alias("negative"))
+    return totals.where(F.col("statuses") >= min_statuses).withColumn("share", F.col("negative") / F.col("statuses"))
+
+
 def forwarded_lines(spark: SparkSession, data_dir: str, preset: str = "north_america") -> DataFrame:
     """The lines a producer forwards for a feed preset: line_id, line_no, line."""
     return split_lines(_selected(spark, data_dir, preset))
 
 
-PRESET_NAMES = tuple(PRESETS)
-
-
 REPLAY_EPOCH = "2026-03-01 00:00:00"
 
 
@@ -181,7 +194,6 @@ def forward_feed_text(spark: SparkSession, data_dir: str, preset: str = "north_a
 def forward_negative_text(spark: SparkSession, data_dir: str, preset: str = "north_america",
                           out_dir: str | None = None) -> DataFrame:
     """Forward negative statuses of a preset with their sentiment; the texts go to a text folder."""
-    from hashflow.operators.sentiment import score_sentiment
     from hashflow.session import fresh_path
 
     lex = lexicon_entries(spark, data_dir)

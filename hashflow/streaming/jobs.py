@@ -13,13 +13,14 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hashflow.functions import text as X
 from hashflow.functions.shipping import by_value
 from hashflow.operators.parse import classify_lines, STATUS_FIELDS
+from hashflow.operators.timeline import HOUR_MICROS
 from hashflow.operators.upsert import latest_statuses, merge_statuses
 from hashflow.sources import FEED_LINES_SCHEMA, stream_table
 from hashflow.streaming import boards as S
@@ -252,45 +253,47 @@ def read_upserted(spark: SparkSession, table_dir: str) -> DataFrame:
 by_value(__name__)
 
 
-@dataclass
-class HourlyCounts:
-    """``foreachBatch`` sink writing the hourly windows a batch finalised, as an attempt of that batch."""
+def hour_start(ts: str) -> Column:
+    """The start of the UTC hour of a timestamp column."""
+    return F.timestamp_micros(F.floor(F.unix_micros(F.col(ts)) / HOUR_MICROS) * HOUR_MICROS)
 
-    path: str
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.path, batch_id)
 
+def late_row_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, trigger: str = "2 seconds",
+                           available_now: bool = False) -> str:
+    """Count statuses by the hour they landed and the hour they were created, as a stream.
 
-def read_hourly(spark: SparkSession, path: str) -> DataFrame:
-    return read_batches(spark, path, "window_start TIMESTAMP, window_end TIMESTAMP, statuses BIGINT, batch_id BIGINT")
+    Those counts are small and only grow, so which statuses came too late can
+    be told from them afterwards (:func:`read_late_rows`), whichever files
+    arrived together.  Returns the folder of the counts.
+    """
+    ok = classify_lines(S.feed_stream(spark, source_dir)).where(
+        (F.col("parse_status") == "ok") & F.col("created_at").isNotNull())
+    totals = ok.groupBy(hour_start("landed_at").alias("landed_hour"),
+                        hour_start("created_at").alias("window_start")).agg(F.count("*").alias("statuses"))
+    sink = TotalsWriter(f"{out_dir}/hours")
+    S.prepare_session(spark)
+    writer = totals.writeStream.outputMode("complete").foreachBatch(sink).option(
+        "checkpointLocation", f"{out_dir}/checkpoint")
+    _run(writer, available_now, trigger)
+    return sink.path
 
 
-def late_row_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, delay: str = "1 hour",
-                           trigger: str = "2 seconds", available_now: bool = False) -> tuple[str, int]:
-    """Hourly status counts by creation time with a watermark of ``delay``.
+def read_late_rows(spark: SparkSession, path: str, delay_hours: int = 1) -> DataFrame:
+    """``window_start, statuses, dropped``: statuses per hour of creation, and those that landed too late for it.
 
-    A window is written once the watermark passes its end (append mode); a
-    status older than the watermark when it lands is dropped as too late.
-    Copies of a line share its creation time, so they are removed within the
-    same watermark.  Returns the counts table path and the number of rows
-    the stream dropped as too late (from the query's progress reports).
+    An hour closes once a status created ``delay_hours`` or more after its end
+    has landed in an earlier landing hour; statuses of a closed hour are
+    dropped.  The window runs over one row per landing hour.
     """
-    # Batches without input let the last windows close, whatever streams ran in the session before.
-    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "true")
-    feed = stream_table(spark, source_dir, FEED_LINES_SCHEMA, 1)
-    ok = classify_lines(feed).where((F.col("parse_status") == "ok") & F.col("created_at").isNotNull())
-    timed = ok.select("line_id", "created_at").withWatermark("created_at", delay)
-    once = timed.dropDuplicatesWithinWatermark(["line_id"])
-    counts = once.groupBy(F.window("created_at", "1 hour")).agg(F.count("*").cast("bigint").alias("statuses"))
-    counts = counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                           "statuses")
-    sink = HourlyCounts(f"{out_dir}/hourly")
-    writer = counts.writeStream.outputMode("append").foreachBatch(sink).option(
-        "checkpointLocation", f"{out_dir}/checkpoint")
-    query = _run(writer, available_now, trigger)
-    dropped = sum(op.numRowsDroppedByWatermark for p in query.recentProgress for op in p.stateOperators)
-    return sink.path, dropped
+    counts = read_current(spark, path, "landed_hour TIMESTAMP, window_start TIMESTAMP, statuses BIGINT")
+    earlier = Window.orderBy("landed_hour").rowsBetween(Window.unboundedPreceding, -1)
+    newest = counts.groupBy("landed_hour").agg(F.max("window_start").alias("_newest")).select(
+        "landed_hour", F.max("_newest").over(earlier).alias("_seen"))
+    closes = F.col("window_start") + F.make_dt_interval(hours=F.lit(delay_hours + 1))
+    late = F.coalesce(F.col("_seen") >= closes, F.lit(False))
+    return counts.join(newest, "landed_hour").groupBy("window_start").agg(
+        F.sum(F.when(late, 0).otherwise(F.col("statuses"))).alias("statuses"),
+        F.sum(F.when(late, F.col("statuses")).otherwise(0)).alias("dropped"))
 
 
 HOURLY_BOARD_SCHEMA = "window_start TIMESTAMP, rank BIGINT, hashtag STRING, hashtag_count BIGINT, batch_id BIGINT"
