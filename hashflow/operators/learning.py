@@ -1,18 +1,15 @@
-"""Learning negativity from human labels with Spark ML.
-
-Features come from the text only: hashed counts of its lower-cased letter
-words and adjacent word pairs (so ``not good`` differs from ``good``),
-weighted by inverse document frequency, plus the lexicon fold's polarity
-and subjectivity of the same text.  The classifier is a logistic
-regression.  The fitted pipeline is saved; scoring jobs add the same lexicon
-features with :func:`with_lexicon_features` before applying it.
+"""Learning negativity from human labels with Spark ML, from the status text alone.
+
+A status is the set of its lower-cased letter words, hashed to a fixed number
+of features, and the classifier is naive Bayes, which needs few labels.  The
+fitted pipeline is saved and scores any table with a ``text`` column.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, NGram, RegexTokenizer, SQLTransformer, VectorAssembler
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.feature import CountVectorizer, HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,51 +18,30 @@ FEATURES = 1 << 15
 
 
 def status_labels(labels: DataFrame, statuses: DataFrame) -> DataFrame:
-    """``status_id, text, negative``: one row per labelled status, label 1 when the mean judgement is >= 0.5."""
-    judged = labels.groupBy("status_id").agg((F.avg("negative") >= 0.5).cast("int").alias("negative"))
-    once = statuses.where(F.col("status_id").isNotNull()).dropDuplicates(["status_id"]).select("status_id", "text")
-    return once.join(judged, "status_id")
-
-
-LEXICON_FEATURES = ["_polarity", "_subjectivity", "_is_negative", "_is_positive"]
+    """``status_id, text, negative``: one row per labelled status, label 1 when the mean judgement is >= 0.5.
 
-
-def with_lexicon_features(statuses: DataFrame, lexicon) -> DataFrame:
-    """Adds the lexicon polarity features of the text (0 for a null text)."""
-    from hashflow.operators.sentiment import score_sentiment
-
-    scored = score_sentiment(statuses, lexicon)
-    return scored.select(
-        *statuses.columns,
-        F.coalesce("polarity", F.lit(0.0)).alias("_polarity"),
-        F.coalesce("subjectivity", F.lit(0.0)).alias("_subjectivity"),
-        (F.coalesce("polarity", F.lit(0.0)) < 0).cast("double").alias("_is_negative"),
-        (F.coalesce("polarity", F.lit(0.0)) > 0).cast("double").alias("_is_positive"),
-    )
+    Labels are few, so statuses are joined to them before re-deliveries are removed.
+    """
+    judged = labels.groupBy("status_id").agg((F.avg("negative") >= 0.5).cast("int").alias("negative"))
+    return statuses.select("status_id", "text").join(judged, "status_id").dropDuplicates(["status_id"])
 
 
-def negativity_pipeline(reg: float = 2.0) -> Pipeline:
+def negativity_pipeline(smoothing: float = 3.0) -> Pipeline:
     return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="_words", pattern=r"\p{L}+", gaps=False, toLowercase=True),
-        NGram(n=2, inputCol="_words", outputCol="_pairs"),
-        SQLTransformer(statement="SELECT *, concat(_words, _pairs) AS _terms FROM __THIS__"),
-        HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=FEATURES),
-        IDF(inputCol="_tf", outputCol="_text_features", minDocFreq=2),
-        VectorAssembler(inputCols=["_text_features", *LEXICON_FEATURES], outputCol="_features"),
-        LogisticRegression(featuresCol="_features", labelCol="negative", regParam=reg, maxIter=100),
+        HashingTF(inputCol="_words", outputCol="_features", numFeatures=FEATURES, binary=True),
+        NaiveBayes(featuresCol="_features", labelCol="negative", smoothing=smoothing),
     ])
 
 
-def train_negativity(train: DataFrame, lexicon, reg: float = 2.0) -> PipelineModel:
-    return negativity_pipeline(reg).fit(with_lexicon_features(train.where(F.col("text").isNotNull()), lexicon))
+def train_negativity(train: DataFrame, smoothing: float = 3.0) -> PipelineModel:
+    return negativity_pipeline(smoothing).fit(train.where(F.col("text").isNotNull()))
 
 
-def negative_probability(model: PipelineModel, statuses: DataFrame, lexicon) -> DataFrame:
-    """Adds ``probability``, the model's probability that a status is negative."""
-    featured = with_lexicon_features(statuses.withColumn("text", F.coalesce(F.col("text"), F.lit(""))), lexicon)
-    scored = model.transform(featured)
-    keep = [c for c in statuses.columns]
-    return scored.select(*keep, vector_to_array("probability")[1].alias("probability"))
+def negative_probability(model: PipelineModel, statuses: DataFrame) -> DataFrame:
+    """Adds ``probability``, the model's probability that a status is negative; a null text counts as empty."""
+    scored = model.transform(statuses.withColumn("text", F.coalesce("text", F.lit(""))))
+    return scored.select(*statuses.columns, vector_to_array("probability")[1].alias("probability"))
 
 
 def word_weights(labelled: DataFrame, min_statuses: int = 3, reg: float = 0.05) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hashflow.operators.counts import count_hashtags, top_k
 from hashflow.operators.filters import resolve_selection, selection_condition
 from hashflow.operators.learning import negative_probability, status_labels, train_negativity, word_weights
-from hashflow.plans.common import lexicon_entries, statuses
+from hashflow.plans.common import statuses
 from hashflow.session import fresh_path
 from hashflow.sources import read_table
 from hashflow.versioned import new_version
@@ -28,21 +28,19 @@ def train_negativity_model(spark: SparkSession, data_dir: str, model_dir: str |
     """
     labelled = _labelled(spark, data_dir).persist()
     held = F.pmod(F.col("status_id"), F.lit(HOLDOUT_MODULUS)) == 0
-    lex = lexicon_entries(spark, data_dir)
-    model = train_negativity(labelled.where(~held), lex)
+    model = train_negativity(labelled.where(~held))
     model.write().save(f"{model_dir or fresh_path(spark, 'negativity-model')}/{new_version()}")
-    scored = negative_probability(model, labelled.where(held), lex)
+    scored = negative_probability(model, labelled.where(held))
     return scored.select("status_id", F.col("negative").cast("int"), "probability")
 
 
 def classify_negative_hashtags(spark: SparkSession, data_dir: str, preset: str = "north_america", k: int = 10,
                                cutoff: float = 0.5) -> DataFrame:
     """rank, hashtag, hashtag_count: top hashtags of the preset's statuses a trained model calls negative."""
-    lex = lexicon_entries(spark, data_dir)
-    model = train_negativity(_labelled(spark, data_dir), lex)
+    model = train_negativity(_labelled(spark, data_dir))
     sel = selection_condition(resolve_selection(preset))
     s = statuses(spark, data_dir, ("line_id", "text"), where=sel)
-    negative = negative_probability(model, s, lex).where(F.col("probability") >= cutoff)
+    negative = negative_probability(model, s).where(F.col("probability") >= cutoff)
     return top_k(count_hashtags(negative), "hashtag", "hashtag_count", k)
 
 
