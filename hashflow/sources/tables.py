@@ -93,6 +93,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def landed_files(data_dir: str, name: str) -> str:
+    """A pattern for the files of a table, for streams: unlike a path, it may name a single file or a folder."""
+    return f"{data_dir.rstrip('/')}/{{{name}}}.parquet"
+
+
 # Tables whose rows carry a delivery id that copies share; spreading them by
 # that id lets the later de-duplication reuse the partitioning.
 DELIVERY_KEYS = {"feed_lines": "line_id", "socket_lines": "line_id", "board_posts": "post_id"}

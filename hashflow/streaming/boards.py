@@ -28,16 +28,19 @@ def prepare_session(spark: SparkSession) -> None:
 
 
 def feed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Landed feed files as a stream, copies of a line removed."""
-    lines = stream_table(spark, source_dir, FEED_LINES_SCHEMA, max_files_per_trigger)
-    return lines.dropDuplicates(["line_id"])
+    """Landed feed files as a stream; copies of a line are still there (:func:`counted_once`)."""
+    return stream_table(spark, source_dir, FEED_LINES_SCHEMA, max_files_per_trigger)
 
 
-def socket_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Delivered socket lines as a stream, copies removed, null lines dropped."""
+def counted_once(rows: DataFrame) -> DataFrame:
+    """One row per ``line_id``.  Select and project first: all that is left goes through a shuffle."""
+    return rows.dropDuplicates(["line_id"])
+
+
+def socket_stream(spark: SparkSession, source_dir: str, port: int, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Lines delivered on a port as a stream, copies removed, null lines dropped."""
     lines = stream_table(spark, source_dir, SOCKET_LINES_SCHEMA, max_files_per_trigger)
-    lines = lines.where(F.col("line").isNotNull())
-    return lines.dropDuplicates(["line_id"])
+    return counted_once(lines.where((F.col("port") == port) & F.col("line").isNotNull()).select("line_id", "line"))
 
 
 def selected_texts(feed: DataFrame, preset: str | None = "wide", languages=None, lexicon=None) -> DataFrame:
@@ -46,7 +49,7 @@ def selected_texts(feed: DataFrame, preset: str | None = "wide", languages=None,
     cond = (F.col("parse_status") == "ok") & selection_condition(resolve_selection(preset, languages=languages))
     if lexicon is not None:
         cond = cond & negative_condition(lexicon)
-    return classified.where(cond).select("text")
+    return counted_once(classified.where(cond).select("line_id", "text")).select("text")
 
 
 def running_totals(stream: DataFrame, key: str, weight: str | None = None, name: str = "total") -> DataFrame:

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hashflow.functions import text as X
@@ -28,14 +29,31 @@ from hashflow.streaming.sinks import BoardPublisher
 from hashflow.versioned import read_batches, read_current, write_batch, write_version
 
 
-def _run(writer, available_now: bool, trigger: str):
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
-    query = writer.start()
+def start(writer: DataStreamWriter, available_now: bool, trigger: str) -> StreamingQuery:
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)).start()
+
+
+def finish(queries: list[StreamingQuery]) -> None:
+    """Wait for queries that end with their input; if one fails, the others stop and its error is raised."""
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def _run(writer: DataStreamWriter, available_now: bool, trigger: str) -> None:
+    query = start(writer, available_now, trigger)
     if available_now:
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
-    return query
+        finish([query])
+
+
+def board_writer(totals: DataFrame, publisher: BoardPublisher) -> DataStreamWriter:
+    """Publishes running totals after every micro-batch; the totals live in the board's own checkpoint."""
+    S.prepare_session(totals.sparkSession)
+    return totals.writeStream.outputMode("complete").foreachBatch(publisher).option(
+        "checkpointLocation", f"{publisher.out_dir}/checkpoints/{publisher.board}")
 
 
 def feed_hashtag_board(spark: SparkSession, source_dir: str, out_dir: str, preset: str | None = "wide",
@@ -44,11 +62,8 @@ def feed_hashtag_board(spark: SparkSession, source_dir: str, out_dir: str, prese
                        on_error: str = "fail", console: bool = False) -> BoardPublisher:
     """All-time hashtag board of a feed selection, published after every micro-batch."""
     texts = S.selected_texts(S.feed_stream(spark, source_dir), preset, languages, lexicon)
-    pub = BoardPublisher(board, "hashtag", "hashtag_count", f"{out_dir}/{board}", k, None, publish, on_error, console)
-    S.prepare_session(spark)
-    writer = S.hashtag_totals(texts).writeStream.outputMode("complete").foreachBatch(pub).option(
-        "checkpointLocation", f"{out_dir}/{board}/checkpoint")
-    _run(writer, available_now, trigger)
+    pub = BoardPublisher(board, "hashtag", "hashtag_count", out_dir, k, None, publish, on_error, console)
+    _run(board_writer(S.hashtag_totals(texts), pub), available_now, trigger)
     return pub
 
 
@@ -61,32 +76,44 @@ def feed_repeated_board(spark: SparkSession, source_dir: str, out_dir: str, pres
     Empty boards are published too.
     """
     texts = S.selected_texts(S.feed_stream(spark, source_dir), preset, lexicon=lexicon)
-    pub = BoardPublisher(board, "tweet", "tweet_count", f"{out_dir}/{board}", k, min_count, publish, on_error, console)
-    S.prepare_session(spark)
-    writer = S.message_totals(texts).writeStream.outputMode("complete").foreachBatch(pub).option(
-        "checkpointLocation", f"{out_dir}/{board}/checkpoint")
-    _run(writer, available_now, trigger)
+    pub = BoardPublisher(board, "tweet", "tweet_count", out_dir, k, min_count, publish, on_error, console)
+    _run(board_writer(S.message_totals(texts), pub), available_now, trigger)
     return pub
 
 
-def socket_board(spark: SparkSession, source_dir: str, out_dir: str, port: int = 9009, board: str = "tags",
-                 min_count: int | None = None, k: int = 10, trigger: str = "2 seconds", available_now: bool = False,
-                 publish: Callable | None = None, on_error: str = "fail", console: bool = False) -> BoardPublisher:
-    """The board of one socket port: hashtags for 9009, repeated whole lines for 9008."""
-    lines = S.socket_stream(spark, source_dir).where(F.col("port") == port)
+def _socket_board(spark: SparkSession, source_dir: str, out_dir: str, port: int, board: str, min_count: int | None,
+                  k: int, **publishing) -> tuple[BoardPublisher, DataStreamWriter]:
+    lines = S.socket_stream(spark, source_dir, port)
     if port == 9008 or min_count is not None:
         totals, key, count = S.line_totals(lines), "tweet", "tweet_count"
         min_count = 3 if min_count is None else min_count
     else:
         totals, key, count = S.line_hashtag_totals(lines), "hashtag", "hashtag_count"
-    pub = BoardPublisher(board, key, count, f"{out_dir}/{board}", k, min_count, publish, on_error, console)
-    S.prepare_session(spark)
-    writer = totals.writeStream.outputMode("complete").foreachBatch(pub).option(
-        "checkpointLocation", f"{out_dir}/{board}/checkpoint")
+    pub = BoardPublisher(board, key, count, out_dir, k, min_count, **publishing)
+    return pub, board_writer(totals, pub)
+
+
+def socket_board(spark: SparkSession, source_dir: str, out_dir: str, port: int = 9009, board: str = "tags",
+                 min_count: int | None = None, k: int = 10, trigger: str = "2 seconds", available_now: bool = False,
+                 publish: Callable | None = None, on_error: str = "fail", console: bool = False) -> BoardPublisher:
+    """The board of one socket port: hashtags for 9009, repeated whole lines for 9008."""
+    pub, writer = _socket_board(spark, source_dir, out_dir, port, board, min_count, k, publish=publish,
+                                on_error=on_error, console=console)
     _run(writer, available_now, trigger)
     return pub
 
 
+def port_boards(spark: SparkSession, source_dir: str, out_dir: str, k: int = 10, trigger: str = "2 seconds",
+                available_now: bool = False) -> dict[int, BoardPublisher]:
+    """The boards of both socket ports, running side by side, each with its own checkpoint."""
+    boards = {port: _socket_board(spark, source_dir, out_dir, port, name, None, k)
+              for port, name in ((9009, "tags"), (9008, "repeats"))}
+    queries = [start(writer, available_now, trigger) for _, writer in boards.values()]
+    if available_now:
+        finish(queries)
+    return {port: pub for port, (pub, _) in boards.items()}
+
+
 @dataclass
 class TotalsWriter:
     """``foreachBatch`` sink that writes each batch's complete totals as a new version of a totals table."""
@@ -103,7 +130,7 @@ def socket_hashtag_totals(spark: SparkSession, source_dir: str, out_dir: str, po
 
     Returns the folder of the totals table; read it with :func:`read_totals`.
     """
-    lines = S.socket_stream(spark, source_dir).where(F.col("port") == port)
+    lines = S.socket_stream(spark, source_dir, port)
     sink = TotalsWriter(f"{out_dir}/totals")
     S.prepare_session(spark)
     writer = S.line_hashtag_totals(lines).writeStream.outputMode("complete").foreachBatch(sink).option(
@@ -167,7 +194,7 @@ def fold_hashtag_state(spark: SparkSession, source_dir: str, out_dir: str, port:
 
     Returns the path of the emitted-states table (``hashtag, hashtag_count, batch_id``).
     """
-    lines = S.socket_stream(spark, source_dir).where(F.col("port") == port)
+    lines = S.socket_stream(spark, source_dir, port)
     tags = lines.select(F.explode(X.hashtags_of_line(F.col("line"))).alias("hashtag"), F.lit(1).alias("value"))
     folded = fold_by_key(tags, "hashtag", "value", fold, "hashtag_count")
     sink = AppendByBatch(f"{out_dir}/emitted")
@@ -208,7 +235,7 @@ def ingest_statuses_stream(spark: SparkSession, source_dir: str, out_dir: str, t
     its earlier output instead of adding rows.  Returns the statuses table
     folder; read it with :func:`read_ingested`.
     """
-    feed = S.feed_stream(spark, source_dir)
+    feed = S.counted_once(S.feed_stream(spark, source_dir))
     S.prepare_session(spark)
     writer = feed.writeStream.outputMode("append").foreachBatch(IngestBatch(out_dir)).option(
         "checkpointLocation", f"{out_dir}/checkpoint")
@@ -268,8 +295,9 @@ def late_row_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, t
     """
     ok = classify_lines(S.feed_stream(spark, source_dir)).where(
         (F.col("parse_status") == "ok") & F.col("created_at").isNotNull())
-    totals = ok.groupBy(hour_start("landed_at").alias("landed_hour"),
-                        hour_start("created_at").alias("window_start")).agg(F.count("*").alias("statuses"))
+    hours = S.counted_once(ok.select("line_id", hour_start("landed_at").alias("landed_hour"),
+                                     hour_start("created_at").alias("window_start")))
+    totals = hours.groupBy("landed_hour", "window_start").agg(F.count("*").alias("statuses"))
     sink = TotalsWriter(f"{out_dir}/hours")
     S.prepare_session(spark)
     writer = totals.writeStream.outputMode("complete").foreachBatch(sink).option(
@@ -324,8 +352,8 @@ def hourly_hashtag_boards_stream(spark: SparkSession, source_dir: str, out_dir:
     """
     texts = S.feed_stream(spark, source_dir)
     ok = classify_lines(texts).where((F.col("parse_status") == "ok") & F.col("created_at").isNotNull())
-    tags = ok.select(F.window("created_at", "1 hour").start.alias("window_start"),
-                     F.explode(X.hashtags_of_text(F.col("text"))).alias("hashtag"))
+    tags = S.counted_once(ok.select("line_id", "created_at", "text")).select(
+        F.window("created_at", "1 hour").start.alias("window_start"), F.explode(X.hashtags_of_text(F.col("text"))).alias("hashtag"))
     totals = tags.groupBy("window_start", "hashtag").agg(F.count(F.lit(1)).cast("bigint").alias("hashtag_count"))
     sink = HourlyBoards(f"{out_dir}/boards", k)
     S.prepare_session(spark)

@@ -4,9 +4,8 @@ A :class:`BoardPublisher` is a ``foreachBatch`` callback.  For each batch of
 running totals it evaluates the board once (the whole batch is read, which
 the state store requires before a commit), then from those same ``k`` rows:
 
-* writes the snapshot rows and the chart series row as a new attempt of
-  that batch, so a batch replayed after a restart supersedes its earlier
-  attempt and readers see one copy per batch;
+* writes the snapshot rows and the chart series row into tables partitioned
+  by board and batch; a batch replayed after a restart leaves one copy;
 * optionally prints the batch time and the board;
 * hands the series row to an optional ``publish`` callback.  With
   ``on_error='skip'`` a failing publish is recorded with its batch id and the
@@ -16,22 +15,22 @@ the state store requires before a commit), then from those same ``k`` rows:
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hashflow.operators.boards import latest_series
 from hashflow.operators.counts import filter_repeated, top_k
-from hashflow.versioned import read_batches, write_batch
+from hashflow.versioned import read_newest_partition, write_partition
 
 SNAPSHOT_SCHEMA = "board STRING, batch_id BIGINT, rank BIGINT, label STRING, count BIGINT"
 SERIES_SCHEMA = "board STRING, batch_id BIGINT, sLabel ARRAY<STRING>, sData ARRAY<BIGINT>"
 SKIP_SCHEMA = "board STRING, batch_id BIGINT, error STRING"
 
 
-
-
 @dataclass
 class BoardPublisher:
     board: str
@@ -48,6 +47,8 @@ class BoardPublisher:
     def __post_init__(self):
         if self.on_error not in ("fail", "skip"):
             raise ValueError("on_error must be 'fail' or 'skip'")
+        if not re.fullmatch(r"[A-Za-z0-9_-]+", self.board):
+            raise ValueError("a board's name names its folder: use letters, digits, _ and -")
 
     @property
     def snapshots_path(self) -> str:
@@ -73,8 +74,8 @@ class BoardPublisher:
         snap = [(self.board, batch_id, r["rank"], r[self.key], r[self.count]) for r in rows]
         series = {"board": self.board, "batch_id": batch_id,
                   "sLabel": [r[self.key] for r in rows], "sData": [r[self.count] for r in rows]}
-        write_batch(spark.createDataFrame(snap, SNAPSHOT_SCHEMA), self.snapshots_path, batch_id)
-        write_batch(spark.createDataFrame([tuple(series.values())], SERIES_SCHEMA), self.series_path, batch_id)
+        self._write(spark.createDataFrame(snap, SNAPSHOT_SCHEMA), self.snapshots_path, batch_id)
+        self._write(spark.createDataFrame([tuple(series.values())], SERIES_SCHEMA), self.series_path, batch_id)
         if self.console:
             print(f"-------------------------------------------\nTime: {batch_time:%Y-%m-%d %H:%M:%S}\n"
                   f"-------------------------------------------", flush=True)
@@ -86,17 +87,18 @@ class BoardPublisher:
                 if self.on_error == "fail":
                     raise
                 self.skipped.append((batch_id, repr(err)))
-                write_batch(spark.createDataFrame([(self.board, batch_id, repr(err))], SKIP_SCHEMA),
+                self._write(spark.createDataFrame([(self.board, batch_id, repr(err))], SKIP_SCHEMA),
                             self.skipped_path, batch_id)
 
+    def _write(self, rows: DataFrame, table_dir: str, batch_id: int) -> None:
+        write_partition(rows.drop("board", "batch_id"), table_dir, board=self.board, batch_id=batch_id)
+
     def last_board(self, spark: SparkSession) -> DataFrame:
         """The board of the last published batch: rank, label, count (empty if it had no rows)."""
-        series = read_batches(spark, self.series_path, SERIES_SCHEMA)
-        last = series.agg(F.max("batch_id").alias("b"))
-        snaps = read_batches(spark, self.snapshots_path, SNAPSHOT_SCHEMA)
-        return snaps.join(last, F.col("batch_id") == F.col("b")).select("rank", "label", "count")
+        last = read_newest_partition(spark, self.snapshots_path, SNAPSHOT_SCHEMA, "batch_id", board=self.board)
+        return last.select("rank", "label", "count")
 
     def last_series(self, spark: SparkSession) -> DataFrame:
-        series = read_batches(spark, self.series_path, SERIES_SCHEMA)
-        return series.groupBy("board").agg(F.max_by(F.struct("sLabel", "sData"), "batch_id").alias("s")).select(
-            "board", "s.sLabel", "s.sData")
+        """The chart series of the last published batch: board, sLabel, sData."""
+        last = read_newest_partition(spark, self.series_path, SERIES_SCHEMA, "batch_id", board=self.board)
+        return latest_series(last).select("board", "sLabel", "sData")

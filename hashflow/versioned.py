@@ -6,7 +6,9 @@ version and readers see only the newest one that finished (has
 ``_SUCCESS``), so a rerun leaves one copy in view and a failed run leaves
 the previous one.  A per-batch table is a folder of attempts
 ``b-<batch>-<time>-<id>``; a batch replayed after a restart adds an attempt,
-and readers take the newest attempt of each batch.
+and readers take the newest attempt of each batch.  A table of small results
+(boards, series) is partitioned by what names a result, such as board and
+batch, and any Parquet reader can read it.
 """
 
 from __future__ import annotations
@@ -93,3 +95,37 @@ def read_batches(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
     base = table_dir.rstrip("/")
     return spark.read.schema(schema).parquet(*[f"{base}/{n}" for n in sorted(latest.values())])
+
+
+def _visible(fs, folder) -> list[str]:
+    names = [st.getPath().getName() for st in fs.listStatus(folder)] if fs.exists(folder) else []
+    return [n for n in names if not n.startswith(("_", "."))]
+
+
+def write_partition(df: DataFrame, table_dir: str, **keys) -> None:
+    """Write a small result as one file in the partition that ``keys`` name, unless it is there already.
+
+    A batch replayed after a restart gives the same rows again, so the file
+    written before stays, and the table never holds two copies of a result.
+    """
+    path = "/".join([table_dir.rstrip("/"), *(f"{name}={value}" for name, value in keys.items())])
+    if not _visible(*_fs(df.sparkSession, path)):
+        df.coalesce(1).write.mode("append").parquet(path)
+
+
+def read_newest_partition(spark: SparkSession, table_dir: str, schema: str, key: str, **parents) -> DataFrame:
+    """The partition of the greatest integer ``key`` below the ``parents`` partition; only that one is read."""
+    folder = "/".join([table_dir.rstrip("/"), *(f"{name}={value}" for name, value in parents.items())])
+    fs, path = _fs(spark, folder)
+    written = [int(n.split("=")[1]) for n in _visible(fs, path)
+               if n.startswith(f"{key}=") and _visible(fs, path.suffix(f"/{n}"))]
+    if not written:
+        return spark.createDataFrame([], schema)
+    newest = f"{folder}/{key}={max(written)}"
+    return spark.read.schema(schema).option("basePath", table_dir).parquet(newest)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that a stream is to read before anything has landed in it."""
+    fs, folder = _fs(spark, path)
+    fs.mkdirs(folder)

@@ -48,10 +48,10 @@ def test_board_per_batch_survives_restart(spark, tmp_path):
     jobs.socket_board(spark, landing, out, 9009, publish=publish, on_error="skip", available_now=True)
     land(spark, landing, 2)
     pub = jobs.socket_board(spark, landing, out, 9009, publish=publish, on_error="skip", available_now=True)
-    series = sorted(read_batches(spark, pub.series_path, SERIES_SCHEMA).collect(), key=lambda r: r.batch_id)
+    series = sorted(spark.read.schema(SERIES_SCHEMA).parquet(pub.series_path).collect(), key=lambda r: r.batch_id)
     assert [list(zip(r.sLabel, r.sData)) for r in series] == EXPECTED
     assert failures == [1] and [s["batch_id"] for s in received] == [0, 2]
-    skipped = read_batches(spark, pub.skipped_path, "board STRING, batch_id BIGINT, error STRING").collect()
+    skipped = spark.read.parquet(pub.skipped_path).collect()
     assert [r.batch_id for r in skipped] == [1]
 
 
