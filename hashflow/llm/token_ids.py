@@ -1,4 +1,4 @@
-"""Token ids of many texts with the `tokenizers` library, encoding each distinct word of a batch once.
+"""Token ids of many texts with the `tokenizers` library, encoding a word once and looking it up from then on.
 
 The split patterns of the public byte-level and word-level BPE tokenizers never join a word with the blank after it, so
 a text may be cut before every space that follows a non-blank character without changing its ids, and likewise before a
@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _CUT = "\x00"
+_KEPT = 1 << 26  # bytes of words and ids that an encoder keeps before it begins anew
 _WHOLE = r"[\s\x0b\x85\p{Z}\x00] |\x00"
 
 
@@ -33,6 +34,11 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words = pa.array([], pa.large_string())
+        self.ids, self.first = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         parts, counts = [np.zeros(0, np.uint32)], [0]
@@ -42,6 +48,21 @@ class TextEncoder:
             parts.append(np.fromiter(chain.from_iterable(found), np.uint32))
         return np.concatenate(parts), np.cumsum(counts)
 
+    def _look_up(self, words: pa.Array) -> np.ndarray:
+        """The position of each distinct word among those kept; new ones are encoded and kept."""
+        if self.words.nbytes + self.ids.nbytes > _KEPT:
+            self._forget()
+        place = pc.index_in(words, value_set=self.words)
+        new = place.is_null()
+        known, added = len(self.words), words.filter(new)
+        ids, first = self._encode(added)
+        self.first = np.concatenate([self.first, first[1:] + len(self.ids)])
+        self.ids = np.concatenate([self.ids, ids])
+        self.words = pa.concat_arrays([self.words, added])
+        found = place.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+        found[new.to_numpy(zero_copy_only=False)] = np.arange(known, len(self.words))
+        return found
+
     def __call__(self, column: pa.Array) -> list[np.ndarray]:
         """The ids of each text as unsigned 32-bit numbers; none for empty and null texts."""
         texts = column.cast(pa.large_string()).fill_null("")
@@ -50,9 +71,8 @@ class TextEncoder:
         words = pc.split_pattern(pc.replace_substring_regex(marked, r"([\p{L}\p{N}])([.,])", f"\\1{_CUT}\\2"), _CUT)
         lengths = words.value_lengths().to_numpy(zero_copy_only=False)
         table = pc.list_flatten(words).dictionary_encode()
-        ids, first = self._encode(table.dictionary)
-        index = table.indices.to_numpy(zero_copy_only=False)
-        size = np.diff(first)
+        index = self._look_up(table.dictionary)[table.indices.to_numpy(zero_copy_only=False)]
+        ids, first, size = self.ids, self.first, np.diff(self.first)
         out, at = [], 0
         for n in lengths:
             here = index[at : at + n]
