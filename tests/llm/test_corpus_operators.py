@@ -95,6 +95,16 @@ def test_benchmark_questions_are_found_with_other_values(spark):
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_and_numeric_benchmark_questions_are_found_as_a_whole(spark):
+    short, numbers = "What is the capital of France?", "Add 3 red, 4 blue, 5 green, 6 pink, 7 grey, 8 gold, 9 teal"
+    sums, general = "12 + 30 = ?", "How many legs does a spider named Tom have?"
+    benchmark = spark.createDataFrame(list(enumerate([short, numbers, sums, general, "?"])), "item_id int, text string")
+    texts = [f'They asked, "{short}" and left.', "What is the capital of Spain?", f"First: {numbers}.", "Is 12 + 30 = 42?", "12 + 31",
+             "We ask: How many legs does a spider named Ann have? Eight.", f'They asked, "{general}"', "What is the capital of", "?"]
+    leaks = {r.id: (r.runs, r.item_id) for r in find_leaks(documents(spark, texts), benchmark).collect()}
+    assert leaks == {0: (1, 0), 2: (1, 1), 3: (1, 2), 5: (1, 3), 6: (1, 3)}
+
+
 @pytest.mark.parametrize("texts", [[], [None], ["", "word " * 5000, None, "a b c", "a b c"]])
 def test_packing_places_all_tokens(spark, texts):
     pieces = token_pieces(documents(spark, texts), tokenizer_file("byte_bpe_50k.json"), capacity=64)
