@@ -95,6 +95,13 @@ def test_benchmark_questions_are_found_with_other_values(spark):
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_a_short_benchmark_question_does_not_shorten_the_runs_of_others(spark):
+    long = "the old farmer walks slowly over the wide green field behind his house every single morning"
+    benchmark = spark.createDataFrame([(1, long), (2, "why do cats sleep so long")], "item_id int, text string")
+    texts = ["we saw the wide green field behind his car", "tell me why do cats sleep so long", f"see {long}"]
+    assert {r.id: r.item_id for r in find_leaks(documents(spark, texts), benchmark).collect()} == {1: 2, 2: 1}
+
+
 def test_short_and_numeric_benchmark_questions_are_found_as_a_whole(spark):
     short, numbers = "What is the capital of France?", "Add 3 red, 4 blue, 5 green, 6 pink, 7 grey, 8 gold, 9 teal"
     sums, general = "12 + 30 = ?", "How many legs does a spider named Tom have?"
