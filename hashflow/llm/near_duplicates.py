@@ -92,12 +92,13 @@ def near_duplicates(docs: DataFrame, percent: int = 80, text: str = "text", key:
 
     Words are runs of non-blank characters with A-Z in lower case. Two texts are linked if their sets of `size`-word
     shingles have a Jaccard similarity of at least `percent` hundredths; component_id is the least id that links lead
-    to. A text of fewer words is one shingle; one without words, a null one too, is linked with nothing.
+    to. A text of fewer words is one shingle; one without words, a null one too, is linked with nothing. Nor is a text
+    with a null id, whose component_id is null.
     """
     far = 1 - percent / 100
     texts = written(profiles(docs, text, key, size), "profiles")
     classes = written(
-        texts.where("n > 0").groupBy("low", "high").agg(F.min(F.struct("id", "n", "bands")).alias("x")).select("low", "high", "x.*"),
+        texts.where("n > 0 and id is not null").groupBy("low", "high").agg(F.min(F.struct("id", "n", "bands")).alias("x")).select("low", "high", "x.*"),
         "classes",
     )
     members = classes.select("id", "n", F.explode("bands").alias("band"))
@@ -139,10 +140,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80, text: str = "text", key:
     roots = classes.select("id", "low", "high").join(groups, "id", "left").select(
         "low", "high", F.coalesce("root", "id").alias("component"))
     return texts.select("id", "n", "low", "high").join(roots, ["low", "high"], "left").select(
-        "id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id")).alias("component_id"))
+        "id", F.col("n").alias("n_shingles"), F.when(F.expr("n > 0 and id is not null"), F.col("component")).otherwise(F.col("id")).alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """The rows whose key is the least of their group of near-duplicates, with all their columns."""
+    """The rows whose key is the least of their group of near-duplicates, with all their columns.
+
+    Rows with a null key are in no group and all stay.
+    """
     found = near_duplicates(docs, percent, text, key)
-    return docs.join(found.where("id = component_id").select("id"), docs[key] == F.col("id"), "left_semi")
+    kept = docs.join(found.where("id = component_id").select("id"), docs[key] == F.col("id"), "left_semi")
+    return kept.union(docs.where(docs[key].isNull()))

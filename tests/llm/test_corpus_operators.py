@@ -13,7 +13,7 @@ from hashflow.llm.components import connected
 from hashflow.llm.decontamination import drop_leaks, find_leaks
 from hashflow.llm.fingerprints import count_differences, digests, with_next_text
 from hashflow.llm.line_dedup import drop_boilerplate
-from hashflow.llm.near_duplicates import near_duplicates
+from hashflow.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from hashflow.llm.packing import pack, token_pieces
 from hashflow.llm.token_ids import tokenizer_file
 
@@ -59,6 +59,14 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert found == {i: (len(s), root(i)) for i, s in enumerate(sets)}
 
 
+def test_rows_without_an_id_stay_and_hide_no_others(spark):
+    text, other = "one text that stands here several times over", "another text that nobody else has written"
+    rows = [(5, text), (None, text), (3, text), (None, other), (7, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = sorted(map(str, map(tuple, drop_near_duplicates(docs).collect())))
+    assert kept == sorted(map(str, [(3, text), (None, text), (None, other), (7, None), (None, None)]))
+
+
 def test_long_chains_are_one_component(spark):
     links = [(i, i + 1) for i in range(300)] + [(1000, 1001), (1000, 1001)]
     found = {r.id: r.root for r in connected(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
