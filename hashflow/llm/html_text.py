@@ -60,7 +60,7 @@ EXAMPLES = (
 )
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|textarea|select|iframe|object|title)\b[^>]*>.*?(?:</\1\s*>|$)"
+    r"<!--.*?(?:-->|$)|<svg\b[^>]*/>|<(script|style|noscript|template|svg|textarea|select|iframe|object|title)\b[^>]*>.*?(?:</\1\s*>|$)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
@@ -69,7 +69,7 @@ _INLINE = frozenset(
     "sub sup time tt u var wbr img".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_ASIDE_TAGS = frozenset("nav footer aside form header menu button dialog".split())
+_ASIDE_TAGS = frozenset("nav footer aside header menu button dialog".split())
 _ARTICLE_TAGS = frozenset(("article", "main"))
 _ROLE = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _ASIDE_WORDS = frozenset(
@@ -86,7 +86,7 @@ _BLANK = re.compile(r"[\s\x1c-\x1f\x85\xa0]+")
 class Block(NamedTuple):
     text: str
     links: float
-    article: bool
+    article: int  # which of the page's outermost articles it is in, counted from 1
     aside: bool
 
 
@@ -94,7 +94,7 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     """Whether an element holds something else than the article, by its tag, class, id or role."""
     if tag in _ASIDE_TAGS:
         return not (tag == "header" and in_article)  # an article's own header holds its title
-    if not attributes or tag in ("body", "html", "main"):
+    if not attributes or tag in ("body", "html", "main", "form"):
         return False
     for found in _ROLE.findall(attributes):
         for name in "".join(found).lower().split():
@@ -106,19 +106,26 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
 
 
 def text_blocks(page: str) -> list[Block]:
-    """The blocks with text, in page order; character references are decoded, blanks joined and trimmed."""
+    """The blocks with text, in page order; character references are decoded, blanks joined and trimmed.
+
+    A form is an aside, unless it is wrapped around an article or most of the page's text.
+    """
     blocks: list[Block] = []
+    block_forms: list[int] = []  # which form each block is in, counted from 1
+    wrappers: set[int] = set()  # forms around an article
     parts: list[str] = []
     linked = 0  # words of the open block that stand in links
     open_tags: list[tuple[str, bool, bool]] = []  # block-level tags: name, starts an aside, starts an article
     asides = articles = anchors = at = 0
+    article_number = forms = form = 0
 
     def close() -> None:
         nonlocal linked
         if parts:
             text = _BLANK.sub(" ", html.unescape("".join(parts))).strip()
             if text:
-                blocks.append(Block(text, min(1.0, linked / (text.count(" ") + 1)), articles > 0, asides > 0))
+                blocks.append(Block(text, min(1.0, linked / (text.count(" ") + 1)), article_number if articles else 0, asides > 0))
+                block_forms.append(form)
             parts.clear()
         linked = 0
 
@@ -147,26 +154,58 @@ def text_blocks(page: str) -> list[Block]:
             if tag in _VOID or found[4].endswith("/"):
                 continue
             aside, article = _is_aside(tag, found[4], articles > 0), tag in _ARTICLE_TAGS
-            if aside or article or any(x or y for _, x, y in open_tags):
+            if tag == "form" and not form:
+                forms += 1
+                form = forms
+            if article and not articles:
+                article_number += 1
+                if form and not asides and not aside:
+                    wrappers.add(form)
+            if aside or article or form or open_tags:
                 open_tags.append((tag, aside, article))
                 asides, articles = asides + aside, articles + article
         elif any(t == tag for t, _, _ in open_tags):
             while open_tags:  # tags left open inside end here as well
                 name, aside, article = open_tags.pop()
                 asides, articles = asides - aside, articles - article
+                form = 0 if name == "form" else form
                 if name == tag:
                     break
     parts.append(page[at:])
     close()
-    return blocks
+    unlinked = [0.0] * (forms + 1)
+    for block, inside in zip(blocks, block_forms, strict=True):
+        unlinked[inside] += 0 if block.aside else _unlinked(block)
+    wrappers |= {k for k in range(1, forms + 1) if 2 * unlinked[k] > sum(unlinked)}
+    return [b._replace(aside=b.aside or k > 0 and k not in wrappers) for b, k in zip(blocks, block_forms, strict=True)]
+
+
+def _unlinked(block: Block) -> float:
+    """How many words of a block stand outside links."""
+    return (1 - block.links) * (block.text.count(" ") + 1)
+
+
+def _marks_article(blocks: list[Block]) -> bool:
+    """Whether the page's articles hold its main text: one has as many words as there are outside of articles and asides.
+
+    Otherwise they are teasers or comments beside a text that isn't marked.
+    """
+    sizes: dict[int, float] = {}
+    for b in blocks:
+        if not b.aside:
+            sizes[b.article] = sizes.get(b.article, 0.0) + _unlinked(b)
+    outside = sizes.pop(0, 0.0)
+    return bool(sizes) and max(sizes.values()) >= outside
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:
     """One row of FEATURES for each block; beyond the page's ends there are blocks without words."""
     words = np.array([0, *(b.text.count(" ") + 1 for b in blocks), 0], float)
     links = np.array([0.0, *(b.links for b in blocks), 0.0])
-    article, aside = (np.array([getattr(b, x) for b in blocks], float) for x in ("article", "aside"))
-    outside = (article == 0) & bool(article.any())
+    aside = np.array([b.aside for b in blocks], float)
+    marked = _marks_article(blocks)
+    article = np.array([marked and b.article > 0 for b in blocks], float)
+    outside = (article == 0) & marked
     return np.stack([aside, outside, article, links[1:-1], words[1:-1], links[:-2], links[2:], words[:-2], words[2:]], axis=1)
 
 

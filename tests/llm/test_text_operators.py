@@ -174,6 +174,12 @@ def test_tree_agrees_with_its_examples():
         ("<article><p>Text</p></article><section id=comments><p>Nice to read, thank you all</p></section>", "Text"),
         ("<div class=content><p>Words that make a sentence.</p></div><div class=sidebar>More</div>", "Words that make a sentence."),
         ("<nav><a href=x>Only</a></nav>", ""),
+        ("<div><p>The whole text is here.</p></div><aside><article>A teaser</article></aside>", "The whole text is here."),
+        ("<div><p>The whole text is here.</p></div><article class=comment>So nice to read, thank you</article>", "The whole text is here."),
+        ("<div><p>The whole text is here.</p></div><article><a href=x>Next story</a></article>", "The whole text is here."),
+        ("<form id=page><nav><a href=x>Home</a></nav><article>Text</article><div class=footer>All rights</div></form>", "Text"),
+        ("<form><div><p>The whole text is here.</p></div></form><form>Your name</form>", "The whole text is here."),
+        ("<article><p>One <svg class=icon /> two</p><p>Three</p><svg><text>x</text></svg></article>", "One two\nThree"),
     ],
 )
 def test_main_text_of_pages(page, text):
