@@ -1,9 +1,10 @@
 """Removal of site boilerplate: lines that stand on a large share of a host's pages.
 
 Lines are counted for each host, by distinct page text, so that copies of one page don't turn its lines into
-boilerplate. A host has few boilerplate lines however many pages it has: at most the mean number of lines of its pages
-divided by the ratio. They fit in one short list for each host, which the pages are joined with; the texts themselves
-are never grouped.
+boilerplate. The longer a line is, the less likely pages share it by chance, so the smaller is the share that counts as
+large. A host has few boilerplate lines however many pages it has: their number is bounded by the mean length of its
+pages divided by the ratio. They fit in one short list for each host, which the pages are joined with; the texts
+themselves are never grouped.
 """
 
 from __future__ import annotations
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 
 from hashflow.llm.storage import written
 
+SHORT = 10  # characters of a line up to which the whole ratio holds; it is a tenth of that for a line ten times as long
+FEW_PAGES = 3  # a line on fewer pages may as well come from two versions of one page
+
 
 def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
@@ -20,20 +24,24 @@ def _line_key(line: Column) -> Column:
 
 def boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "text", max_ratio: float = 0.1,
                       min_pages: int = 5) -> DataFrame:
-    """(host, lines): keys of the lines found in more than `max_ratio` of the host's distinct pages and in `min_pages`.
+    """(host, lines): keys of the lines found in a large share of the host's distinct pages.
 
+    That is more than `max_ratio` for a line of up to SHORT characters and less in proportion for a longer one. The line
+    must also stand on `min_pages` pages, or on FEW_PAGES if these are more than half of the host's.
     Lines are compared without blanks around them; blank lines don't count. Pages without a host form one of their own.
     """
     pages = docs.where(F.col(text).isNotNull()).select(F.col(host).alias("host"), F.xxhash64(text).alias("page"),
                                                        F.col(text).alias("text"))
     lines = pages.select("host", "page", F.explode(F.array_distinct(F.transform(F.split("text", "\n"), F.trim))).alias("line"))
     found = (
-        lines.where("line != ''").select("host", "page", _line_key(F.col("line")).alias("line")).distinct()
-        .groupBy("host", "line").agg(F.count("*").alias("found"))
-        .where(F.col("found") >= min_pages)
+        lines.where("line != ''").select("host", "page", _line_key(F.col("line")).alias("line"), F.length("line").alias("length")).distinct()
+        .groupBy("host", "line").agg(F.count("*").alias("found"), F.max("length").alias("length"))
+        .where(F.col("found") >= min(FEW_PAGES, min_pages))
     )
     totals = pages.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
-    often = found.join(totals, found["host"].eqNullSafe(totals["host"])).where(F.col("found") > max_ratio * F.col("pages"))
+    large = F.col("found") * F.greatest(F.col("length"), F.lit(SHORT)) > max_ratio * SHORT * F.col("pages")
+    enough = (F.col("found") >= min_pages) | (2 * F.col("found") > F.col("pages"))
+    often = found.join(totals, found["host"].eqNullSafe(totals["host"])).where(large & enough)
     return often.groupBy(found["host"]).agg(F.collect_list("line").alias("lines"))
 
 

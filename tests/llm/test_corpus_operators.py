@@ -83,6 +83,16 @@ def test_boilerplate_goes_and_everything_else_stays(spark):
     assert got == {i: f"own line {i}\n\nend {i}" for i in range(20)} | {20: None, 21: "", 22: ""}
 
 
+def test_long_lines_and_lines_of_small_sites_are_boilerplate_at_a_lower_count(spark):
+    notice = "This site is run by volunteers, who thank you for reading and for telling others about it."
+    large = [(f"{notice if i < 6 else i}\n{'Yes.' if i < 12 else -i}\nown {i}", "large") for i in range(200)]
+    small = [(f"Home\nown {i}", "small") for i in range(4)] + [("a long page\nfirst", "two"), ("a long page\nsecond", "two")]
+    docs = spark.createDataFrame(large + small, "text string, source string")
+    left = [(r.source, line) for r in drop_boilerplate(docs, count_as="n").collect() for line in r.text.split("\n")]
+    assert ("large", notice) not in left and left.count(("large", "Yes.")) == 12
+    assert ("small", "Home") not in left and left.count(("two", "a long page")) == 2
+
+
 def test_copies_of_one_page_are_not_boilerplate(spark):
     texts = ["one\ntwo"] * 30 + [f"page {i}" for i in range(30)]
     assert {r.text for r in drop_boilerplate(documents(spark, texts)).collect()} == set(texts)
