@@ -1,6 +1,7 @@
 """Document fingerprints that tell how much two versions differ: invertible Bloom lookup sketches of paragraphs.
 
-A text is a set of paragraph digests; a long paragraph has several, one for each run of words from its start. A digest is
+A text is a set of digests of short runs of words. A run ends with its line, its sentence or a word in y, so the text itself
+says where, and runs are the same again soon after an edit, also in text without sentences. A digest is
 added (by exclusive or) to three cells of a small table. Adding the tables of two texts takes away what they share and
 leaves the digests in which they differ. A cell with a single digest gives it away, for a digest holds a check of itself;
 taking it out of its other cells frees more cells, until all differing digests are recovered. If that gets stuck, the pair
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from hashflow.llm.storage import written
 
 RUN = 32  # words in a digest at most
+#: Words that end no run, as long as another word of the line follows, and then one more word.
+_RUN = r"(?:\S++(?<![.!?y])[^\S\n]++(?=\S)){0,%d}+\S++[^\S\n]*+" % (RUN - 1)
 DIGESTS_PER_TABLE = 8  # at the first try, if two texts have nothing in common
 _ROUNDS = 8
 
@@ -28,8 +31,8 @@ _CELLS = [f"shiftrightunsigned(d, {24 + 6 * row}) & 7L = {cell}L" for row in ran
 
 
 def digests(text: Column) -> Column:
-    """The distinct 64-bit digests of a text's paragraphs, cut into runs of words; none for a blank text."""
-    runs = F.regexp_extract_all(text, F.lit(r"(?:\S++[^\S\n]*+){1,%d}+" % RUN), F.lit(0))
+    """The distinct 64-bit digests of a text's runs of words; none for a blank text."""
+    runs = F.regexp_extract_all(text, F.lit(_RUN), F.lit(0))
     hashes = F.transform(runs, lambda run: F.xxhash64(F.rtrim(run)))
     return F.array_distinct(F.transform(hashes, _as_digest))
 

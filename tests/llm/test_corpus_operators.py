@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from hashflow.llm import queries
@@ -130,6 +131,15 @@ def test_short_and_numeric_benchmark_questions_are_found_as_a_whole(spark):
     assert leaks == {0: (1, 0), 2: (1, 1), 3: (1, 2), 5: (1, 3), 6: (1, 3)}
 
 
+def test_most_digests_stay_when_a_word_is_put_in_at_the_start(spark):
+    rng = random.Random(8)
+    sentences = " ".join(f"{sentence(rng, 12)}." for _ in range(20))
+    plain = " ".join(f"{sentence(rng, 9)} any" for _ in range(20))
+    rows = spark.createDataFrame([(sentences,), (plain,)], "text string").select(
+        digests(F.col("text")).alias("x"), digests(F.concat(F.lit("new "), "text")).alias("y"))
+    assert [r.n for r in rows.select(F.size(F.array_intersect("x", "y")).alias("n")).collect()] == [19, 19]
+
+
 @pytest.mark.parametrize("texts", [[], [None], ["", "word " * 5000, None, "a b c", "a b c"]])
 def test_packing_places_all_tokens(spark, texts):
     pieces = token_pieces(documents(spark, texts), tokenizer_file("byte_bpe_50k.json"), capacity=64)
