@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hashflow.llm.decontamination import find_leaks
@@ -14,6 +14,7 @@ from hashflow.llm.line_dedup import drop_boilerplate
 from hashflow.llm.near_duplicates import near_duplicates
 from hashflow.llm.packing import pack, token_pieces
 from hashflow.llm.quality import score_quality, train_quality
+from hashflow.llm.source_mixing import mix_sources
 from hashflow.llm.storage import written
 from hashflow.llm.token_ids import tokenizer_file
 from hashflow.llm.toxicity import score_severity, train_severity
@@ -109,3 +110,15 @@ def coded_documents(spark: SparkSession, data_dir: str, tokenizers: str | None =
     """Write all documents' token ids as coded segments in id order, and describe every document from what is read back."""
     coded = encode_documents(read(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json", tokenizers), end=1)
     return decode_documents(written(coded, "coded-ids")).withColumnRenamed("id", "doc_id")
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document are in a mix of half as many words again, with sources weighing 3, 1, 2, 3, 1, ...
+
+    No source is repeated more than twice.
+    """
+    docs = read(spark, data_dir, "documents")
+    rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))  # over a row for each source
+    weights = docs.select("source").distinct().select("source", F.element_at(F.array(*map(F.lit, (3.0, 1.0, 2.0))), (rank - 1) % 3 + 1).alias("weight"))
+    mix = mix_sources(docs, weights, share=1.5, epochs=2.0)
+    return mix.select(F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size") + F.col("rest")).alias("taken"))
