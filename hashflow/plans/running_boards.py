@@ -5,6 +5,9 @@ adds it to the totals kept in the checkpoint there, publishes the board as a
 chart series (``series``, partitioned by board and batch) and returns it.
 :mod:`hashflow.plans.feed_boards` computes the same boards from a whole
 table at once, and keeps nothing.
+
+``spread`` lets all cores parse a feed that lands in few large files; turn it
+off where a batch has more files than the cluster has cores.
 """
 
 from __future__ import annotations
@@ -23,34 +26,36 @@ def _board(spark: SparkSession, pub: BoardPublisher) -> DataFrame:
     return pub.last_board(spark).select("rank", F.col("label").alias(pub.key), F.col("count").alias(pub.count))
 
 
-def trending_hashtags(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 10) -> DataFrame:
+def trending_hashtags(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 10,
+                      spread: bool = True) -> DataFrame:
     """Top hashtags in English statuses inside the wide box."""
     return _board(spark, jobs.feed_hashtag_board(
         spark, landed_files(data_dir, "feed_lines"), out_dir or fresh_path(spark, "trending"), "wide",
-        board="trending", k=k, available_now=True))
+        board="trending", k=k, available_now=True, spread=spread))
 
 
-def negative_hashtags(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 10) -> DataFrame:
+def negative_hashtags(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 10,
+                      spread: bool = True) -> DataFrame:
     """Top hashtags in negative English statuses from North America."""
     return _board(spark, jobs.feed_hashtag_board(
         spark, landed_files(data_dir, "feed_lines"), out_dir or fresh_path(spark, "negative"), "north_america",
-        lexicon=lexicon_entries(spark, data_dir), board="negative", k=k, available_now=True))
+        lexicon=lexicon_entries(spark, data_dir), board="negative", k=k, available_now=True, spread=spread))
 
 
 def language_hashtags(spark: SparkSession, data_dir: str, out_dir: str | None = None, languages=("en",),
-                      k: int = 10) -> DataFrame:
+                      k: int = 10, spread: bool = True) -> DataFrame:
     """Top hashtags in statuses of the given languages, with no location test."""
     return _board(spark, jobs.feed_hashtag_board(
         spark, landed_files(data_dir, "feed_lines"), out_dir or fresh_path(spark, "language"), None, languages,
-        board="language", k=k, available_now=True))
+        board="language", k=k, available_now=True, spread=spread))
 
 
 def repeated_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None, min_count: int = 3,
-                      k: int = 10) -> DataFrame:
+                      k: int = 10, spread: bool = True) -> DataFrame:
     """Most repeated whole lines among English statuses from North America."""
     return _board(spark, jobs.feed_repeated_board(
         spark, landed_files(data_dir, "feed_lines"), out_dir or fresh_path(spark, "repeats"), "north_america",
-        min_count, k=k, available_now=True))
+        min_count, k=k, available_now=True, spread=spread))
 
 
 def socket_trending_hashtags(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 10) -> DataFrame:

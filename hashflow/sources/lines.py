@@ -20,31 +20,36 @@ def read_lines(spark: SparkSession, path: str | None = None, format: str = "text
     return df.withColumnRenamed("value", "line")
 
 
-def read_feed(spark: SparkSession, path: str, streaming: bool = False,
-              max_files_per_trigger: int | None = None) -> DataFrame:
+def _batch_size(size: int | str | None) -> dict[str, str]:
+    """The reader option for a micro-batch of at most so many files (a number) or bytes (`"512m"`, `"2g"`)."""
+    if size is None:
+        return {}
+    if isinstance(size, int):
+        return {"maxFilesPerTrigger": str(size)}
+    units = {"k": 10, "m": 20, "g": 30, "t": 40}
+    return {"maxBytesPerTrigger": str(int(size[:-1]) << units[size[-1].lower()])}
+
+
+def read_feed(spark: SparkSession, path: str, streaming: bool = False, batch_size: int | str | None = None) -> DataFrame:
     """Raw landed JSON-lines files as ``value STRING`` rows, scanned in parallel.
 
-    On a stream each landed file is picked up once; ``max_files_per_trigger``
-    bounds the size of a micro-batch.
+    Lines end at a line feed only, so a carriage return that landed with a
+    line stays part of it.  On a stream each landed file is picked up once;
+    ``batch_size`` bounds a micro-batch, in files or in bytes (``"1g"``).
     """
-    if streaming:
-        reader = spark.readStream.format("text")
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        return reader.load(path)
-    return spark.read.format("text").load(path)
+    reader = spark.readStream if streaming else spark.read
+    options = _batch_size(batch_size) if streaming else {}
+    return reader.format("text").options(lineSep="\n", **options).load(path)
 
 
-def stream_table(spark: SparkSession, path: str, schema: T.StructType,
-                 max_files_per_trigger: int | None = 1, fmt: str = "parquet") -> DataFrame:
+def stream_table(spark: SparkSession, path: str, schema: T.StructType, batch_size: int | str | None = "1g",
+                 fmt: str = "parquet") -> DataFrame:
     """A folder of table files read as a stream, oldest file first.
 
     Streaming a folder (not a single file) with a declared schema is what
     the file source supports; new files are picked up as they land, also in
-    sub-folders.
+    sub-folders.  A batch takes what has landed, up to ``batch_size`` files or
+    bytes, so a long backlog is worked off in large batches.
     """
-    reader = (spark.readStream.schema(schema).format(fmt).option("latestFirst", "false")
-              .option("recursiveFileLookup", "true"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(schema).format(fmt).options(latestFirst="false", recursiveFileLookup="true", **_batch_size(batch_size))
     return reader.load(path)

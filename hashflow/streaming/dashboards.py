@@ -58,13 +58,13 @@ def forwarded(feed: DataFrame, lexicon: LexiconEntries, dashboards: tuple[Dashbo
 
 def run(spark: SparkSession, source_dir: str, out_dir: str, lexicon: LexiconEntries,
         dashboards: tuple[Dashboard, ...] = DASHBOARDS, k: int = 10, min_count: int = 3, trigger: str = "2 seconds",
-        available_now: bool = False) -> None:
+        available_now: bool = False, batch_size: int | str | None = "1g", spread: bool = False) -> None:
     """Keep every dashboard up to date from the files landing in ``source_dir``; read them with :func:`shown`."""
     S.prepare_session(spark)
     lines_dir = f"{out_dir}/lines"
     make_folder(spark, lines_dir)
     forward = start(
-        forwarded(S.feed_stream(spark, source_dir), lexicon, dashboards).writeStream.format("text").partitionBy("board")
+        forwarded(S.feed_stream(spark, source_dir, batch_size, spread), lexicon, dashboards).writeStream.format("text").partitionBy("board")
         .option("path", lines_dir).option("checkpointLocation", f"{out_dir}/checkpoints/lines"), available_now, trigger)
     if available_now:
         finish([forward])

@@ -9,14 +9,12 @@ otherwise it runs on the given trigger interval until stopped.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hashflow.functions import text as X
 from hashflow.functions.shipping import by_value
@@ -25,6 +23,7 @@ from hashflow.operators.timeline import HOUR_MICROS
 from hashflow.operators.upsert import latest_statuses, merge_statuses
 from hashflow.sources import FEED_LINES_SCHEMA, stream_table
 from hashflow.streaming import boards as S
+from hashflow.streaming.folds import COUNT, Fold, fold_by_key
 from hashflow.streaming.sinks import BoardPublisher
 from hashflow.versioned import read_batches, read_current, write_batch, write_version
 
@@ -50,18 +49,18 @@ def _run(writer: DataStreamWriter, available_now: bool, trigger: str) -> None:
 
 
 def board_writer(totals: DataFrame, publisher: BoardPublisher) -> DataStreamWriter:
-    """Publishes running totals after every micro-batch; the totals live in the board's own checkpoint."""
+    """Publishes a board of running totals after every micro-batch; the totals live in the board's own checkpoint."""
     S.prepare_session(totals.sparkSession)
-    return totals.writeStream.outputMode("complete").foreachBatch(publisher).option(
-        "checkpointLocation", f"{publisher.out_dir}/checkpoints/{publisher.board}")
+    return totals.writeStream.outputMode("update").foreachBatch(publisher).option("checkpointLocation", publisher.checkpoint)
 
 
 def feed_hashtag_board(spark: SparkSession, source_dir: str, out_dir: str, preset: str | None = "wide",
                        languages=None, lexicon=None, board: str = "tags", k: int = 10,
                        trigger: str = "2 seconds", available_now: bool = False, publish: Callable | None = None,
-                       on_error: str = "fail", console: bool = False) -> BoardPublisher:
+                       on_error: str = "fail", console: bool = False, batch_size: int | str | None = "1g",
+                       spread: bool = False) -> BoardPublisher:
     """All-time hashtag board of a feed selection, published after every micro-batch."""
-    texts = S.selected_texts(S.feed_stream(spark, source_dir), preset, languages, lexicon)
+    texts = S.selected_texts(S.feed_stream(spark, source_dir, batch_size, spread), preset, languages, lexicon)
     pub = BoardPublisher(board, "hashtag", "hashtag_count", out_dir, k, None, publish, on_error, console)
     _run(board_writer(S.hashtag_totals(texts), pub), available_now, trigger)
     return pub
@@ -70,20 +69,21 @@ def feed_hashtag_board(spark: SparkSession, source_dir: str, out_dir: str, prese
 def feed_repeated_board(spark: SparkSession, source_dir: str, out_dir: str, preset: str | None = "north_america",
                         min_count: int = 3, board: str = "repeats", k: int = 10, trigger: str = "2 seconds",
                         available_now: bool = False, publish: Callable | None = None, on_error: str = "fail",
-                        console: bool = False, lexicon=None) -> BoardPublisher:
+                        console: bool = False, lexicon=None, batch_size: int | str | None = "1g",
+                        spread: bool = False) -> BoardPublisher:
     """All-time repeated-line board of a feed selection (negative statuses only, given a lexicon).
 
     Empty boards are published too.
     """
-    texts = S.selected_texts(S.feed_stream(spark, source_dir), preset, lexicon=lexicon)
+    texts = S.selected_texts(S.feed_stream(spark, source_dir, batch_size, spread), preset, lexicon=lexicon)
     pub = BoardPublisher(board, "tweet", "tweet_count", out_dir, k, min_count, publish, on_error, console)
     _run(board_writer(S.message_totals(texts), pub), available_now, trigger)
     return pub
 
 
 def _socket_board(spark: SparkSession, source_dir: str, out_dir: str, port: int, board: str, min_count: int | None,
-                  k: int, **publishing) -> tuple[BoardPublisher, DataStreamWriter]:
-    lines = S.socket_stream(spark, source_dir, port)
+                  k: int, batch_size: int | str | None, **publishing) -> tuple[BoardPublisher, DataStreamWriter]:
+    lines = S.socket_stream(spark, source_dir, port, batch_size)
     if port == 9008 or min_count is not None:
         totals, key, count = S.line_totals(lines), "tweet", "tweet_count"
         min_count = 3 if min_count is None else min_count
@@ -95,18 +95,22 @@ def _socket_board(spark: SparkSession, source_dir: str, out_dir: str, port: int,
 
 def socket_board(spark: SparkSession, source_dir: str, out_dir: str, port: int = 9009, board: str = "tags",
                  min_count: int | None = None, k: int = 10, trigger: str = "2 seconds", available_now: bool = False,
-                 publish: Callable | None = None, on_error: str = "fail", console: bool = False) -> BoardPublisher:
-    """The board of one socket port: hashtags for 9009, repeated whole lines for 9008."""
-    pub, writer = _socket_board(spark, source_dir, out_dir, port, board, min_count, k, publish=publish,
+                 publish: Callable | None = None, on_error: str = "fail", console: bool = False,
+                 batch_size: int | str | None = "1g") -> BoardPublisher:
+    """The board of one socket port: hashtags for 9009, repeated whole lines for 9008.
+
+    The totals of all keys stay in the checkpoint; read them with :func:`~hashflow.streaming.boards.saved_totals`.
+    """
+    pub, writer = _socket_board(spark, source_dir, out_dir, port, board, min_count, k, batch_size, publish=publish,
                                 on_error=on_error, console=console)
     _run(writer, available_now, trigger)
     return pub
 
 
 def port_boards(spark: SparkSession, source_dir: str, out_dir: str, k: int = 10, trigger: str = "2 seconds",
-                available_now: bool = False) -> dict[int, BoardPublisher]:
+                available_now: bool = False, batch_size: int | str | None = "1g") -> dict[int, BoardPublisher]:
     """The boards of both socket ports, running side by side, each with its own checkpoint."""
-    boards = {port: _socket_board(spark, source_dir, out_dir, port, name, None, k)
+    boards = {port: _socket_board(spark, source_dir, out_dir, port, name, None, k, batch_size)
               for port, name in ((9009, "tags"), (9008, "repeats"))}
     queries = [start(writer, available_now, trigger) for _, writer in boards.values()]
     if available_now:
@@ -124,59 +128,6 @@ class TotalsWriter:
         write_version(batch, self.path)
 
 
-def socket_hashtag_totals(spark: SparkSession, source_dir: str, out_dir: str, port: int = 9009,
-                          trigger: str = "2 seconds", available_now: bool = False) -> str:
-    """Running totals of every hashtag on a socket port, kept in the checkpointed state.
-
-    Returns the folder of the totals table; read it with :func:`read_totals`.
-    """
-    lines = S.socket_stream(spark, source_dir, port)
-    sink = TotalsWriter(f"{out_dir}/totals")
-    S.prepare_session(spark)
-    writer = S.line_hashtag_totals(lines).writeStream.outputMode("complete").foreachBatch(sink).option(
-        "checkpointLocation", f"{out_dir}/checkpoint")
-    _run(writer, available_now, trigger)
-    return sink.path
-
-
-def read_totals(spark: SparkSession, path: str) -> DataFrame:
-    return read_current(spark, path, "hashtag STRING, hashtag_count BIGINT")
-
-
-def add_new_values(new_values: list[int], old: int | None) -> int:
-    """The running-count fold: new occurrences added to the old total (absent for a new key)."""
-    return sum(new_values) + (old or 0)
-
-
-def _folder(fold: Callable[[list[int], int | None], int], key: str, out: str):
-    def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        new_values = [int(v) for b in batches for v in b["value"]]
-        old = state.get[0] if state.exists else None
-        total = fold(new_values, old)
-        state.update((total,))
-        yield pd.DataFrame({key: [k[0]], out: [total]})
-
-    return step
-
-
-def fold_by_key(stream: DataFrame, key: str, value: str, fold: Callable[[list[int], int | None], int],
-                out: str = "state") -> DataFrame:
-    """Keep one integer state per key with a user fold ``fold(new_values, old_state) -> new_state``.
-
-    ``old_state`` is None for a key seen for the first time.  Each batch
-    emits ``key, out`` only for the keys with new input (``update`` mode);
-    the state lives in the checkpointed state store.
-    """
-    keyed = stream.select(F.col(key).cast("string").alias(key), F.col(value).cast("bigint").alias("value"))
-    return keyed.groupBy(key).applyInPandasWithState(
-        _folder(fold, key, out),
-        outputStructType=f"{key} STRING, {out} BIGINT",
-        stateStructType="total BIGINT",
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-
-
 @dataclass
 class AppendByBatch:
     """``foreachBatch`` sink that writes each batch's rows as an attempt of that batch (replay-safe)."""
@@ -187,27 +138,29 @@ class AppendByBatch:
         write_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.path, batch_id)
 
 
-def fold_hashtag_state(spark: SparkSession, source_dir: str, out_dir: str, port: int = 9009,
-                       fold: Callable[[list[int], int | None], int] = add_new_values,
-                       trigger: str = "2 seconds", available_now: bool = False) -> str:
-    """Per-hashtag state kept by a user fold; each batch emits only the keys with new input.
+def fold_hashtag_state(spark: SparkSession, source_dir: str, out_dir: str, port: int = 9009, fold: Fold = COUNT,
+                       trigger: str = "2 seconds", available_now: bool = False, batch_size: int | str | None = "1g") -> str:
+    """Per-hashtag state kept by a user fold over the hashtags of a port's lines; ``value`` is 1 for each occurrence.
 
-    Returns the path of the emitted-states table (``hashtag, hashtag_count, batch_id``).
+    Each batch emits only the keys with new input.  Returns the path of the
+    emitted states (``hashtag``, the fold's columns, ``batch_id``); read the
+    last state of each hashtag with :func:`last_emitted`.
     """
-    lines = S.socket_stream(spark, source_dir, port)
+    lines = S.socket_stream(spark, source_dir, port, batch_size)
     tags = lines.select(F.explode(X.hashtags_of_line(F.col("line"))).alias("hashtag"), F.lit(1).alias("value"))
-    folded = fold_by_key(tags, "hashtag", "value", fold, "hashtag_count")
     sink = AppendByBatch(f"{out_dir}/emitted")
     S.prepare_session(spark)
-    writer = folded.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", f"{out_dir}/checkpoint")
+    writer = fold_by_key(tags, "hashtag", "value", fold).writeStream.outputMode("update").foreachBatch(sink).option(
+        "checkpointLocation", f"{out_dir}/checkpoint")
     _run(writer, available_now, trigger)
     return sink.path
 
 
-def last_emitted(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:
+def last_emitted(spark: SparkSession, path: str, key: str = "hashtag", fold: Fold = COUNT) -> DataFrame:
     """The last emitted state per key of an emitted-states table."""
-    emitted = read_batches(spark, path, f"{key} STRING, {value} BIGINT, batch_id BIGINT")
-    return emitted.groupBy(key).agg(F.max_by(value, "batch_id").alias(value))
+    emitted = read_batches(spark, path, f"{key} STRING, {fold.state}, batch_id BIGINT")
+    last = F.max_by(F.struct(*fold.names), F.col("batch_id"))
+    return emitted.groupBy(key).agg(last.alias("_last")).select(key, "_last.*")
 
 
 @dataclass
@@ -227,7 +180,7 @@ class IngestBatch:
 
 
 def ingest_statuses_stream(spark: SparkSession, source_dir: str, out_dir: str, trigger: str = "2 seconds",
-                           available_now: bool = False) -> str:
+                           available_now: bool = False, batch_size: int | str | None = "1g") -> str:
     """Parse landed files into the statuses table and the quarantine, continuously.
 
     Copies are removed before the sink, and each batch is written as an
@@ -235,7 +188,7 @@ def ingest_statuses_stream(spark: SparkSession, source_dir: str, out_dir: str, t
     its earlier output instead of adding rows.  Returns the statuses table
     folder; read it with :func:`read_ingested`.
     """
-    feed = S.counted_once(S.feed_stream(spark, source_dir))
+    feed = S.counted_once(S.feed_stream(spark, source_dir, batch_size))
     S.prepare_session(spark)
     writer = feed.writeStream.outputMode("append").foreachBatch(IngestBatch(out_dir)).option(
         "checkpointLocation", f"{out_dir}/checkpoint")
@@ -260,12 +213,12 @@ class MergeBatch:
 
 
 def upsert_statuses_stream(spark: SparkSession, source_dir: str, out_dir: str, trigger: str = "2 seconds",
-                           available_now: bool = False) -> str:
+                           available_now: bool = False, batch_size: int | str | None = "1g") -> str:
     """Merge landed statuses into the keyed statuses table and apply deletes, batch by batch.
 
     Returns the table folder (read it with :func:`hashflow.operators.upsert.latest_statuses`).
     """
-    lines = stream_table(spark, source_dir, FEED_LINES_SCHEMA, 1)
+    lines = stream_table(spark, source_dir, FEED_LINES_SCHEMA, batch_size)
     table = f"{out_dir}/table"
     writer = lines.writeStream.outputMode("append").foreachBatch(MergeBatch(table)).option(
         "checkpointLocation", f"{out_dir}/checkpoint")

@@ -97,32 +97,49 @@ def read_batches(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(*[f"{base}/{n}" for n in sorted(latest.values())])
 
 
-def _visible(fs, folder) -> list[str]:
-    names = [st.getPath().getName() for st in fs.listStatus(folder)] if fs.exists(folder) else []
-    return [n for n in names if not n.startswith(("_", "."))]
+def _visible(fs, folder) -> list:
+    """The files and folders in a folder that readers don't skip."""
+    found = fs.listStatus(folder) if fs.exists(folder) else []
+    return [f for f in found if not f.getPath().getName().startswith(("_", "."))]
+
+
+def _partition(table_dir: str, keys: dict) -> str:
+    return "/".join([table_dir.rstrip("/"), *(f"{name}={value}" for name, value in keys.items())])
+
+
+def _newest_file(spark: SparkSession, folder: str) -> str | None:
+    files = _visible(*_fs(spark, folder))
+    return max(files, key=lambda f: (f.getModificationTime(), f.getPath().getName())).getPath().toString() if files else None
+
+
+def read_partition(spark: SparkSession, table_dir: str, schema: str, **keys) -> DataFrame | None:
+    """What was last written to the partition that ``keys`` name; None if nothing was."""
+    newest = _newest_file(spark, _partition(table_dir, keys))
+    return spark.read.schema(schema).option("basePath", table_dir).parquet(newest) if newest else None
 
 
 def write_partition(df: DataFrame, table_dir: str, **keys) -> None:
-    """Write a small result as one file in the partition that ``keys`` name, unless it is there already.
+    """Write a small result as one file in the partition that ``keys`` name; it replaces what readers see there.
 
-    A batch replayed after a restart gives the same rows again, so the file
-    written before stays, and the table never holds two copies of a result.
+    A batch replayed after a restart gives the same rows again; those are not
+    written twice.  Other rows go to a new file beside the earlier one, which
+    stays on disk as everything does here, and :func:`read_partition` and
+    :func:`read_newest_partition` read the new one only.
     """
-    path = "/".join([table_dir.rstrip("/"), *(f"{name}={value}" for name, value in keys.items())])
-    if not _visible(*_fs(df.sparkSession, path)):
+    path = _partition(table_dir, keys)
+    newest = _newest_file(df.sparkSession, path)
+    if newest is None or df.sparkSession.read.schema(df.schema).parquet(newest).collect() != df.collect():
         df.coalesce(1).write.mode("append").parquet(path)
 
 
 def read_newest_partition(spark: SparkSession, table_dir: str, schema: str, key: str, **parents) -> DataFrame:
     """The partition of the greatest integer ``key`` below the ``parents`` partition; only that one is read."""
-    folder = "/".join([table_dir.rstrip("/"), *(f"{name}={value}" for name, value in parents.items())])
-    fs, path = _fs(spark, folder)
-    written = [int(n.split("=")[1]) for n in _visible(fs, path)
-               if n.startswith(f"{key}=") and _visible(fs, path.suffix(f"/{n}"))]
-    if not written:
-        return spark.createDataFrame([], schema)
-    newest = f"{folder}/{key}={max(written)}"
-    return spark.read.schema(schema).option("basePath", table_dir).parquet(newest)
+    names = [f.getPath().getName() for f in _visible(*_fs(spark, _partition(table_dir, parents)))]
+    for value in sorted((int(n.split("=")[1]) for n in names if n.startswith(f"{key}=")), reverse=True):
+        found = read_partition(spark, table_dir, schema, **parents, **{key: value})
+        if found is not None:
+            return found
+    return spark.createDataFrame([], schema)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -47,7 +47,7 @@ def test_lines_that_land_late_are_counted(spark, tmp_path):
         rows = [(day, dt.datetime(2026, 3, day), 9009, f"#day{day}"), (10, dt.datetime(2026, 3, 10), 9009, "#day10")]
         spark.createDataFrame(rows, SOCKET_LINES_SCHEMA).coalesce(1).write.parquet(str(tmp_path / f"in/piece-{k}"))
     boards.prepare_session(spark)
-    totals = boards.line_hashtag_totals(boards.socket_stream(spark, str(tmp_path / "in")))
+    totals = boards.line_hashtag_totals(boards.socket_stream(spark, str(tmp_path / "in"), 9009))
     query = totals.writeStream.outputMode("complete").format("memory").queryName("late_lines").trigger(availableNow=True).start()
     query.awaitTermination()
     assert {(r.hashtag, r.hashtag_count) for r in spark.table("late_lines").collect()} == {(f"#day{d}", 1) for d in (1, 10, 11, 12)}

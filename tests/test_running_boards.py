@@ -6,7 +6,7 @@ import json
 from hashflow.plans import running_boards
 from hashflow.sources import FEED_LINES_SCHEMA
 from hashflow.streaming import dashboards
-from hashflow.versioned import write_partition
+from hashflow.versioned import read_newest_partition, read_partition, write_partition
 
 # Made-up word list and texts.
 LEXICON = [("awful", "term", -80, 50, None)]
@@ -32,7 +32,7 @@ def test_totals_go_on_after_a_restart_and_late_lines_count(spark, tmp_path):
     last = running_boards.trending_hashtags(spark, str(tmp_path), out).collect()
     assert [tuple(r) for r in last] == [(1, "#b", 3), (2, "#a", 2), (3, "#late", 1)]
     series = spark.read.parquet(f"{out}/series").orderBy("batch_id").collect()
-    assert [r.batch_id for r in series] == [0, 1, 2, 3]
+    assert [r.batch_id for r in series] == [0, 1]  # a batch takes all that has landed
     assert (series[-1].sLabel, series[-1].sData) == (["#b", "#a", "#late"], [3, 2, 1])
 
 
@@ -43,6 +43,25 @@ def test_a_replayed_batch_leaves_one_copy(spark, tmp_path):
     assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "series")).collect()] == [(["#a"], [1], "tags", 7)]
 
 
+def test_a_batch_written_again_with_other_rows_shows_the_new_ones(spark, tmp_path):
+    schema, table = "sLabel ARRAY<STRING>, sData ARRAY<BIGINT>", str(tmp_path / "series")
+    for labels in (["#old"], ["#new"], ["#newer"]):
+        write_partition(spark.createDataFrame([(labels, [1])], schema), table, board="tags", batch_id=7)
+    full = f"board STRING, batch_id BIGINT, {schema}"
+    shown = read_newest_partition(spark, table, full, "batch_id", board="tags")
+    assert [tuple(r) for r in shown.select("board", "batch_id", "sLabel", "sData").collect()] == [("tags", 7, ["#newer"], [1])]
+    assert read_partition(spark, table, full, board="tags", batch_id=8) is None
+
+
+def test_a_board_gets_longer_after_a_restart(spark, tmp_path):
+    feed, out = str(tmp_path / "feed_lines.parquet"), str(tmp_path / "out")
+    land(spark, feed, 1, 10, ["#a #a #a #b #b #c #d #d"])
+    assert [r.hashtag for r in running_boards.trending_hashtags(spark, str(tmp_path), out, k=2).collect()] == ["#a", "#b"]
+    land(spark, feed, 2, 11, ["#c #c #e"])
+    longer = running_boards.trending_hashtags(spark, str(tmp_path), out, k=4).collect()
+    assert [tuple(r)[1:] for r in longer] == [("#a", 3), ("#c", 3), ("#b", 2), ("#d", 2)]
+
+
 def test_dashboards_show_their_newest_series(spark, tmp_path):
     feed, out = str(tmp_path / "in"), str(tmp_path / "out")
     land(spark, feed, 1, 1, ["awful #rain\nsame", "same", "nice #sun"])

@@ -5,6 +5,8 @@ import os
 
 from hashflow.sources import SOCKET_LINES_SCHEMA
 from hashflow.streaming import jobs
+from hashflow.streaming.boards import saved_totals
+from hashflow.streaming.folds import Fold
 from hashflow.versioned import read_batches
 from hashflow.streaming.sinks import SERIES_SCHEMA
 
@@ -45,9 +47,9 @@ def test_board_per_batch_survives_restart(spark, tmp_path):
 
     land(spark, landing, 0)
     land(spark, landing, 1)
-    jobs.socket_board(spark, landing, out, 9009, publish=publish, on_error="skip", available_now=True)
+    jobs.socket_board(spark, landing, out, 9009, publish=publish, on_error="skip", available_now=True, batch_size=1)
     land(spark, landing, 2)
-    pub = jobs.socket_board(spark, landing, out, 9009, publish=publish, on_error="skip", available_now=True)
+    pub = jobs.socket_board(spark, landing, out, 9009, publish=publish, on_error="skip", available_now=True, batch_size=1)
     series = sorted(spark.read.schema(SERIES_SCHEMA).parquet(pub.series_path).collect(), key=lambda r: r.batch_id)
     assert [list(zip(r.sLabel, r.sData)) for r in series] == EXPECTED
     assert failures == [1] and [s["batch_id"] for s in received] == [0, 2]
@@ -59,9 +61,29 @@ def test_fold_emits_changed_keys_only(spark, tmp_path):
     landing, out = str(tmp_path / "in"), str(tmp_path / "out")
     for i in range(3):
         land(spark, landing, i)
-    path = jobs.fold_hashtag_state(spark, landing, out, available_now=True)
+    path = jobs.fold_hashtag_state(spark, landing, out, available_now=True, batch_size=1)
     emitted = read_batches(spark, path, "hashtag STRING, hashtag_count BIGINT, batch_id BIGINT").collect()
     last = {r.hashtag: (r.batch_id, r.hashtag_count) for r in sorted(emitted, key=lambda r: r.batch_id)}
     assert last["#spark"] == (1, 4)
     assert last["#data"] == (2, 3)
     assert {r.hashtag for r in emitted if r.batch_id == 2} == {"#data", "#nl", "http://x.test/p#frag", "#año"}
+
+
+def test_fold_keeps_states_of_several_columns(spark, tmp_path):
+    landing, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for i in range(3):
+        land(spark, landing, i)
+    weighed = Fold("total BIGINT, most BIGINT, seen STRING", lambda x: (5 * x, x, "y"), lambda a, b: (a[0] + b[0], max(a[1], b[1]), min(a[2], b[2])))
+    path = jobs.fold_hashtag_state(spark, landing, out, fold=weighed, available_now=True)
+    last = {r.hashtag: tuple(r)[1:] for r in jobs.last_emitted(spark, path, fold=weighed).collect()}
+    assert last["#spark"] == (20, 1, "y") and last["#data"] == (15, 1, "y") and len(last) == 11
+
+
+def test_saved_totals_are_read_without_counting_again(spark, tmp_path):
+    landing, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for i in range(3):
+        land(spark, landing, i)
+    pub = jobs.socket_board(spark, landing, out, k=1, available_now=True, batch_size=1)
+    totals = {tuple(r) for r in saved_totals(spark, pub.checkpoint).collect()}
+    assert totals == set(EXPECTED[2]) | {("http://x.test/p#frag", 1)}
+    assert {tuple(r) for r in saved_totals(spark, pub.checkpoint, batch_id=0).collect()} == set(EXPECTED[0])
