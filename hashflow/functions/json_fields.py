@@ -5,10 +5,9 @@ JSON type is the expected one; a field that is absent or of another JSON type
 reads as null, so ``"text": 42`` is never turned into the string ``"42"``.
 
 Spark's JSON-to-variant parser stops after the first complete value, so a
-line such as ``{"text":"a"}}`` would parse.  :func:`is_single_document`
-rejects such lines by checking the bracket structure of the line with a
-placeholder for each string literal: the depth must return to zero exactly
-once, at the last character.
+line such as ``{"text":"a"}}`` would parse.  :func:`whole_document` parses the
+line as the first of two array elements, the second being a hash of the line:
+whatever follows the first value keeps the hash from being found there.
 """
 
 from __future__ import annotations
@@ -20,13 +19,6 @@ from pyspark.sql import functions as F
 # NEL, and the Unicode separator categories.
 WHITE_SPACE = r"[\t\n\x0B\f\r\x1C-\x1F\x85\p{Z}]"
 
-# A JSON string literal, written as an unrolled possessive loop so that long
-# strings do not recurse in the regex engine.
-JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-
-# One scalar and nothing else; ``s`` is the placeholder of a string literal.
-JSON_SCALAR = r"^(?:s|-?[0-9][0-9.eE+\-]*|true|false|null)$"
-
 # Epoch milliseconds of the years 1 to 9999; other values are no timestamp.
 MIN_MILLIS, MAX_MILLIS = -62_135_596_800_000, 253_402_300_799_999
 
@@ -47,27 +39,14 @@ def is_blank(col: Column) -> Column:
     return F.coalesce(col, F.lit("")).rlike(rf"^{WHITE_SPACE}*$")
 
 
-def is_single_document(trimmed: Column) -> Column:
-    """True if ``trimmed`` holds nothing after its first complete JSON value.
+def parse_with_mark(trimmed: Column) -> Column:
+    """A VARIANT array of the line's value and its hash; see :func:`whole_document`."""
+    return F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit(","), F.xxhash64(trimmed).cast("string"), F.lit("]")))
 
-    Only meaningful for lines that ``try_parse_json`` accepted.
-    """
-    skeleton = F.regexp_replace(trimmed, JSON_STRING, "s")
-    skeleton = F.regexp_replace(skeleton, rf"{WHITE_SPACE}+$", "")
-    brackets = F.regexp_replace(skeleton, r"[^\[\]{}]", "")
-    depth = F.aggregate(
-        F.split(brackets, ""),
-        F.struct(F.lit(0).alias("d"), F.lit(0).alias("z")),
-        lambda acc, c: F.struct(
-            (acc["d"] + F.when(c.isin("{", "["), 1).otherwise(-1)).alias("d"),
-            (acc["z"] + F.when(acc["d"] + F.when(c.isin("{", "["), 1).otherwise(-1) == 0, 1).otherwise(0)).alias("z"),
-        ),
-    )
-    container = skeleton.rlike(r"^[\[{]")
-    return F.when(
-        container,
-        skeleton.rlike(r"[\]}]$") & (depth["d"] == 0) & (depth["z"] == 1),
-    ).otherwise(skeleton.rlike(JSON_SCALAR))
+
+def whole_document(pair: Column, trimmed: Column) -> Column:
+    """The line's value as a VARIANT, or null if the line is anything but exactly one JSON value."""
+    return F.when(F.try_variant_get(pair, "$[1]", "bigint") == F.xxhash64(trimmed), field(pair, "$[0]"))
 
 
 def field(v: Column, path: str) -> Column:

@@ -36,11 +36,11 @@ def _allow_duplicate_keys(df: DataFrame) -> None:
     df.sparkSession.conf.set(DUPLICATE_KEYS_CONF, "true")
 
 
-def _parse_status(value: Column, doc: Column, trimmed: Column) -> Column:
+def _parse_status(value: Column, doc: Column) -> Column:
     text_type = J.json_type(doc, "$.text")
     return (
         F.when(J.is_blank(value), "blank")
-        .when(doc.isNull() | ~J.is_single_document(trimmed), "malformed")
+        .when(doc.isNull(), "malformed")
         .when(J.field(doc, "$.text").isNull(), "no_text")
         .when(text_type != "STRING", "bad_text")
         .otherwise("ok")
@@ -81,15 +81,16 @@ def classify_lines(lines: DataFrame, value: str = "value", extra: tuple[str, ...
     """
     _allow_duplicate_keys(lines)
     staged = evaluate_once(lines, _trimmed=J.strip_white(F.col(value)))
-    staged = evaluate_once(staged, _doc=F.try_parse_json(F.col("_trimmed")))
+    staged = evaluate_once(staged, _pair=J.parse_with_mark(F.col("_trimmed")))
+    staged = evaluate_once(staged, _doc=J.whole_document(F.col("_pair"), F.col("_trimmed")))
     doc = F.col("_doc")
-    staged = evaluate_once(staged, parse_status=_parse_status(F.col(value), doc, F.col("_trimmed")))
+    staged = evaluate_once(staged, parse_status=_parse_status(F.col(value), doc))
     ok = F.col("parse_status") == "ok"
     fields = {name: F.when(ok, expr) for name, expr in _status_columns(doc).items()}
     valid = F.col("parse_status").isin("no_text", "bad_text", "ok")
     for name in extra:
         fields[name] = F.when(valid, EXTRA_FIELDS[name](doc))
-    return evaluate_once(staged, **fields).drop("_trimmed", "_doc")
+    return evaluate_once(staged, **fields).drop("_trimmed", "_pair", "_doc")
 
 
 def distinct_lines(df: DataFrame, key: str = "line_id") -> DataFrame:

@@ -21,7 +21,13 @@ LINES = [
     ('{"text":"x"}}', "malformed"),
     ('{"text":"x"} {"text":"y"}', "malformed"),
     ('{"text":"x"} junk', "malformed"),
+    ('{"text":"x"}]', "malformed"),
+    ('{"text":"x"},{"text":"y"}', "malformed"),
+    ('{"text":"x"},7]', "malformed"),
+    ('{"text":"x"},', "malformed"),
     ("<html>503</html>", "malformed"),
+    ("null", "no_text"),
+    ('"text"', "no_text"),
     ('{"limit":{"track":5}}', "no_text"),
     ('[{"text":"arr"}]', "no_text"),
     ("42", "no_text"),
