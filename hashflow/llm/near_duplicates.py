@@ -2,9 +2,12 @@
 
 Texts with equal shingle sets form a class and only the class's least id goes on. Classes that share a band of their
 signature are candidates. A band's members are not paired with each other but with one of them, its pivot, so a band
-with many members gives one pair each. New pivots then take the members that are not yet in the pivot's group. The few
-groups that still meet in a band are compared member by member, but for pairs that their distances to the first pivot
-rule out (Jaccard distance obeys the triangle inequality), so no link between groups is lost.
+with many members gives one pair each.
+
+Groups that still meet in a band may be linked by other members. What two sets of different groups share can only be
+shingles that several groups have. So a member is done once too few of its shingles are of that kind, which leaves fewer
+shared shingles to the others, and so on. New pivots, those with the fewest shingles of their own, then join what belongs
+together, and last the members that remain are compared, but for pairs whose shared shingles can't suffice. No link is lost.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from hashflow.llm.superminhash import signatures
 from hashflow.llm.text_arrays import find_words, mix, shingles, text_bytes, text_slices
 
 BANDS, ROWS = 42, 6  # a pair of similarity 0.8 shares no band once in 300,000 times
-PIVOTS = 4  # pivots of a band before its groups are compared member by member; the result doesn't depend on it
+PIVOTS = 2  # more pivots of a band before its groups are compared member by member; the result doesn't depend on it
 
 
 def _shingle_sets(column: pa.Array, size: int) -> Iterator[list[np.ndarray]]:
@@ -80,11 +83,47 @@ def _compare(pairs: DataFrame, docs: DataFrame, text: str, key: str, size: int)
     return rows.select("a", "b", "text_a", "text_b").mapInArrow(measure, "a bigint, b bigint, shared bigint, total bigint")
 
 
-def _meeting(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of bands in which several groups meet, with the component of each."""
-    grouped = members.join(groups, "id", "left").withColumn("component", F.coalesce("root", "id")).drop("root")
-    several = grouped.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("band")
-    return written(grouped.join(several, "band"), "meeting-groups")
+def _shingles(docs: DataFrame, text: str, key: str, size: int) -> DataFrame:
+    """(id, shingle): a row for each distinct shingle of each text."""
+
+    def list_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, done = np.asarray(batch["id"]), 0
+            for sets in _shingle_sets(batch["text"], size):
+                owner = np.repeat(ids[done : done + len(sets)], [len(x) for x in sets])
+                done += len(sets)
+                yield pa.RecordBatch.from_arrays([pa.array(owner, pa.int64()), pa.array(np.concatenate(sets).view(np.int64))], ["id", "shingle"])
+
+    rows = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
+    return rows.mapInArrow(list_all, "id bigint, shingle bigint")
+
+
+def _grouped(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members with the component that each is in so far."""
+    return members.join(groups, "id", "left").withColumn("component", F.coalesce("root", "id")).drop("root")
+
+
+def _reaching_out(members: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """(id, n, component, common) of the members that may be linked with another component.
+
+    `common` is how many of a member's n shingles another component has too. One with too few of them goes, and then the
+    others are counted anew, for as long as many go.
+    """
+    size = members.count()
+    while True:
+        rows = shingles.join(members.select("id", "n", "component"), "id")
+        shared = rows.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("shingle")
+        found = rows.join(shared, "shingle").groupBy("id", "n", "component").agg(F.count("*").alias("common"))
+        members = written(found.where(f"common * 100 >= {percent} * n"), "reaching-members")
+        before, size = size, members.count()
+        if size >= 0.9 * before:
+            return members
+
+
+def _may_link(x: str, y: str, percent: int) -> str:
+    """SQL: two members' shared shingles may be enough, by how many each shares with any other component."""
+    common = f"least({x}.common, {y}.common)"
+    return f"{x}.component != {y}.component and {common} * 100 >= {percent} * ({x}.n + {y}.n - {common})"
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, text: str = "text", key: str = "doc_id", size: int = 5) -> DataFrame:
@@ -95,7 +134,6 @@ def near_duplicates(docs: DataFrame, percent: int = 80, text: str = "text", key:
     to. A text of fewer words is one shingle; one without words, a null one too, is linked with nothing. Nor is a text
     with a null id, whose component_id is null.
     """
-    far = 1 - percent / 100
     texts = written(profiles(docs, text, key, size), "profiles")
     classes = written(
         texts.where("n > 0 and id is not null").groupBy("low", "high").agg(F.min(F.struct("id", "n", "bands")).alias("x")).select("low", "high", "x.*"),
@@ -109,32 +147,26 @@ def near_duplicates(docs: DataFrame, percent: int = 80, text: str = "text", key:
     )
     linked = f"shared * 100 >= {percent} * total"
     first = members.where("id != pivot").where(fits).select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
-    found = compared = written(_compare(first, docs, text, key, size), "first-pairs")
-    for k in range(1, PIVOTS):
-        grouped = _meeting(members, connected(compared.where(linked)))
-        chosen = grouped.groupBy("band").agg(F.min_by(F.struct("id", "n", "component"), F.xxhash64(F.lit(k), "id")).alias("next"))
-        pairs = grouped.join(chosen, "band").where("component != next.component").where(
-            f"least(n, next.n) * 100 >= {percent} * greatest(n, next.n)")
-        pairs = pairs.select(F.least("id", "next.id").alias("a"), F.greatest("id", "next.id").alias("b")).distinct()
-        pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        compared = compared.union(written(_compare(pairs, docs, text, key, size), "more-pairs"))
-
-    # Bounds of each member's distance to its pivot: exact if compared, else from the sizes of the two sets.
-    distance = F.when(F.col("id") == F.col("pivot"), 0.0).otherwise(1 - F.col("shared") / F.col("total"))
-    open_members = _meeting(members, connected(compared.where(linked)))
-    placed = open_members.join(found, (F.col("pivot") == F.col("a")) & (F.col("id") == F.col("b")), "left").select(
-        "band", "id", "n", "component", F.coalesce(distance, 1 - F.least("n", "m") / F.greatest("n", "m")).alias("low"),
-        F.coalesce(distance, F.lit(1.0)).alias("high"),
-    )
-    x, y, reach = placed.alias("x"), placed.alias("y"), far + 1e-9
-    rest = (
-        x.join(y, "band").where("x.id < y.id and x.component != y.component")
-        .where(f"x.low <= y.high + {reach} and y.low <= x.high + {reach}")
-        .where(f"least(x.n, y.n) * 100 >= {percent} * greatest(x.n, y.n)")
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-        .join(compared, ["a", "b"], "left_anti")
-    )
-    compared = compared.union(written(_compare(rest, docs, text, key, size), "other-pairs"))
+    compared = written(_compare(first, docs, text, key, size), "first-pairs")
+
+    # Members of the bands in which several groups meet, with all their bands of that kind.
+    grouped = _grouped(members.select("band", "id", "n"), connected(compared.where(linked)))
+    several = grouped.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("band")
+    open_members = written(grouped.join(several, "band").groupBy("id", "n").agg(F.sort_array(F.collect_list("band")).alias("bands")), "open-members")
+    shingles = written(_shingles(docs.join(open_members.select(F.col("id").alias(key)), key, "left_semi"), text, key, size), "open-shingles")
+    for k in range(PIVOTS + 1):
+        reaching = _reaching_out(_grouped(open_members, connected(compared.where(linked))), shingles, percent)
+        bands = reaching.join(open_members.select("id", "bands"), "id").select("*", F.explode("bands").alias("band"))
+        x = bands.select("band", F.struct("id", "n", "component", "common", "bands").alias("x"))
+        if k < PIVOTS:
+            own = F.struct((F.col("x.n") - F.col("x.common")) / F.col("x.n"), F.xxhash64("x.id"))
+            pairs = x.join(x.groupBy("band").agg(F.min_by("x", own).alias("y")), "band").where(_may_link("x", "y", percent))
+        else:
+            # A pair is made in the first band that both have.
+            y = x.withColumnRenamed("x", "y")
+            pairs = x.join(y, "band").where(f"x.id < y.id and {_may_link('x', 'y', percent)} and array_intersect(x.bands, y.bands)[0] = band")
+        pairs = pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+        compared = compared.union(written(_compare(pairs.join(compared, ["a", "b"], "left_anti"), docs, text, key, size), "more-pairs"))
     groups = connected(compared.where(linked))
 
     roots = classes.select("id", "low", "high").join(groups, "id", "left").select(
