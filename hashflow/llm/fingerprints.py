@@ -61,7 +61,10 @@ def differing(both: str, tables: str) -> Column:
     alone = f"array_distinct(filter(s.cells, c -> c != 0 and {_IS_DIGEST}))"
     taken = "array({})".format(", ".join(f"aggregate(filter(p, d -> {cell}), s.cells[{i}], (a, d) -> a ^ d)" for i, cell in enumerate(_CELLS)))
     step = f"transform(array({alone}), p -> if(size(p) = 0, s, named_struct('cells', {taken}, 'found', s.found + size(p))))[0]"
-    own = f"transform(sequence(0, ({tables}) - 1), t -> filter({both}, d -> shiftrightunsigned(d, 44) % ({tables}) = t))"
+    # Dealt out in two steps, so that a long text's digests aren't gone through once for each of its many tables.
+    heaps, bits = f"int(ceil(sqrt({tables})))", "shiftrightunsigned(d, 44)"
+    dealt = f"transform(sequence(0, {heaps} - 1), h -> filter({both}, d -> {bits} % {heaps} = h))"
+    own = f"flatten(transform({dealt}, heap -> transform(sequence(0, {heaps} - 1), t -> filter(heap, d -> {bits} div {heaps} % {heaps} = t))))"
     each = (
         f"transform({own}, own -> aggregate(sequence(1, {_ROUNDS}), named_struct('cells', {_table('own')}, 'found', 0), "
         f"(s, r) -> {step}, s -> if(exists(s.cells, c -> c != 0), null, s.found)))"
@@ -91,12 +94,10 @@ def with_next_text(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     before = F.when(F.col("part") == 0, F.struct(F.lit(last).alias("part"), F.lit(1).alias("after"))).otherwise(
         F.struct((F.col("part") - 1).alias("part"), F.lit(1).alias("after")))
     places = F.when(F.array_contains(bounds, F.col("id")), F.array(own, before)).otherwise(F.array(own))
-    order = Window.partitionBy("place.part").orderBy("place.after", "id")
-    return (
-        rows.withColumn("place", F.explode(places))
-        .withColumn("next_text", F.lead("text").over(order)).withColumn("next_found", F.lead("found").over(order))
-        .where("place.after = 0").select("id", "text", "found", "next_text", "next_found")
-    )
+    placed = rows.select("id", "text", "found", F.explode(places).alias("place")).select("id", "text", "found", "place.*")
+    following = F.lead(F.struct("text", "found")).over(Window.partitionBy("part").orderBy("after", "id"))
+    return placed.withColumn("next", following).where("after = 0").select(
+        "id", "text", "found", F.col("next.text").alias("next_text"), F.col("next.found").alias("next_found"))
 
 
 def count_differences(pairs: DataFrame) -> DataFrame:
