@@ -146,3 +146,34 @@ def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that a stream is to read before anything has landed in it."""
     fs, folder = _fs(spark, path)
     fs.mkdirs(folder)
+
+
+def current_parts(spark: SparkSession, table_dir: str) -> dict[str, str | None]:
+    """For each part of a table in parts, the version that holds its rows; None for a part without rows."""
+    rows = read_current(spark, f"{table_dir}/parts", "part STRING, version STRING").collect()
+    return {r.part: r.version for r in rows}
+
+
+def write_parts(df: DataFrame, table_dir: str, key: str, parts: set[str], fmt: str = "parquet", options: dict | None = None) -> None:
+    """Replace the given parts of a table by the rows of ``df``, whose column ``key`` names the part of each row.
+
+    All other parts stay as they are and are not read.  The rows go to a new
+    folder; which folder holds each part is written last, so readers see
+    either all of the change or nothing of it.
+    """
+    spark, version = df.sparkSession, new_version()
+    folder = f"{table_dir}/data/version={version}"
+    df.write.mode("errorifexists").format(fmt).options(**(options or {})).partitionBy(key).save(folder)
+    written = {f.getPath().getName().split("=", 1)[1] for f in _visible(*_fs(spark, folder))}
+    held = current_parts(spark, table_dir) | {part: version if part in written else None for part in parts | written}
+    write_version(spark.createDataFrame(sorted(held.items()), "part STRING, version STRING").coalesce(1), f"{table_dir}/parts")
+
+
+def read_parts(spark: SparkSession, table_dir: str, schema: str, key: str, only: set[str] | None = None, fmt: str = "parquet",
+               options: dict | None = None) -> DataFrame:
+    """The rows of a table in parts, or of the parts ``only``; ``schema`` includes the string column ``key``."""
+    paths = [f"{table_dir}/data/version={version}/{key}={part}" for part, version in current_parts(spark, table_dir).items()
+             if version and (only is None or part in only)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.format(fmt).schema(schema).options(basePath=f"{table_dir}/data", **(options or {})).load(paths)
