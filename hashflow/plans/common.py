@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from hashflow.operators.parse import ok_statuses
 from hashflow.operators.sentiment import load_lexicon
+from hashflow.operators.timeline import utc_day
 from hashflow.sources import read_table
 
-UTC_DAY_SECONDS = 86400
-
+__all__ = ["feed_lines", "lexicon_entries", "statuses", "utc_day", "utc_hour"]
 
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_lines")
@@ -26,11 +26,6 @@ def statuses(spark: SparkSession, data_dir: str, columns=("line_id", "text"), wh
     return ok_statuses(feed_lines(spark, data_dir), columns=tuple(columns), where=where, extra=extra, then=then)
 
 
-def utc_day(ts: Column) -> Column:
-    """The UTC calendar day of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / (UTC_DAY_SECONDS * 1_000_000)).cast("int"))
-
-
 def utc_hour(ts: Column) -> Column:
     """The start of the UTC hour holding a timestamp."""
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / 3_600_000_000) * 3_600_000_000)

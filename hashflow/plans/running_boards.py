@@ -15,10 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hashflow.operators.counts import query_totals
 from hashflow.plans.common import lexicon_entries
 from hashflow.session import fresh_path
 from hashflow.sources.tables import landed_files
 from hashflow.streaming import jobs
+from hashflow.streaming.boards import saved_totals
 from hashflow.streaming.sinks import BoardPublisher
 
 
@@ -71,3 +73,12 @@ def socket_repeated_messages(spark: SparkSession, data_dir: str, out_dir: str |
     return _board(spark, jobs.socket_board(
         spark, landed_files(data_dir, "socket_lines"), out_dir or fresh_path(spark, "socket-repeats"), 9008, "repeats",
         min_count, k, console=True, available_now=True))
+
+
+TOTALS_SQL = "select hashtag_count, count(*) as hashtags from hashtags group by hashtag_count"
+
+
+def saved_totals_sql(spark: SparkSession, data_dir: str, sql: str = TOTALS_SQL, out_dir: str | None = None) -> DataFrame:
+    """A user's SQL on all hashtag totals of port 9009, as the stream keeps them in its checkpoint: view ``hashtags``."""
+    pub = jobs.socket_board(spark, landed_files(data_dir, "socket_lines"), out_dir or fresh_path(spark, "saved-totals"), 9009, available_now=True)
+    return query_totals(saved_totals(spark, pub.checkpoint), "hashtags", sql)

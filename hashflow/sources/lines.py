@@ -30,7 +30,7 @@ def _batch_size(size: int | str | None) -> dict[str, str]:
     return {"maxBytesPerTrigger": str(int(size[:-1]) << units[size[-1].lower()])}
 
 
-def read_feed(spark: SparkSession, path: str, streaming: bool = False, batch_size: int | str | None = None) -> DataFrame:
+def read_feed(spark: SparkSession, path: str | list[str], streaming: bool = False, batch_size: int | str | None = None, **options) -> DataFrame:
     """Raw landed JSON-lines files as ``value STRING`` rows, scanned in parallel.
 
     Lines end at a line feed only, so a carriage return that landed with a
@@ -38,7 +38,8 @@ def read_feed(spark: SparkSession, path: str, streaming: bool = False, batch_siz
     ``batch_size`` bounds a micro-batch, in files or in bytes (``"1g"``).
     """
     reader = spark.readStream if streaming else spark.read
-    options = _batch_size(batch_size) if streaming else {}
+    if streaming:
+        options |= _batch_size(batch_size)
     return reader.format("text").options(lineSep="\n", **options).load(path)
 
 

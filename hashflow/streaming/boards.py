@@ -45,10 +45,12 @@ def counted_once(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["line_id"])
 
 
-def socket_stream(spark: SparkSession, source_dir: str, port: int, batch_size: int | str | None = "1g") -> DataFrame:
-    """Lines delivered on a port as a stream, copies removed, null lines dropped."""
-    lines = stream_table(spark, source_dir, SOCKET_LINES_SCHEMA, batch_size)
-    return counted_once(lines.where((F.col("port") == port) & F.col("line").isNotNull()).select("line_id", "line"))
+def socket_stream(spark: SparkSession, source_dir: str, port: int, batch_size: int | str | None = "1g", report=None) -> DataFrame:
+    """Lines delivered on a port as a stream, copies removed, null lines dropped; ``report`` may watch what arrives."""
+    lines = stream_table(spark, source_dir, SOCKET_LINES_SCHEMA, batch_size).where(F.col("port") == port)
+    if report is not None:
+        lines = report.watch(lines, "received_at")
+    return counted_once(lines.where(F.col("line").isNotNull()).select("line_id", "line"))
 
 
 def selected_texts(feed: DataFrame, preset: str | None = "wide", languages=None, lexicon=None) -> DataFrame:

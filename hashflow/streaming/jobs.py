@@ -24,6 +24,7 @@ from hashflow.operators.upsert import latest_statuses, merge_statuses
 from hashflow.sources import FEED_LINES_SCHEMA, stream_table
 from hashflow.streaming import boards as S
 from hashflow.streaming.folds import COUNT, Fold, fold_by_key
+from hashflow.streaming.report import BatchReport
 from hashflow.streaming.sinks import BoardPublisher
 from hashflow.versioned import read_batches, read_current, write_batch, write_version
 
@@ -82,8 +83,9 @@ def feed_repeated_board(spark: SparkSession, source_dir: str, out_dir: str, pres
 
 
 def _socket_board(spark: SparkSession, source_dir: str, out_dir: str, port: int, board: str, min_count: int | None,
-                  k: int, batch_size: int | str | None, **publishing) -> tuple[BoardPublisher, DataStreamWriter]:
-    lines = S.socket_stream(spark, source_dir, port, batch_size)
+                  k: int, batch_size: int | str | None, report: BatchReport | None = None,
+                  **publishing) -> tuple[BoardPublisher, DataStreamWriter]:
+    lines = S.socket_stream(spark, source_dir, port, batch_size, report)
     if port == 9008 or min_count is not None:
         totals, key, count = S.line_totals(lines), "tweet", "tweet_count"
         min_count = 3 if min_count is None else min_count
@@ -96,12 +98,12 @@ def _socket_board(spark: SparkSession, source_dir: str, out_dir: str, port: int,
 def socket_board(spark: SparkSession, source_dir: str, out_dir: str, port: int = 9009, board: str = "tags",
                  min_count: int | None = None, k: int = 10, trigger: str = "2 seconds", available_now: bool = False,
                  publish: Callable | None = None, on_error: str = "fail", console: bool = False,
-                 batch_size: int | str | None = "1g") -> BoardPublisher:
+                 batch_size: int | str | None = "1g", report: BatchReport | None = None) -> BoardPublisher:
     """The board of one socket port: hashtags for 9009, repeated whole lines for 9008.
 
     The totals of all keys stay in the checkpoint; read them with :func:`~hashflow.streaming.boards.saved_totals`.
     """
-    pub, writer = _socket_board(spark, source_dir, out_dir, port, board, min_count, k, batch_size, publish=publish,
+    pub, writer = _socket_board(spark, source_dir, out_dir, port, board, min_count, k, batch_size, report, publish=publish,
                                 on_error=on_error, console=console)
     _run(writer, available_now, trigger)
     return pub

@@ -17,6 +17,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _name(prefix: str) -> str:
@@ -148,32 +149,41 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(folder)
 
 
-def current_parts(spark: SparkSession, table_dir: str) -> dict[str, str | None]:
-    """For each part of a table in parts, the version that holds its rows; None for a part without rows."""
-    rows = read_current(spark, f"{table_dir}/parts", "part STRING, version STRING").collect()
-    return {r.part: r.version for r in rows}
+def current_parts(spark: SparkSession, root: str, table: str = "rows") -> dict[str, str | None]:
+    """For each part of a table, the version that holds its rows; None for a part without rows."""
+    held = read_current(spark, f"{root}/parts", "table STRING, part STRING, version STRING").where(F.col("table") == table)
+    return {r.part: r.version for r in held.collect()}
 
 
-def write_parts(df: DataFrame, table_dir: str, key: str, parts: set[str], fmt: str = "parquet", options: dict | None = None) -> None:
-    """Replace the given parts of a table by the rows of ``df``, whose column ``key`` names the part of each row.
+def write_parts(root: str, changes: dict[str, tuple[DataFrame, str, set[str]]], fmt: str = "parquet", **options) -> None:
+    """Replace parts of one or more tables under ``root``, all of them at once.
 
-    All other parts stay as they are and are not read.  The rows go to a new
-    folder; which folder holds each part is written last, so readers see
-    either all of the change or nothing of it.
+    ``changes`` gives for each table the new rows, the column that names the
+    part of each row, and the parts that they replace.  All other parts stay
+    as they are and are not read.  Rows go to new folders; which folder holds
+    each part is written last, so readers see all of the changes or none.
     """
-    spark, version = df.sparkSession, new_version()
-    folder = f"{table_dir}/data/version={version}"
-    df.write.mode("errorifexists").format(fmt).options(**(options or {})).partitionBy(key).save(folder)
-    written = {f.getPath().getName().split("=", 1)[1] for f in _visible(*_fs(spark, folder))}
-    held = current_parts(spark, table_dir) | {part: version if part in written else None for part in parts | written}
-    write_version(spark.createDataFrame(sorted(held.items()), "part STRING, version STRING").coalesce(1), f"{table_dir}/parts")
-
-
-def read_parts(spark: SparkSession, table_dir: str, schema: str, key: str, only: set[str] | None = None, fmt: str = "parquet",
-               options: dict | None = None) -> DataFrame:
-    """The rows of a table in parts, or of the parts ``only``; ``schema`` includes the string column ``key``."""
-    paths = [f"{table_dir}/data/version={version}/{key}={part}" for part, version in current_parts(spark, table_dir).items()
-             if version and (only is None or part in only)]
+    version, found = new_version(), []
+    for table, (df, key, parts) in changes.items():
+        folder = f"{root}/{table}/version={version}"
+        df.write.mode("errorifexists").format(fmt).options(**options).partitionBy(key).save(folder)
+        written = {f.getPath().getName().split("=", 1)[1] for f in _visible(*_fs(df.sparkSession, folder))}
+        found += [(table, part, version if part in written else None) for part in sorted(parts | written)]
+    spark, schema = df.sparkSession, "table STRING, part STRING, version STRING"
+    new = {(table, part) for table, part, _ in found}
+    held = [tuple(r) for r in read_current(spark, f"{root}/parts", schema).collect() if (r.table, r.part) not in new]
+    write_version(spark.createDataFrame(held + found, schema).coalesce(1), f"{root}/parts")
+
+
+def part_paths(spark: SparkSession, root: str, key: str, only: set[str] | None = None, table: str = "rows") -> list[str]:
+    """The folders that hold the parts of a table, or the parts ``only``; their ``basePath`` is the table's folder."""
+    return [f"{root}/{table}/version={version}/{key}={part}" for part, version in sorted(current_parts(spark, root, table).items())
+            if version and (only is None or part in only)]
+
+
+def read_parts(spark: SparkSession, root: str, schema: str, key: str, only: set[str] | None = None, table: str = "rows") -> DataFrame:
+    """The rows of a table in parts, or of the parts ``only``; ``schema`` includes the column ``key``."""
+    paths = part_paths(spark, root, key, only, table)
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.format(fmt).schema(schema).options(basePath=f"{table_dir}/data", **(options or {})).load(paths)
+    return spark.read.schema(schema).option("basePath", f"{root}/{table}").parquet(*paths)

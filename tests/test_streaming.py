@@ -7,6 +7,7 @@ from hashflow.sources import SOCKET_LINES_SCHEMA
 from hashflow.streaming import jobs
 from hashflow.streaming.boards import saved_totals
 from hashflow.streaming.folds import Fold
+from hashflow.streaming.report import BatchReport, read_report
 from hashflow.versioned import read_batches
 from hashflow.streaming.sinks import SERIES_SCHEMA
 
@@ -87,3 +88,25 @@ def test_saved_totals_are_read_without_counting_again(spark, tmp_path):
     totals = {tuple(r) for r in saved_totals(spark, pub.checkpoint).collect()}
     assert totals == set(EXPECTED[2]) | {("http://x.test/p#frag", 1)}
     assert {tuple(r) for r in saved_totals(spark, pub.checkpoint, batch_id=0).collect()} == set(EXPECTED[0])
+
+
+def test_report_has_a_row_for_each_batch(spark, tmp_path):
+    landing, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for i in range(3):
+        land(spark, landing, i)
+
+    def publish(series):
+        if series["batch_id"] == 1:
+            raise ConnectionError("made-up dashboard outage")
+
+    report = BatchReport(spark, out)
+    spark.streams.addListener(report)
+    try:
+        pub = jobs.socket_board(spark, landing, out, publish=publish, on_error="skip", available_now=True, batch_size=1, report=report)
+        report.wait_for(2)
+    finally:
+        spark.streams.removeListener(report)
+    rows = sorted(read_report(spark, report.path, pub.skipped).collect())
+    assert [(r.batch_id, r.input_rows, r.keys) for r in rows] == [(0, 3, 2), (1, 4, 8), (2, 3, 11)]
+    assert all(r.seconds > 0 and r.rows_per_second == r.input_rows / r.seconds for r in rows)
+    assert [r.error is None for r in rows] == [True, False, True]
