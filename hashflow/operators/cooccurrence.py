@@ -74,6 +74,7 @@ def connected_components(edges: DataFrame, src: str = "tag_a", dst: str = "tag_b
         edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))
     ).distinct().checkpoint()
     labels = both.select(F.col("a").alias("node")).distinct().withColumn("component", F.col("node")).checkpoint()
+    held = labels
     for round_no in count():
         offered = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(
             F.min("component").alias("offer"))
@@ -81,8 +82,9 @@ def connected_components(edges: DataFrame, src: str = "tag_a", dst: str = "tag_b
             "node", F.least("component", F.coalesce("offer", "component")).alias("component"),
             (F.col("offer") < F.col("component")).alias("_changed"))
         updated = updated.checkpoint() if (round_no + 1) % checkpoint_every == 0 else updated.persist()
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select("node", "component")
+        changed = updated.where(F.col("_changed")).count()  # over all rows, so that the round before isn't needed any more
+        held.unpersist()
+        held, labels = updated, updated.select("node", "component")
         if changed == 0:
             break
     return labels
