@@ -241,14 +241,14 @@ def hour_start(ts: str) -> Column:
 
 
 def late_row_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, trigger: str = "2 seconds",
-                           available_now: bool = False) -> str:
+                           available_now: bool = False, batch_size: int | str | None = "1g") -> str:
     """Count statuses by the hour they landed and the hour they were created, as a stream.
 
     Those counts are small and only grow, so which statuses came too late can
     be told from them afterwards (:func:`read_late_rows`), whichever files
     arrived together.  Returns the folder of the counts.
     """
-    ok = classify_lines(S.feed_stream(spark, source_dir)).where(
+    ok = classify_lines(S.feed_stream(spark, source_dir, batch_size)).where(
         (F.col("parse_status") == "ok") & F.col("created_at").isNotNull())
     hours = S.counted_once(ok.select("line_id", hour_start("landed_at").alias("landed_hour"),
                                      hour_start("created_at").alias("window_start")))
@@ -298,14 +298,15 @@ class HourlyBoards:
 
 
 def hourly_hashtag_boards_stream(spark: SparkSession, source_dir: str, out_dir: str, k: int = 10,
-                                 trigger: str = "2 seconds", available_now: bool = False) -> str:
+                                 trigger: str = "2 seconds", available_now: bool = False,
+                                 batch_size: int | str | None = "1g") -> str:
     """Top hashtags per UTC hour of creation, as a stream that keeps every hour's state until the input ends.
 
     No watermark is set, so a status landing late still counts in its own
     hour.  Returns the boards table folder; read the last boards with
     :func:`read_hourly_boards`.
     """
-    texts = S.feed_stream(spark, source_dir)
+    texts = S.feed_stream(spark, source_dir, batch_size)
     ok = classify_lines(texts).where((F.col("parse_status") == "ok") & F.col("created_at").isNotNull())
     tags = S.counted_once(ok.select("line_id", "created_at", "text")).select(
         F.window("created_at", "1 hour").start.alias("window_start"), F.explode(X.hashtags_of_text(F.col("text"))).alias("hashtag"))
