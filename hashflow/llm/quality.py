@@ -85,7 +85,7 @@ def train_quality(sample: DataFrame, trees: int = 12, depth: int = 3, penalty: f
     spark = sample.sparkSession
     rows = with_statistics(sample, keep=("label",)).toArrow().to_pandas()
     good = float(rows["label"].mean()) if len(rows) else 0.5
-    if not 0 < good < 1:
+    if rows.empty or not 0 < good < 1:
         return QualityRules(math.log((good + 1e-3) / (1 - good + 1e-3)), {})
     frame = spark.createDataFrame(rows).coalesce(1).select(F.col("label").cast("double").alias("label"), *STATISTICS)
     grown = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7, featureSubsetStrategy="onethird").fit(
