@@ -22,7 +22,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hashflow.functions import evaluate_once
 from hashflow.functions import text as X
 
 Box = tuple[float, float, float, float]
@@ -135,86 +134,3 @@ def filter_feed(statuses: DataFrame, preset: str | None = "wide", languages=None
     words = F.col(TRACK_WORDS_COL) if sel.terms else None
     out = df.where(selection_condition(sel, text, words))
     return out.drop(TRACK_WORDS_COL) if sel.terms else out
-
-
-def load_rules(track_rules: DataFrame) -> list[tuple[int, str, FeedSelection]]:
-    """Active rules as selections; a null or empty list means that test is not given.
-
-    The rules are settings kept by hand, read into the plan as one expression each.
-    """
-    active = track_rules.where(F.col("active"))
-    rules = []
-    for r in active.orderBy("rule_id").collect():
-        boxes = tuple((b["west"], b["south"], b["east"], b["north"]) for b in r["boxes"]) if r["boxes"] else None
-        rules.append(
-            (
-                r["rule_id"],
-                r["name"],
-                FeedSelection(
-                    languages=tuple(r["languages"]) if r["languages"] else None,
-                    boxes=boxes,
-                    terms=tuple(r["terms"]) if r["terms"] else None,
-                    combine=r["combine"],
-                ),
-            )
-        )
-    return rules
-
-
-def match_track_rules(statuses: DataFrame, track_rules: DataFrame, keep: tuple[str, ...] = ("status_id",),
-                      text: str = "text") -> DataFrame:
-    """One row per (rule, status) pair where an active rule selects the status.
-
-    Every rule is evaluated on each row in one pass; no join is needed.
-    """
-    rules = load_rules(track_rules)
-    if not rules:
-        return statuses.select(F.lit(None).cast("bigint").alias("rule_id"), "line_id",
-                               F.lit(None).cast("string").alias("name"), *keep).limit(0)
-    df = _with_words(statuses, any(sel.terms for _, _, sel in rules), text)
-    words = F.col(TRACK_WORDS_COL) if TRACK_WORDS_COL in df.columns else None
-    matches = F.array(
-        *[
-            F.when(selection_condition(sel, text, words), F.struct(F.lit(rid).cast("bigint").alias("rule_id"),
-                                                                    F.lit(name).alias("name")))
-            for rid, name, sel in rules
-        ]
-    )
-    routed = df.select("line_id", *keep, F.explode(F.filter(matches, lambda m: m.isNotNull())).alias("m"))
-    return routed.select(F.col("m.rule_id").alias("rule_id"), "line_id", F.col("m.name").alias("name"), *keep)
-
-
-def _hit_rows(rule_id: int, terms: Column, only: Column) -> Column:
-    rule = F.lit(rule_id).cast("bigint").alias("rule_id")
-    return F.transform(terms, lambda t: F.struct(rule, t.alias("term"), only.alias("only")))
-
-
-def term_yield(statuses: DataFrame, track_rules: DataFrame, text: str = "text") -> DataFrame:
-    """``rule_id, term, matched, only_term``: what each track term of the active rules brings in.
-
-    ``matched`` counts the statuses its rule selects that match the term;
-    ``only_term`` those of them that the rule would lose without the term,
-    as no other term of the rule matches and no box lets them in.  Each
-    distinct term is tested once per status, whichever rules use it.
-    """
-    listed = track_rules.where(F.col("active")).select("rule_id", F.explode(F.array_distinct("terms")).alias("term"))
-    listed = listed.where(F.col("term").isNotNull())
-    rules = [(rid, sel, sorted({t for t in sel.terms or () if t is not None})) for rid, _, sel in load_rules(track_rules)]
-    terms = sorted({t for _, _, mine in rules for t in mine})
-    if not terms:
-        zero = F.lit(0).cast("bigint")
-        return listed.select("rule_id", "term", zero.alias("matched"), zero.alias("only_term"))
-    df = evaluate_once(statuses, _track_words=X.track_words(F.col(text)))
-    words = F.col(TRACK_WORDS_COL)
-    df = evaluate_once(df, _hits=F.array_compact(F.array(
-        *[F.when(track_condition([t], text, words), F.lit(t)) for t in terms])))
-    found = []
-    for rid, sel, mine in rules:
-        if mine:
-            hits = F.array_intersect("_hits", F.array(*[F.lit(t) for t in mine]))
-            boxed = bbox_condition(sel.boxes) if sel.boxes and sel.combine == "any" else F.lit(False)
-            only = (F.size(hits) == 1) & ~boxed
-            found.append(F.when(selection_condition(sel, text, words), _hit_rows(rid, hits, only)))
-    counted = df.select(F.inline(F.flatten(F.array_compact(F.array(*found))))).groupBy("rule_id", "term").agg(
-        F.count("*").alias("matched"), F.count_if("only").alias("only_term"))
-    return listed.join(counted, ["rule_id", "term"], "left").na.fill(0, ["matched", "only_term"])

@@ -21,7 +21,8 @@ from hashflow.operators.counts import (
     top_k,
     top_k_per_group,
 )
-from hashflow.operators.filters import match_track_rules, resolve_selection, selection_condition, term_yield
+from hashflow.operators.filters import resolve_selection, selection_condition
+from hashflow.operators.rules import match_track_rules, term_yield
 from hashflow.operators.sentiment import keep_negative, score_sentiment
 from hashflow.operators.text import split_lines
 from hashflow.plans.common import lexicon_entries, statuses

@@ -1,6 +1,7 @@
 import pytest
 
-from hashflow.operators.filters import filter_feed, filter_track, match_track_rules
+from hashflow.operators.filters import filter_feed, filter_track
+from hashflow.operators.rules import match_track_rules
 
 # Made-up statuses placed on and around the preset boxes.
 ROWS = [

@@ -5,6 +5,7 @@ import collections
 import pytest
 
 import brute_force as bf
+from hashflow.operators.rules import match_track_rules
 from hashflow.plans import feed_boards, graphs, sketches
 
 
@@ -65,3 +66,32 @@ def test_reshare_rank_sums_to_one(spark, sf01):
     scores = [r.score for r in graphs.retweet_author_rank(spark, sf01).collect()]
     assert scores and sum(scores) == pytest.approx(1.0, abs=1e-9)
     assert min(scores) > 0
+
+
+def test_thousands_of_rules(spark, sf01, sts):
+    """Rules made up from the words and places of the feed, with terms of signs only, no selection, and empty lists."""
+    sts = sts[::40]
+    words = sorted({w for s in sts for w in bf.track_words(s["text"])})
+    places = [(s["lon"], s["lat"]) for s in sts if s["lon"] is not None and s["lat"] is not None]
+    rules = []
+    for i in range(3000):
+        x, y = places[i % len(places)]
+        side = (0.0, 0.3, 7.0, 100.0, 500.0)[i % 5]
+        terms = [words[i * 7 % len(words)], f"{words[i % len(words)]} {words[i * 3 % len(words)].upper()}"]
+        rules.append({
+            "rule_id": i, "name": f"rule {i}", "active": i % 11 > 0, "combine": "all" if i % 3 else "any",
+            "languages": (None, ["en"], [], ["es", "en"])[i % 4],
+            "boxes": [{"west": x - side, "south": y - side, "east": x + side, "north": y}] if i % 7 < 3 else None,
+            "terms": (terms, None, ["#", None], terms[1:], ["!", ": "], [])[i % 6],
+        })
+    table = spark.createDataFrame([tuple(r.values()) for r in rules], "rule_id bigint, name string, active boolean, "
+                                  "combine string, languages array<string>, boxes array<struct<west:double,south:double,"
+                                  "east:double,north:double>>, terms array<string>")
+    feed = spark.createDataFrame([(s["line_id"], s["lang"], s["lon"], s["lat"], s["text"]) for s in sts],
+                                 "line_id bigint, lang string, lon double, lat double, text string")
+    expect = set()
+    for r in rules:
+        r["terms"] = r["terms"] and [t for t in r["terms"] if t is not None]
+        expect |= {(r["rule_id"], s["line_id"], r["name"]) for s in sts if r["active"] and rule_match(s, r)}
+    got = [tuple(r) for r in match_track_rules(feed, table, keep=()).collect()]
+    assert len(got) == len(set(got)) and set(got) == expect
