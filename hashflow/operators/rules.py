@@ -77,8 +77,9 @@ def rule_index(track_rules: DataFrame) -> DataFrame:
 
 
 def _status_keys(text: str) -> Column:
-    place = F.when(F.col("lon").isNotNull() & F.col("lat").isNotNull(), F.array(*[
-        _cell(F.lit(k), _cell_number(F.col("lon"), F.lit(k)), _cell_number(F.col("lat"), F.lit(k))) for k in range(LEVELS)]))
+    # One lambda for all sizes keeps the generated code small enough for the JVM to compile.
+    place = F.when(F.col("lon").isNotNull() & F.col("lat").isNotNull(), F.transform(
+        F.sequence(F.lit(0), F.lit(LEVELS - 1)), lambda k: _cell(k, _cell_number(F.col("lon"), k), _cell_number(F.col("lat"), k))))
     signs = F.regexp_extract_all(F.lower(text), F.lit(SIGN), 0)
     other = F.array(F.lit(EVERY_STATUS), F.concat(F.lit("lang "), "lang"))
     parts = [F.coalesce(part, F.array().cast("array<string>")) for part in (F.col("_words"), signs, place)]
