@@ -1,6 +1,7 @@
 """Severity of toxic language by cumulative-link ordinal regression on the words of a text.
 
-The features of a text are its distinct words and their beginnings, which inflected forms share. One weight per feature
+The features of a text are its distinct words and their beginnings, which inflected forms share, and which of them it
+uses again and again: a beginning that harmless words have too may tell nothing unless it is frequent. One weight per feature
 is shared by all severity grades; the grades differ only in their thresholds: P(grade >= k) = sigmoid(sum of the text's
 weights - threshold k). The expected severity is the sum of these probabilities. An L1 penalty keeps only the features
 that explain the grades, so the model stays small whatever the corpus holds. Weights are never negative: harmless words
@@ -15,11 +16,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from hashflow.llm.text_arrays import IS_BREAK, LOWER, find_words, mix, text_bytes, text_slices
 
 STEMS = (4, 5, 6)  # bytes of a word's beginning that count as a feature
+#: How often a text must use a word or beginning for each of its features, and the bits that tell these features apart.
+REPEATS = ((1, np.uint64(0)), (2, np.uint64(0x5BD1E995A5A5C3C3)), (4, np.uint64(0x27D4EB2F165667C5)))
 
 
 class SeverityModel(NamedTuple):
@@ -50,42 +54,54 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.concatenate(hashes), np.concatenate(texts)
 
 
+def _counted(hashes: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct features of each text, repeated use included, in the order of the texts."""
+    order = np.lexsort((hashes, texts))
+    hashes, texts = hashes[order], texts[order]
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (texts[1:] != texts[:-1])
+    at = np.flatnonzero(new)
+    uses = np.diff(np.append(at, len(hashes)))
+    hashes = np.concatenate([hashes[at[uses >= least]] ^ bits for least, bits in REPEATS])
+    texts = np.concatenate([texts[at[uses >= least]] for least, _ in REPEATS])
+    order = np.argsort(texts, kind="stable")
+    return hashes[order], texts[order]
+
+
 def distinct_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the distinct features of each text, and where each text starts."""
-    data, offsets = text_bytes(column)
+    data, offsets = text_bytes(pc.utf8_lower(column))
     parts, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for i, j in text_slices(offsets):
-        hashes, texts = _features(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
-        order = np.lexsort((hashes, texts))
-        hashes, texts = hashes[order], texts[order]
-        new = np.ones(len(hashes), bool)
-        new[1:] = (hashes[1:] != hashes[:-1]) | (texts[1:] != texts[:-1])
-        parts.append(hashes[new])
-        counts.append(np.bincount(texts[new], minlength=j - i))
+        hashes, texts = _counted(*_features(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]))
+        parts.append(hashes)
+        counts.append(np.bincount(texts, minlength=j - i))
     return np.concatenate(parts), np.concatenate([[0], np.cumsum(np.concatenate(counts))]).astype(np.int64)
 
 
 def text_totals(column: pa.Array, model: SeverityModel) -> np.ndarray:
     """Sum of the weights of each text's distinct features."""
-    data, offsets = text_bytes(column)
+    data, offsets = text_bytes(pc.utf8_lower(column))
     out, size = np.zeros(len(column)), len(model.features)
     if not size:
         return out
+    used = np.unique(np.concatenate([model.features ^ bits for _, bits in REPEATS]))  # what the model's features count
     for i, j in text_slices(offsets):
         hashes, texts = _features(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
+        hits = used[np.minimum(np.searchsorted(used, hashes), len(used) - 1)] == hashes
+        hashes, texts = _counted(hashes[hits], texts[hits])
         at = np.minimum(np.searchsorted(model.features, hashes), size - 1)
-        hits = np.flatnonzero(model.features[at] == hashes)
-        pairs = np.unique(texts[hits] * size + at[hits])
-        out[i:j] = np.bincount(pairs // size, model.weights[pairs % size], minlength=j - i)
+        known = model.features[at] == hashes
+        out[i:j] = np.bincount(texts[known], model.weights[at[known]], minlength=j - i)
     return out
 
 
-def fit_severity(features: np.ndarray, first: np.ndarray, grades: np.ndarray, min_texts: int = 5,
-                 max_features: int = 4000, penalty: float = 0.002) -> SeverityModel:
+def fit_severity(features: np.ndarray, first: np.ndarray, grades: np.ndarray, min_texts: int = 3,
+                 penalty: float = 0.001) -> SeverityModel:
     """Fit weights and thresholds to grades 0, 1, 2, ... of texts given by their distinct features.
 
-    Only features of at least `min_texts` texts take part, the `max_features` most typical of the grades
-    above 0. Without texts above grade 0 the model finds every text harmless.
+    Only features of at least `min_texts` texts take part that are in more texts above grade 0 than chance explains.
+    Without texts above grade 0 the model finds every text harmless.
     """
     if not grades.max(initial=0):
         return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.array([30.0]))
@@ -96,8 +112,7 @@ def fit_severity(features: np.ndarray, first: np.ndarray, grades: np.ndarray, mi
     bad = np.bincount(column, (grades > 0)[text].astype(float), minlength=len(vocabulary))
     signal = (bad - found * share) / np.sqrt(found * share * (1 - share) + 1e-9)
     signal[found < min_texts] = 0
-    chosen = np.argsort(-signal, kind="stable")[:max_features]
-    chosen = np.sort(chosen[signal[chosen] > 3])  # standard deviations above chance
+    chosen = np.flatnonzero(signal > 3)  # standard deviations above chance
     thresholds = None
     for ridge, lasso, steps in ((0.0, penalty, 300), (1e-5, 0.0, 900)):
         place = np.full(len(vocabulary), -1)

@@ -188,3 +188,15 @@ def test_main_text_of_pages(page, text):
 
 def test_tokenizer_folder_is_an_argument():
     assert tokenizer_file("word_bpe_49k.json", os.environ["TOKENIZER_DIR"]) == tokenizer_file("word_bpe_49k.json")
+
+
+def test_toxic_words_that_harmless_texts_use_once():
+    """Made-up texts: a beginning that all texts have marks toxic ones only by its repeated use, in either case."""
+    clean = [f"grumbel{i} walks home and reads page {i}" for i in range(60)]
+    toxic = [f"GRÜMBELA{i} grümbelo{i} grümbele{i} Grümbelu{i} walks home {i}" for i in range(20)]
+    clean = [t.replace("grumbel", "grümbel") for t in clean]
+    texts = pa.array([*clean, *toxic, "", None])
+    labels = np.array([0] * 60 + [1] * 20 + [0, 0])
+    words, first = distinct_features(texts)
+    model = fit_severity(words, first, labels)
+    assert ((model.chances(text_totals(texts, model))[:, 0] >= 0.5) == (labels > 0)).all()
