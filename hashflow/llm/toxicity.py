@@ -96,6 +96,33 @@ def text_totals(column: pa.Array, model: SeverityModel) -> np.ndarray:
     return out
 
 
+def telling_features(features: np.ndarray, first: np.ndarray, grades: np.ndarray, min_texts: int = 3) -> np.ndarray:
+    """The features, sorted, that are in `min_texts` texts or more and above grade 0 more often than chance explains."""
+    lengths = np.diff(first)
+    bad = np.repeat(grades > 0, lengths)
+    vocabulary, in_bad = np.unique(features[bad], return_counts=True)  # others can't tell a text above grade 0
+    found = in_bad.copy()
+    fine = features[~bad]
+    for part in np.array_split(fine, len(fine) // 1_000_000 + 1):  # in parts, as the features fill much of the memory
+        at = np.minimum(np.searchsorted(vocabulary, part), max(len(vocabulary) - 1, 0))
+        if len(vocabulary):
+            found += np.bincount(at[vocabulary[at] == part], minlength=len(vocabulary))
+    share = float((grades > 0).mean()) if len(grades) else 0.0
+    signal = (in_bad - found * share) / np.sqrt(found * share * (1 - share) + 1e-9)
+    return vocabulary[(found >= min_texts) & (signal > 3)]  # standard deviations above chance
+
+
+def only_features(features: np.ndarray, first: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts with no other features than the sorted `chosen` ones."""
+    kept = np.zeros(len(features) + 1, np.int32)
+    if len(chosen):
+        for i in range(0, len(features), 1_000_000):
+            part = features[i : i + 1_000_000]
+            kept[i + 1 : i + 1 + len(part)] = chosen[np.minimum(np.searchsorted(chosen, part), len(chosen) - 1)] == part
+    features = features[kept[1:] > 0]
+    return features, np.cumsum(kept, out=kept)[first].astype(np.int64)
+
+
 def fit_severity(features: np.ndarray, first: np.ndarray, grades: np.ndarray, min_texts: int = 3,
                  penalty: float = 0.001) -> SeverityModel:
     """Fit weights and thresholds to grades 0, 1, 2, ... of texts given by their distinct features.
@@ -105,14 +132,10 @@ def fit_severity(features: np.ndarray, first: np.ndarray, grades: np.ndarray, mi
     """
     if not grades.max(initial=0):
         return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.array([30.0]))
-    text = np.repeat(np.arange(len(grades)), np.diff(first))
-    vocabulary, column = np.unique(features, return_inverse=True)
-    found = np.bincount(column, minlength=len(vocabulary))
-    share = float((grades > 0).mean())
-    bad = np.bincount(column, (grades > 0)[text].astype(float), minlength=len(vocabulary))
-    signal = (bad - found * share) / np.sqrt(found * share * (1 - share) + 1e-9)
-    signal[found < min_texts] = 0
-    chosen = np.flatnonzero(signal > 3)  # standard deviations above chance
+    vocabulary = telling_features(features, first, grades, min_texts)
+    features, first = only_features(features, first, vocabulary)
+    text, column = np.repeat(np.arange(len(grades)), np.diff(first)), np.searchsorted(vocabulary, features)
+    chosen = np.arange(len(vocabulary))
     thresholds = None
     for ridge, lasso, steps in ((0.0, penalty, 300), (1e-5, 0.0, 900)):
         place = np.full(len(vocabulary), -1)
@@ -184,6 +207,8 @@ def train_severity(sample: DataFrame, grades: int = 3) -> SeverityModel:
     first = np.zeros(len(lists) + 1, np.int64)
     np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False), out=first[1:])
     toxic = rows["label"].to_numpy()
+    del rows, lists
+    words, first = only_features(words, first, telling_features(words, first, toxic))
     return fit_severity(words, first, grade_by_markers(words, first, toxic, grades))
 
 
