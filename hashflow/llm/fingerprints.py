@@ -4,20 +4,17 @@ A text is a set of digests of short runs of words. A run ends with its line, its
 says where, and runs are the same again soon after an edit, also in text without sentences. A digest is
 added (by exclusive or) to three cells of a small table. Adding the tables of two texts takes away what they share and
 leaves the digests in which they differ. A cell with a single digest gives it away, for a digest holds a check of itself;
-taking it out of its other cells frees more cells, until all differing digests are recovered. If that gets stuck, the pair
-is tried again with twice as many tables. Long texts have more tables, and some bits of a digest choose among them. All
-of this is done by SQL expressions inside one row; no text is grouped or sent to Python.
+taking it out of its other cells frees more cells, until all differing digests are recovered. Long texts have more tables,
+and some bits of a digest choose among them. If a table gets stuck, its digests alone are hashed anew and dealt to two
+tables, and what even these don't give back is counted. All of this is done by SQL expressions inside one row; no text is
+grouped or sent to Python.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hashflow.llm.storage import written
-
 RUN = 32  # words in a digest at most
 #: Words that end no run, as long as another word of the line follows, and then one more word.
 _RUN = r"(?:\S++(?<![.!?y])[^\S\n]++(?=\S)){0,%d}+\S++[^\S\n]*+" % (RUN - 1)
@@ -27,7 +24,7 @@ _ROUNDS = 8
 #: A digest is 40 bits of a hash and 24 bits that check them.
 _IS_DIGEST = "xxhash64(shiftrightunsigned(c, 24)) & 16777215L = c & 16777215L"
 #: The cells of a table, three rows of eight, each as the condition that a digest d belongs to it.
-_CELLS = [f"shiftrightunsigned(d, {24 + 6 * row}) & 7L = {cell}L" for row in range(3) for cell in range(8)]
+_CELLS = [f"d & {7 << 24 + 6 * row}L = {cell << 24 + 6 * row}L" for row in range(3) for cell in range(8)]
 
 
 def digests(text: Column) -> Column:
@@ -52,24 +49,41 @@ def fingerprint(found: str) -> Column:
     return F.expr(f"array_join(transform({_table(found)}, c -> lpad(hex(c), 16, '0')), '')")
 
 
-def differing(both: str, tables: str) -> Column:
-    """How many digests two texts differ in, for the digests of `both` in one array; null if peeling gets stuck.
+def _recovered(own: str) -> str:
+    """SQL: how many digests the table of an array gives back; null if peeling gets stuck.
 
-    What the texts share is in the array twice and cancels out in the tables.
+    `rest` is what all digests that are still in the table add up to, so a table is done when that is 0.
     """
-    # One round: the digests that stand alone in a cell are taken out of all their cells.
-    alone = f"array_distinct(filter(s.cells, c -> c != 0 and {_IS_DIGEST}))"
+    add = "0L, (a, d) -> a ^ d"
     taken = "array({})".format(", ".join(f"aggregate(filter(p, d -> {cell}), s.cells[{i}], (a, d) -> a ^ d)" for i, cell in enumerate(_CELLS)))
-    step = f"transform(array({alone}), p -> if(size(p) = 0, s, named_struct('cells', {taken}, 'found', s.found + size(p))))[0]"
-    # Dealt out in two steps, so that a long text's digests aren't gone through once for each of its many tables.
-    heaps, bits = f"int(ceil(sqrt({tables})))", "shiftrightunsigned(d, 44)"
-    dealt = f"transform(sequence(0, {heaps} - 1), h -> filter({both}, d -> {bits} % {heaps} = h))"
-    own = f"flatten(transform({dealt}, heap -> transform(sequence(0, {heaps} - 1), t -> filter(heap, d -> {bits} div {heaps} % {heaps} = t))))"
-    each = (
-        f"transform({own}, own -> aggregate(sequence(1, {_ROUNDS}), named_struct('cells', {_table('own')}, 'found', 0), "
-        f"(s, r) -> {step}, s -> if(exists(s.cells, c -> c != 0), null, s.found)))"
+    # One round: the digests that stand alone in a cell are taken out of all their cells, unless they are the last ones.
+    step = (
+        f"transform(array(array_distinct(filter(s.cells, c -> c != 0 and {_IS_DIGEST}))), p -> transform(array(s.rest ^ aggregate(p, {add})), rest -> "
+        f"named_struct('cells', if(rest = 0 or size(p) = 0, s.cells, {taken}), 'found', s.found + size(p), 'rest', rest, 'stuck', size(p) = 0))[0])[0]"
     )
-    return F.expr(f"aggregate({each}, 0, (s, n) -> s + n)")
+    return (
+        f"if(aggregate({own}, {add}) = 0, 0, aggregate(sequence(1, {_ROUNDS}), "
+        f"named_struct('cells', {_table(own)}, 'found', 0, 'rest', aggregate({own}, {add}), 'stuck', false), "
+        f"(s, r) -> if(s.rest = 0 or s.stuck, s, {step}), s -> if(s.rest = 0, s.found, null)))"
+    )
+
+
+def differing(x: str, y: str) -> Column:
+    """How many digests two texts differ in, for two columns of digests.
+
+    What the texts share is in their tables twice and cancels out.
+    """
+    both = f"concat({x}, {y})"
+    # Dealt out in two steps, so that a long text's digests aren't gone through once for each of its many tables.
+    heaps, bits = f"int(ceil(sqrt(1 + size({x}) div {DIGESTS_PER_TABLE} + size({y}) div {DIGESTS_PER_TABLE})))", "shiftrightunsigned(d, 44)"
+    dealt = f"transform(sequence(0, n - 1), h -> filter({both}, d -> {bits} % n = h))"
+    own = f"flatten(transform({dealt}, heap -> transform(sequence(0, n - 1), t -> filter(heap, d -> {bits} div n % n = t))))"
+    anew = f"transform(own, d -> xxhash64(d) & {-1 << 24}L | xxhash64(shiftrightunsigned(xxhash64(d), 24)) & 16777215L)"
+    halves = f"transform(array({anew}), all -> transform(array(0L, 1L), half -> filter(all, d -> shiftrightunsigned(d, 63) = half)))[0]"
+    again = f"aggregate(transform({halves}, part -> {_recovered('part')}), 0, (a, b) -> a + b)"
+    counted = "2 * size(array_distinct(own)) - size(own)"  # no digest is there more than twice
+    each = f"transform({own}, own -> coalesce({_recovered('own')}, {again}, {counted}))"
+    return F.expr(f"transform(array({heaps}), n -> aggregate({each}, 0, (a, b) -> a + b))[0]")
 
 
 def with_next_text(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -101,21 +115,8 @@ def with_next_text(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
 
 
 def count_differences(pairs: DataFrame) -> DataFrame:
-    """(id, kind, differing) of rows (id, kind, x, y) with two arrays of digests; tries again until all are decoded."""
-    done, tries = [], 1
-    while True:
-        # Digests are hashed anew for each try, so that those that shared all their cells part.
-        both = F.transform(F.concat("x", "y"), lambda d: _as_digest(F.xxhash64(d, F.lit(tries))))
-        tried = pairs.select("id", "kind", "x", "y", both.alias("both"), (tries * (1 + F.size(both) / DIGESTS_PER_TABLE).cast("int")).alias("tables"))
-        tried = tried.withColumn("differing", differing("both", "tables"))
-        # Only pairs that are tried again need their digests.
-        again = [F.when(F.col("differing").isNull(), F.col(name)).alias(name) for name in ("x", "y")]
-        tried = written(tried.select("id", "kind", "differing", *again), "compared-fingerprints")
-        done.append(tried.where("differing is not null").select("id", "kind", "differing"))
-        pairs = tried.where("differing is null").drop("differing")
-        if pairs.isEmpty():
-            return reduce(DataFrame.union, done)
-        tries *= 2
+    """(id, kind, differing) of rows (id, kind, x, y) with two arrays of digests."""
+    return pairs.select("id", "kind", differing("x", "y").alias("differing"))
 
 
 def likeness(differing: str, x: str, y: str) -> Column:

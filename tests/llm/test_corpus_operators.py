@@ -168,6 +168,16 @@ def test_next_document_and_decoded_differences(spark):
     assert docs.where("text is null or text = ''").select(digests("text").alias("d")).where("size(d) > 0").count() == 0
 
 
+def test_versions_are_compared_in_one_pass(spark, sf01):
+    compared = queries.edited_fingerprints(spark, sf01)
+    assert compared._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+    assert compared._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1  # only to put documents side by side
+    rows = with_next_text(queries.read(spark, sf01, "documents")).collect()
+    sets = {r.id: (set(r.found), set(r.next_found)) for r in rows}
+    want = {i: len(a & b) / len(a | b) if a | b else 1.0 for i, (a, b) in sets.items()}
+    assert {r.doc_id: r.near_next for r in compared.collect()} == pytest.approx(want)
+
+
 def test_classifiers_separate_the_held_out_documents(spark, sf01):
     labels = queries.read(spark, sf01, "labels").toPandas().set_index("doc_id")
     found = queries.quality_scores(spark, sf01).toPandas().set_index("doc_id").join(labels, how="inner")
