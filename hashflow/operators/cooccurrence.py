@@ -100,6 +100,8 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     checkpoint every ``checkpoint_every`` steps.  Iteration stops when the L1
     change of a step falls below ``tolerance``, which it does for any damping
     below 1, as each step shrinks it by that factor.  Scores sum to 1.
+    Joins are merge joins: a step that broadcast its scores would send them
+    through the driver every time.
     """
     spark = edges.sparkSession
     enable_reliable_checkpoints(spark)
@@ -117,13 +119,13 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
     teleport = (1.0 - damping) / n
     for step in count(1):
-        contrib = norm.join(ranks.select(F.col("name").alias("s"), "score"), "s").groupBy("d").agg(
+        contrib = norm.join(ranks.select(F.col("name").alias("s"), "score").hint("merge"), "s").groupBy("d").agg(
             F.sum(F.col("p") * F.col("score")).alias("c"))
         base = teleport + damping * dangling / n
-        new = flagged.join(contrib.withColumnRenamed("d", "name"), "name", "left").select(
+        new = flagged.join(contrib.withColumnRenamed("d", "name").hint("merge"), "name", "left").select(
             "name", "has_out", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("score"))
         new = new.checkpoint() if step % checkpoint_every == 0 else new.persist()
-        stats = new.alias("x").join(ranks.alias("y"), "name").agg(
+        stats = new.alias("x").join(ranks.alias("y").hint("merge"), "name").agg(
             F.sum(F.when(~F.col("x.has_out"), F.col("x.score")).otherwise(0.0)).alias("dm"),
             F.sum(F.abs(F.col("x.score") - F.col("y.score"))).alias("delta"),
         ).first()

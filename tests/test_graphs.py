@@ -128,3 +128,10 @@ def test_top_pairs_pruning_is_exact(spark):
         expect = sorted(c.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
         got = [((r.tag_a, r.tag_b), r.statuses) for r in top_pairs(df, k, probe_tags=probe).collect()]
         assert got == expect
+
+
+def test_rank_steps_broadcast_no_scores(spark):
+    edges = spark.range(200).selectExpr("concat('a', id) as src", "concat('a', id % 7) as dst", "1 as weight")
+    ranks = pagerank(edges, tolerance=10.0)
+    assert "Broadcast" not in ranks._jdf.queryExecution().executedPlan().toString()
+    assert ranks.agg({"score": "sum"}).first()[0] == pytest.approx(1.0)
