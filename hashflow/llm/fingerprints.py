@@ -87,9 +87,9 @@ def differing(x: str, y: str) -> Column:
 
 
 def with_next_text(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """(id, text, found, next_text, next_found): each document beside the one with the next id; the last one's is the first.
+    """(id, text, found, next_text, next_found, part, after): each document beside the one with the next id; the last one's is the first.
 
-    `found` are a text's digests. Documents are dealt out in ranges of ids, and the first of a range goes to the range
+    `found` are a text's digests; rows are in order of `after` and id in each `part`. Documents are dealt out in ranges of ids, and the first of a range goes to the range
     before it, too.
     """
     parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -111,7 +111,7 @@ def with_next_text(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     placed = rows.select("id", "text", "found", F.explode(places).alias("place")).select("id", "text", "found", "place.*")
     following = F.lead(F.struct("text", "found")).over(Window.partitionBy("part").orderBy("after", "id"))
     return placed.withColumn("next", following).where("after = 0").select(
-        "id", "text", "found", F.col("next.text").alias("next_text"), F.col("next.found").alias("next_found"))
+        "id", "text", "found", F.col("next.text").alias("next_text"), F.col("next.found").alias("next_found"), "part", "after")
 
 
 def count_differences(pairs: DataFrame) -> DataFrame:

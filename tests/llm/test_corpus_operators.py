@@ -178,6 +178,17 @@ def test_versions_are_compared_in_one_pass(spark, sf01):
     assert {r.doc_id: r.near_next for r in compared.collect()} == pytest.approx(want)
 
 
+def test_repeated_documents_differ_as_much_as_from_the_next_id(spark, tmp_path):
+    docs = documents(spark, ["one two three.", "one two three.\nfour five six.", "seven eight nine."])
+    docs.union(docs).write.parquet(str(tmp_path / "documents.parquet"))
+    a, b, c = (set(r.d) for r in docs.orderBy("doc_id").select(digests("text").alias("d")).collect())
+    want = []
+    for i, (x, y) in enumerate([(a, b), (b, c), (c, a)]):
+        apart = len(x ^ y)
+        want += [(i, (n - apart) / (n + apart)) for n in (2 * len(x), len(x) + len(y))]
+    assert sorted((r.doc_id, r.near_next) for r in queries.edited_fingerprints(spark, str(tmp_path)).collect()) == sorted(want)
+
+
 def test_classifiers_separate_the_held_out_documents(spark, sf01):
     labels = queries.read(spark, sf01, "labels").toPandas().set_index("doc_id")
     found = queries.quality_scores(spark, sf01).toPandas().set_index("doc_id").join(labels, how="inner")
