@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from hashflow.operators.archive import archive_statuses, read_archive
 from hashflow.operators.daily_summary import add_landed_lines, read_summary
 from hashflow.operators.upsert import latest_statuses, merge_statuses
@@ -76,3 +78,24 @@ def test_archive_of_the_whole_feed(spark, sf01):
     archived = {r.line_id for r in notices.archive_statuses(spark, sf01).select("line_id").collect()}
     alive = {r.line_id for r in notices.upsert_statuses(spark, sf01).select("line_id").collect()}
     assert alive <= archived
+
+
+def test_a_landing_day_is_dealt_to_all_tasks(spark, tmp_path, sf01, monkeypatch):
+    # The feed in order of landing, so that a day's lines lie in one or two of its files.
+    spark.read.parquet(f"{sf01}/feed_lines.parquet").repartitionByRange(32, "landed_at").write.parquet(str(tmp_path / "feed_lines.parquet"))
+    spark.read.parquet(f"{sf01}/lexicon.parquet").write.parquet(str(tmp_path / "lexicon.parquet"))
+    monkeypatch.setattr("hashflow.sources.tables.spread", lambda df, key: df)
+    shares = []
+
+    def count(spark, lines, lexicon, table):
+        sizes = [r["count"] for r in lines.groupBy(F.spark_partition_id()).count().collect()]
+        shares.append((max(sizes), sum(sizes)))
+
+    monkeypatch.setattr(notices, "add_landed_lines", count)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # it would join partitions as small as these
+    try:
+        notices.daily_feed_summary(spark, str(tmp_path), str(tmp_path / "summary"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(n for _, n in shares) == spark.read.parquet(f"{sf01}/feed_lines.parquet").count()
+    assert all(most < 0.5 * n for most, n in shares if n > 100), shares
