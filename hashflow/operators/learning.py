@@ -48,11 +48,12 @@ def word_weights(labelled: DataFrame, min_statuses: int = 3, reg: float = 0.05)
     """``word, weight, statuses``: per-word logistic weights, positive for words of positive statuses.
 
     A vocabulary model keeps one coefficient per word, so each weight can
-    be read back as a lexicon polarity candidate.
+    be read back as a lexicon polarity candidate.  The labelled texts are read
+    once; their words stay cached.
     """
     tok = RegexTokenizer(inputCol="text", outputCol="_words", pattern=r"\p{L}+", gaps=False, toLowercase=True)
     words = tok.transform(labelled.where(F.col("text").isNotNull()))
-    distinct = words.withColumn("_words", F.array_distinct("_words"))
+    distinct = words.select("negative", F.array_distinct("_words").alias("_words")).persist()
     size = distinct.select(F.explode("_words")).distinct().count()
     cv = CountVectorizer(inputCol="_words", outputCol="_features", vocabSize=max(1, size), minDF=float(min_statuses), binary=True).fit(distinct)
     lr = LogisticRegression(featuresCol="_features", labelCol="negative", regParam=reg, maxIter=100).fit(
