@@ -3,6 +3,7 @@
 import collections
 import itertools
 import re
+import time
 
 import pytest
 import regex
@@ -113,6 +114,16 @@ def test_near_duplicates_exact_and_recall(spark):
     assert all(r.similarity >= 0.8 for r in got)
 
 
+def test_near_duplicates_of_long_texts_take_no_quadratic_time(spark):
+    # Made-up texts of 40,000 words that differ in the last one.
+    words = " ".join(f"w{i}" for i in range(40_000))
+    texts = spark.createDataFrame([(f"{words} {end}",) for end in ("one", "two")], "text string")
+    start = time.monotonic()
+    (pair,) = near_duplicates(texts).collect()
+    assert (pair.text_a[-3:], pair.text_b[-3:]) == ("one", "two") and pair.similarity == 39_998 / 40_000
+    assert time.monotonic() - start < 30
+
+
 def test_top_pairs_pruning_is_exact(spark):
     from hashflow.operators.cooccurrence import top_pairs
 
