@@ -17,8 +17,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from hashflow.llm.storage import written
 from hashflow.llm.text_arrays import IS_BREAK, LOWER, find_words, mix, text_bytes, text_slices
 
 STEMS = (4, 5, 6)  # bytes of a word's beginning that count as a feature
@@ -96,6 +98,15 @@ def text_totals(column: pa.Array, model: SeverityModel) -> np.ndarray:
     return out
 
 
+def tells(in_bad: np.ndarray | Column, found: np.ndarray | Column, share: float, min_texts: int = 3) -> np.ndarray | Column:
+    """Which features are in `min_texts` texts or more and above grade 0 more often than chance explains.
+
+    `found` texts have a feature, `in_bad` of them above grade 0, as `share` of all texts are. Takes arrays and columns.
+    """
+    excess = in_bad - found * share
+    return (found >= min_texts) & (excess > 0) & (excess * excess > 9 * (found * share * (1 - share) + 1e-9))  # 3 standard deviations
+
+
 def telling_features(features: np.ndarray, first: np.ndarray, grades: np.ndarray, min_texts: int = 3) -> np.ndarray:
     """The features, sorted, that are in `min_texts` texts or more and above grade 0 more often than chance explains."""
     lengths = np.diff(first)
@@ -108,8 +119,7 @@ def telling_features(features: np.ndarray, first: np.ndarray, grades: np.ndarray
         if len(vocabulary):
             found += np.bincount(at[vocabulary[at] == part], minlength=len(vocabulary))
     share = float((grades > 0).mean()) if len(grades) else 0.0
-    signal = (in_bad - found * share) / np.sqrt(found * share * (1 - share) + 1e-9)
-    return vocabulary[(found >= min_texts) & (signal > 3)]  # standard deviations above chance
+    return vocabulary[tells(in_bad, found, share, min_texts)]
 
 
 def only_features(features: np.ndarray, first: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -192,24 +202,41 @@ def grade_by_markers(features: np.ndarray, first: np.ndarray, toxic: np.ndarray,
     return out
 
 
+def _feature_rows(words: np.ndarray, first: np.ndarray, labels: pa.Array) -> pa.RecordBatch:
+    lists = pa.LargeListArray.from_arrays(pa.array(first), pa.array(words.view(np.int64)))
+    return pa.RecordBatch.from_arrays([lists.cast(pa.list_(pa.int64())), labels], ["words", "label"])
+
+
+def _feature_arrays(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    first = np.zeros(len(lists) + 1, np.int64)
+    np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False), out=first[1:])
+    return lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64), first
+
+
 def train_severity(sample: DataFrame, grades: int = 3) -> SeverityModel:
-    """Fit the model to a bounded sample with the columns text and label (0: harmless, above: toxic)."""
+    """Fit the model to a bounded sample with the columns text and label (0: harmless, above: toxic).
+
+    Spark counts the features and picks the telling ones; only these reach the driver, which fits their weights.
+    """
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, first = distinct_features(batch["text"])
-            lists = pa.LargeListArray.from_arrays(pa.array(first), pa.array(words.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([lists.cast(pa.list_(pa.int64())), batch["label"]], ["words", "label"])
+            yield _feature_rows(*distinct_features(batch["text"]), batch["label"])
 
-    rows = sample.select("text", "label").mapInArrow(features, "words array<bigint>, label int").toArrow()
-    lists = rows["words"].combine_chunks()
-    words = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-    first = np.zeros(len(lists) + 1, np.int64)
-    np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False), out=first[1:])
-    toxic = rows["label"].to_numpy()
-    del rows, lists
-    words, first = only_features(words, first, telling_features(words, first, toxic))
-    return fit_severity(words, first, grade_by_markers(words, first, toxic, grades))
+    schema = "words array<bigint>, label int"
+    rows = written(sample.select("text", "label").mapInArrow(features, schema), "text-features")
+    share = rows.agg(F.avg((F.col("label") > 0).cast("double"))).first()[0] or 0.0
+    counts = rows.select(F.explode("words").alias("word"), "label").groupBy("word").agg(
+        F.count_if(F.col("label") > 0).alias("in_bad"), F.count("*").alias("found"))
+    chosen = np.sort(counts.where(tells(F.col("in_bad"), F.col("found"), share)).select("word").toArrow()["word"].to_numpy().view(np.uint64))
+
+    def telling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _feature_rows(*only_features(*_feature_arrays(batch["words"]), chosen), batch["label"])
+
+    found = rows.mapInArrow(telling, schema).toArrow()
+    words, first = _feature_arrays(found["words"].combine_chunks())
+    return fit_severity(words, first, grade_by_markers(words, first, found["label"].to_numpy(), grades))
 
 
 def score_severity(docs: DataFrame, model: SeverityModel, text: str = "text", key: str = "doc_id") -> DataFrame:
