@@ -18,8 +18,11 @@ BLOCK = 4096  # ids in a block
 _LANES = 1024  # blocks coded side by side
 _SLOTS, _TRUST = 4096, 4
 _NONE = np.uint16(65535)
-_MIX_BITS, _FREQUENCY_BITS = np.uint64(14), np.uint64(20)
+_MIX_BITS, _FREQUENCY_BITS = 12, 19  # together below 32, so that an interval is never empty
+_UNIT_BITS = np.uint64(_MIX_BITS + _FREQUENCY_BITS)
 _LOW_RANGE, _WORD = np.uint64(1 << 32), np.uint64(32)
+_RARELY, _MOSTLY = 64, 65472  # the least and the greatest chance, of 1 << 16
+_NEXT_TRUST = np.array([0, 0, 1, 1, 1, 2, 3, 3])  # of missed guesses by their trust, then of right ones
 
 
 class Segment(NamedTuple):
@@ -34,48 +37,47 @@ class Segment(NamedTuple):
 
 
 class _Guesses:
-    """Order-1 and order-2 guesses of the next id of many blocks, and the chance that each is right."""
+    """Order-2 and order-1 guesses of the next id of many blocks, and the chance that each is right.
+
+    Arrays have a row for each order, so that one call of numpy serves both.
+    """
 
     def __init__(self, lanes: int):
-        self.row = np.arange(lanes)
-        self.seen = np.full((2, lanes * _SLOTS), _NONE, np.uint16)
-        self.trust = np.zeros((2, lanes * _SLOTS), np.uint8)
-        self.chance = np.full((2, lanes * _TRUST), 1 << 11, np.int64)  # of 1 << 14
-        self.last = np.zeros((2, lanes), np.int64)
-
-    def guess(self, lanes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """(order-2 guess, order-1 guess, share of the first, share of both), shares of 1 << 14."""
-        row, (one, two) = self.row[:lanes], self.last[:, :lanes]
-        self.place = (row * _SLOTS + (one * 40503 + two * 30011 >> 3) % _SLOTS, row * _SLOTS + (one * 40503 >> 4) % _SLOTS)
-        self.state = [row * _TRUST + trust[place] for trust, place in zip(self.trust, self.place, strict=True)]
-        second, first = (chance[state] for chance, state in zip(self.chance, self.state, strict=True))
-        self.guesses = [seen[place] for seen, place in zip(self.seen, self.place, strict=True)]
-        both = second + ((16384 - second) * first >> 14)
-        return *self.guesses, second, np.minimum(np.maximum(both, second + 8), 16376)
-
-    def learn(self, ids: np.ndarray) -> None:
+        row = np.arange(2 * lanes).reshape(2, lanes)
+        self.slot, self.group = row * _SLOTS, row * _TRUST
+        self.seen = np.full(2 * lanes * _SLOTS, int(_NONE) * _TRUST, np.uint32)  # an id and the trust in it
+        self.chance = np.full(2 * lanes * _TRUST, 1 << 13)  # of 1 << 16
+        self.hashed = np.zeros((2, lanes), np.int64)
+        self.before = np.zeros(lanes, np.int64)
+
+    def guess(self, lanes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(the guesses of both orders, share of order 2, share of both), shares of 1 << _MIX_BITS."""
+        self.place = self.slot[:, :lanes] + (self.hashed[:, :lanes] >> 4 & _SLOTS - 1)
+        seen = self.seen.take(self.place).astype(np.int64)
+        self.trust = seen & _TRUST - 1
+        self.state = self.group[:, :lanes] + self.trust
+        self.old = self.chance.take(self.state)
+        self.guesses = seen >> 2
+        second = self.old[0] >> 16 - _MIX_BITS
+        return self.guesses, second, second + 1 + (((1 << _MIX_BITS) - 2 - second) * self.old[1] >> 16)
+
+    def learn(self, ids: np.ndarray, hit: np.ndarray) -> None:
         lanes = len(ids)
-        missed = None
-        for k in (0, 1):
-            hit = self.guesses[k] == ids
-            state, place = self.state[k], self.place[k]
-            old = self.chance[k][state]
-            new = np.clip(old + ((hit * 16384 - old) >> 4), 16, 16352)
-            # Order 1 is only asked when order 2 was wrong.
-            self.chance[k][state] = new if missed is None else np.where(missed, new, old)
-            missed = ~hit
-            trust = self.trust[k][place]
-            self.trust[k][place] = np.where(hit, np.minimum(trust + 1, _TRUST - 1), trust >> 1)
-            self.seen[k][place] = ids
-        self.last[1, :lanes] = self.last[0, :lanes]
-        self.last[0, :lanes] = ids
+        change = hit * (_MOSTLY - _RARELY) + _RARELY - self.old >> 4
+        change[1] *= ~hit[0]  # order 1 is only asked when order 2 was wrong
+        self.chance[self.state] = self.old + change
+        self.seen[self.place] = _NEXT_TRUST.take(self.trust + hit * _TRUST) + ids * _TRUST
+        one = ids * 40503
+        self.hashed[0, :lanes] = one + self.before[:lanes] << 1
+        self.hashed[1, :lanes] = one
+        self.before[:lanes] = ids * 30011
 
 
 def _order_0(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids and their frequencies, which add up to 1 << 20."""
+    """The distinct ids and their frequencies, which add up to 1 << _FREQUENCY_BITS."""
     counts = np.bincount(ids, minlength=1)
     symbols = np.flatnonzero(counts)
-    total = 1 << int(_FREQUENCY_BITS)
+    total = 1 << _FREQUENCY_BITS
     frequencies = np.maximum(1, counts[symbols] * (total - len(symbols)) // len(ids))
     frequencies[np.argmax(frequencies)] += total - frequencies.sum()
     return symbols.astype(np.uint16), frequencies.astype(np.uint32)
@@ -94,7 +96,7 @@ def encode(ids: np.ndarray) -> Segment:
     if ids.max() >= _NONE:
         raise ValueError("ids must be below 65,535")
     symbols, frequencies = _order_0(ids)
-    size, start = np.zeros(65536, np.uint64), np.zeros(65536, np.uint64)
+    size, start = np.zeros((2, 65536), np.int64)
     size[symbols] = frequencies
     start[symbols] = np.cumsum(frequencies) - frequencies
     words, sums, parts = [], [], []
@@ -107,45 +109,47 @@ def encode(ids: np.ndarray) -> Segment:
     return Segment(len(ids), symbols, frequencies, np.concatenate(words), np.array(sums, np.int64), b"".join(parts))
 
 
+def _interval(hit: np.ndarray, second: np.ndarray, both: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(begin, length) of each id's interval in 1 << _UNIT_BITS; `start` and `size` are the id's in the order-0 table."""
+    right = hit[0] | hit[1]
+    rest = (1 << _MIX_BITS) - both
+    begin = np.where(right, np.where(hit[0], 0, second) << _FREQUENCY_BITS, (both << _FREQUENCY_BITS) + rest * start)
+    length = np.where(right, np.where(hit[0], second, both - second) << _FREQUENCY_BITS, rest * size)
+    return begin.view(np.uint64), length.view(np.uint64)
+
+
 def _encode_lanes(ids: np.ndarray, lanes: int, size: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     table = np.zeros(lanes * BLOCK, np.uint16)
     table[: len(ids)] = ids
     table = np.ascontiguousarray(table.reshape(lanes, BLOCK).T)
     short = len(ids) - (lanes - 1) * BLOCK
-    out = np.zeros((lanes, BLOCK * 2 + 4), "<u4")
+    out = np.zeros((lanes, BLOCK + 4), "<u4")  # an id takes one word at most
     used = np.zeros(lanes, np.int64)
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
     guesses = _Guesses(lanes)
-
-    def narrow(at: np.ndarray, begin: np.ndarray, share: np.ndarray, bits: np.uint64) -> None:
-        unit = width[at] >> bits
-        moved = low[at] + unit * begin
-        for lane in at[moved < low[at]]:  # carry into the words written last
+    for step in range(min(BLOCK, len(ids))):
+        n = lanes if step < short else lanes - 1
+        now = table[step, :n].astype(np.int64)
+        guess, second, both = guesses.guess(n)
+        hit = guess == now
+        begin, length = _interval(hit, second, both, start.take(now), size.take(now))
+        guesses.learn(now, hit)
+        unit = width[:n] >> _UNIT_BITS
+        moved = low[:n] + unit * begin
+        for lane in np.flatnonzero(moved < low[:n]):  # carry into the words written last
             k = used[lane] - 1
             while out[lane, k] == 0xFFFFFFFF:
                 out[lane, k] = 0
                 k -= 1
             out[lane, k] += np.uint32(1)
-        left = unit * share
-        small = left < _LOW_RANGE
-        full = at[small]
-        out[full, used[full]] = moved[small] >> _WORD
+        left = unit * length
+        full = np.flatnonzero(left < _LOW_RANGE)
+        high = moved[full]
+        out[full, used[full]] = high >> _WORD
         used[full] += 1
-        moved[small] <<= _WORD
-        left[small] <<= _WORD
-        low[at], width[at] = moved, left
-
-    for step in range(min(BLOCK, len(ids))):
-        n = lanes if step < short else lanes - 1
-        now = table[step, :n]
-        second, first, share, both = guesses.guess(n)
-        hit2, hit1 = second == now, first == now
-        begin = np.where(hit2, 0, np.where(hit1, share, both))
-        stop = np.where(hit2, share, np.where(hit1, both, 16384))
-        narrow(guesses.row[:n], begin.astype(np.uint64), (stop - begin).astype(np.uint64), _MIX_BITS)
-        rest = np.flatnonzero(~(hit2 | hit1))
-        narrow(rest, start[now[rest]], size[now[rest]], _FREQUENCY_BITS)
-        guesses.learn(now)
+        moved[full] = high << _WORD
+        left[full] <<= _WORD
+        low[:n], width[:n] = moved, left
     row = np.arange(lanes)
     out[row, used], out[row, used + 1] = low >> _WORD, low & np.uint64(0xFFFFFFFF)
     return out, used + 2
@@ -155,9 +159,9 @@ def decode(segment: Segment) -> np.ndarray:
     """The ids of a segment; raises ValueError if a block doesn't match its checksum."""
     if not segment.size:
         return np.zeros(0, np.uint16)
-    frequencies = segment.frequencies.astype(np.uint64)
-    symbol = np.repeat(segment.symbols, segment.frequencies)  # by place in the order-0 table
-    size, start = np.zeros(65536, np.uint64), np.zeros(65536, np.uint64)
+    frequencies = segment.frequencies.astype(np.int64)
+    symbol = np.repeat(segment.symbols, frequencies)  # by place in the order-0 table
+    size, start = np.zeros((2, 65536), np.int64)
     size[segment.symbols], start[segment.symbols] = frequencies, np.cumsum(frequencies) - frequencies
     data = np.concatenate([np.frombuffer(segment.data, "<u4"), np.zeros(2, "<u4")]).astype(np.uint64)
     begin = np.cumsum(segment.words) - segment.words
@@ -174,7 +178,7 @@ def decode(segment: Segment) -> np.ndarray:
 
 def _decode_lanes(data: np.ndarray, place: np.ndarray, short: int, symbol: np.ndarray, size: np.ndarray, start: np.ndarray) -> np.ndarray:
     lanes = len(place)
-    last = np.uint64(len(data) - 1)
+    last, most = len(data) - 1, np.uint64((1 << int(_UNIT_BITS)) - 1)
     code = (data[place] << _WORD) | data[place + 1]
     place = place + 2
     width = np.full(lanes, 2**64 - 1, np.uint64)
@@ -182,32 +186,23 @@ def _decode_lanes(data: np.ndarray, place: np.ndarray, short: int, symbol: np.nd
     steps = BLOCK if lanes > 1 else short
     table = np.zeros((steps, lanes), np.uint16)
 
-    def narrow(at: np.ndarray, unit: np.ndarray, begin: np.ndarray, share: np.ndarray) -> None:
-        left, rest = unit * share, code[at] - unit * begin
-        small = left < _LOW_RANGE
-        full = at[small]
-        rest[small] = (rest[small] << _WORD) | data[np.minimum(place[full], int(last))]
-        place[full] += 1
-        left[small] <<= _WORD
-        code[at], width[at] = rest, left
-
     for step in range(steps):
         n = lanes if step < short else lanes - 1
-        second, first, share, both = guesses.guess(n)
-        unit = width[:n] >> _MIX_BITS
-        value = np.minimum(code[:n] // unit, np.uint64(16383)).astype(np.int64)
-        hit2 = value < share
-        hit1 = ~hit2 & (value < both)
-        begin = np.where(hit2, 0, np.where(hit1, share, both))
-        stop = np.where(hit2, share, np.where(hit1, both, 16384))
-        narrow(guesses.row[:n], unit, begin.astype(np.uint64), (stop - begin).astype(np.uint64))
-        now = np.where(hit2, second, first)
-        rest = np.flatnonzero(~(hit2 | hit1))
-        unit = width[rest] >> _FREQUENCY_BITS
-        found = symbol[np.minimum(code[rest] // unit, np.uint64(len(symbol) - 1)).astype(np.int64)]
-        narrow(rest, unit, start[found], size[found])
-        now[rest] = found
-        guesses.learn(now)
+        guess, second, both = guesses.guess(n)
+        unit = width[:n] >> _UNIT_BITS
+        value = np.minimum(code[:n] // unit, most).view(np.int64)
+        part = value >> _FREQUENCY_BITS
+        rest = np.maximum(value - (both << _FREQUENCY_BITS), 0).view(np.uint64) // ((1 << _MIX_BITS) - both).view(np.uint64)
+        now = np.where(part < second, guess[0], np.where(part < both, guess[1], symbol.take(rest.view(np.int64))))
+        hit = guess == now
+        begin, length = _interval(hit, second, both, start.take(now), size.take(now))
+        guesses.learn(now, hit)
+        left, ahead = unit * length, code[:n] - unit * begin
+        full = np.flatnonzero(left < _LOW_RANGE)
+        ahead[full] = (ahead[full] << _WORD) | data[np.minimum(place[full], last)]
+        place[full] += 1
+        left[full] <<= _WORD
+        code[:n], width[:n] = ahead, left
         table[step, :n] = now
     flat = np.ascontiguousarray(table.T).ravel()
     return flat[: (lanes - 1) * BLOCK + short]

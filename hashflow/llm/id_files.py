@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashflow.llm.id_coder import Segment, decode, encode
-from hashflow.llm.token_ids import TextEncoder
+from hashflow.llm.token_ids import text_encoder
 
 SEGMENT = 1 << 22  # ids in a segment, about; a document is never split
 SCHEMA = (
@@ -28,7 +28,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, end: int, text: str = "tex
     """The SCHEMA rows of all documents in ascending key order, each document's ids followed by `end`."""
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = TextEncoder(tokenizer), TaskContext.get().partitionId()
+        encoder, part = text_encoder(tokenizer), TaskContext.get().partitionId()
         names, parts, size, number = [], [], 0, 0
 
         def segment() -> pa.RecordBatch:

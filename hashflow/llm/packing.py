@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashflow.llm.storage import written
-from hashflow.llm.token_ids import TextEncoder
+from hashflow.llm.token_ids import text_encoder
 
 _SALTS = 256  # parts of a length that are ranked apart, so that a common length isn't one task
 
@@ -31,7 +31,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end: int
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = TextEncoder(tokenizer)
+        encode = text_encoder(tokenizer)
         for batch in batches:
             rows = []
             for doc, ids in zip(batch["id"].to_pylist(), encode(batch["text"]), strict=True):
